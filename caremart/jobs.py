@@ -648,3 +648,67 @@ def dev_cleanup_report(spark: SparkSession, base_dir: str, database: str = PROJE
     exempt = cleanup_allowlist_keys(spark, base_dir, inline_keys)
     return reconcile_inventory(live, expected, exempt, schemas, kinds, DEVELOPER_SCHEMA_SUFFIXES)
 
+
+
+# --- learned jobs ----------------------------------------------------------
+
+
+def discharge_outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores for open episodes: probability of ending against advice or by
+    lost contact, learned from closed episodes."""
+    from caremart.plans import models
+
+    return models.discharge_outcome_scores(_admissions(spark, base_dir), _census(spark, base_dir), _locations(spark, base_dir))
+
+
+def counsellor_name_matcher(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Census rows with no counsellor id and no exact name match, linked to
+    staff by a learned name matcher."""
+    from caremart.plans import models
+
+    users = staff.stage_users(_users_raw(spark, base_dir), strict=False)
+    dim = hist.current_versions(_history(spark, base_dir))
+    return models.counsellor_matches(_census(spark, base_dir), users, dim)
+
+
+# --- the nightly run -------------------------------------------------------
+
+
+def nightly_refresh(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS, as_of=DEFAULT_AS_OF,
+                    out_root: str | None = None) -> DataFrame:
+    """The nightly run: stage and contract-check the extracts, grade the data
+    checks and source freshness, apply the staff snapshot to the stored
+    history, and rebuild the admissions fact and staff dimension.
+
+    Every output goes to a new folder under ``out_root``; the returned table
+    lists each step with the rows it wrote and its status.
+    """
+    root = (out_root or scratch_path(spark, "nightly_refresh")).rstrip("/")
+    stg_admissions(spark, base_dir)
+    stg_users(spark, base_dir)
+    stg_staff_locations(spark, base_dir)
+
+    report = source_test_suite(spark, base_dir, f"{root}/test_report")
+    fresh = source_freshness(spark, base_dir, as_of)
+    fresh.write.parquet(f"{root}/source_freshness")
+    history = snapshot_run(spark, _history(spark, base_dir), _users_raw(spark, base_dir), _assign_raw(spark, base_dir),
+                           run_ts, f"{root}/staff_history")
+    fact = fct_admissions(spark, base_dir, f"{root}/fct_admissions")
+    dim = hist.current_versions(history).select("staff_id", *HISTORY_TRACKED)
+    dim.write.parquet(f"{root}/dim_staff")
+    dim = publish_view(spark.read.parquet(f"{root}/dim_staff"), "dim_staff")
+
+    def step(name: str, df: DataFrame, status: F.Column) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("rows"), status.alias("status")).select(
+            F.lit(name).alias("step"), F.lit(f"{root}/{name}").alias("path"), "rows", "status"
+        )
+
+    worst = F.when(F.max(F.col("status") == "error"), F.lit("error")).when(
+        F.max(F.col("status") == "warn"), F.lit("warn")).otherwise(F.lit("pass"))
+    return (
+        step("test_report", report, worst)
+        .unionByName(step("source_freshness", spark.read.parquet(f"{root}/source_freshness"), worst))
+        .unionByName(step("staff_history", history, F.lit("done")))
+        .unionByName(step("fct_admissions", fact, F.lit("done")))
+        .unionByName(step("dim_staff", dim, F.lit("done")))
+    )
