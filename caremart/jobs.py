@@ -532,17 +532,20 @@ def relationship_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_source_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total, distinct and duplicate row counts of each raw extract.
+
+    One pass per table: rows are grouped on all columns (NULL equal to NULL)
+    with map-side combining, then the group sizes are summed."""
     parts = []
     for t in ["admissions", "census", "users", "stafflocations"]:
         raw = read_raw(spark, base_dir, t)
-        total = raw.agg(F.count(F.lit(1)).alias("total_rows"))
-        distinct = raw.dropDuplicates().agg(F.count(F.lit(1)).alias("distinct_rows"))
+        groups = raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("__n"))
         parts.append(
-            total.crossJoin(distinct).select(
+            groups.agg(F.sum("__n").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows")).select(
                 F.lit(f"table_{t}").alias("table_name"),
-                "total_rows",
+                F.coalesce(F.col("total_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
                 "distinct_rows",
-                (F.col("total_rows") - F.col("distinct_rows")).alias("duplicate_rows"),
+                (F.coalesce(F.col("total_rows"), F.lit(0)) - F.col("distinct_rows")).cast("bigint").alias("duplicate_rows"),
             )
         )
     out = parts[0]
