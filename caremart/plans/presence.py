@@ -15,28 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.functions.columns import week_start_monday
+from caremart.operators.rows import best_per_key
 
 WORK_START_HOUR = 8
 WORK_END_HOUR = 20  # exclusive
 
 
-def known_zones(spark: SparkSession) -> DataFrame:
-    """The region zone ids the JVM accepts."""
-    zones = sorted(spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds())
-    return spark.createDataFrame([(z,) for z in zones], "zone string")
+def known_zones(spark: SparkSession) -> list[str]:
+    """The region zone ids the JVM accepts (a fixed list of a few hundred)."""
+    return sorted(spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds())
 
 
 def facility_zones(spark: SparkSession, locations: DataFrame) -> DataFrame:
-    """(facility_id, tz) for facilities with a known zone, one row per id."""
+    """(facility_id, tz) for facilities with a known zone, one row per id.
+
+    The zone check is a set-membership test against the bounded list of
+    zone ids, evaluated inside the scan's filter; no join is needed."""
     locs = locations.select(F.col("id").alias("facility_id"), "tz").filter(
-        F.col("facility_id").isNotNull() & F.col("tz").isNotNull()
-    )
-    z = known_zones(spark)
-    return (
-        locs.join(z, F.col("tz") == F.col("zone"), "left_semi")
-        .groupBy("facility_id")
-        .agg(F.min("tz").alias("tz"))
+        F.col("facility_id").isNotNull() & F.col("tz").isin(known_zones(spark))
     )
+    return best_per_key(locs, ["facility_id"], [F.col("tz").asc()])
 
 
 def presence_hours(spark: SparkSession, presence: DataFrame, locations: DataFrame) -> DataFrame:
