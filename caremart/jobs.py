@@ -220,9 +220,21 @@ def approx_stay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return cen.approx_stay_quantiles(stays)
 
 
+def census_version_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cen.census_version_conflicts(_census(spark, base_dir))
+
+
+def episode_payor_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cen.episode_payor_days(_census(spark, base_dir))
+
+
 # --- presence --------------------------------------------------------------
 
 
+def facilities_without_zone(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pres.facilities_without_zone(spark, _locations(spark, base_dir))
+
+
 def _presence_hours(spark, base_dir):
     return pres.presence_hours(spark, read_table(spark, base_dir, "staff_presence"), _locations(spark, base_dir))
 

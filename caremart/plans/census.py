@@ -223,3 +223,34 @@ def top_discharge_reasons(adm: DataFrame, k: int = 5) -> DataFrame:
     )
     w = Window.partitionBy("location_id").orderBy(F.col("rows").desc(), F.col("dcreason").asc())
     return counts.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") <= k).drop("__rn")
+
+
+def census_version_conflicts(census: DataFrame) -> DataFrame:
+    """Census rows whose loader versions disagree on the payer: per row key,
+    the payer of the first and of the latest version and how many versions
+    there are.  A later version that changes the payer rebills the day."""
+    v = census.select("table_census_precog_key", "precog_delta_version", "episode_id", "datedoc", "payor").distinct()
+    first = F.min_by(F.struct("payor"), "precog_delta_version")
+    last = F.max_by(F.struct("payor", "episode_id", "datedoc"), "precog_delta_version")
+    agg = v.groupBy("table_census_precog_key").agg(
+        first.alias("__first"), last.alias("__last"),
+        F.count_distinct("precog_delta_version").alias("versions"),
+    )
+    return agg.filter(~F.col("__first.payor").eqNullSafe(F.col("__last.payor"))).select(
+        "table_census_precog_key",
+        F.col("__last.episode_id").alias("episode_id"),
+        F.col("__last.datedoc").alias("datedoc"),
+        F.col("__first.payor").alias("first_payor"),
+        F.col("__last.payor").alias("current_payor"),
+        "versions",
+    )
+
+
+def episode_payor_days(census: DataFrame) -> DataFrame:
+    """Distinct census days per episode and payer, from the current version of
+    each census row: how a stay's days split between payers."""
+    cur = current_census(census.select("table_census_precog_key", "precog_delta_version", "episode_id", "datedoc", "payor"))
+    rows = cur.filter(F.col("episode_id").isNotNull() & F.col("datedoc").isNotNull())
+    return rows.groupBy("episode_id", "payor").agg(
+        F.count_distinct("datedoc").alias("days"), F.min("datedoc").alias("first_day"), F.max("datedoc").alias("last_day")
+    )

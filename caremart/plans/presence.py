@@ -37,6 +37,14 @@ def facility_zones(spark: SparkSession, locations: DataFrame) -> DataFrame:
     return best_per_key(locs, ["facility_id"], [F.col("tz").asc()])
 
 
+def facilities_without_zone(spark: SparkSession, locations: DataFrame) -> DataFrame:
+    """Facilities whose time zone is missing or not a zone id; their presence
+    cannot be placed in local time and is left out of the hours reports."""
+    return locations.select("id", "name", "tz").filter(
+        F.col("tz").isNull() | ~F.col("tz").isin(known_zones(spark))
+    ).select("id", "name", "tz", F.when(F.col("tz").isNull(), F.lit("missing")).otherwise(F.lit("unknown")).alias("reason"))
+
+
 def presence_hours(spark: SparkSession, presence: DataFrame, locations: DataFrame) -> DataFrame:
     """Distinct (staff_id, day, hour) in site-local time, 08:00-20:00, from
     clean events at facilities with a known zone."""
