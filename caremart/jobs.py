@@ -27,7 +27,7 @@ from caremart.functions.columns import (
 from caremart.operators import history as hist
 from caremart.operators import quality as q
 from caremart.operators.graph import connected_components
-from caremart.operators.joins import as_of_join
+from caremart.operators.joins import as_of_join, left_join_non_null
 from caremart.operators.reconcile import exempt_keys, reconcile_inventory
 from caremart.operators.rows import best_per_key
 from caremart.plans import admissions as adm
@@ -422,10 +422,9 @@ def census_counsellor_match(spark: SparkSession, base_dir: str) -> DataFrame:
         .filter(F.col("__n") == 1)
         .select(F.col("name_norm").alias("__norm"), "__nid")
     )
-    with_norm = c.withColumn("__cn", F.when(F.col("staff_id").isNull(), normalize_name("pricouns")))
-    j = with_norm.join(ids, F.col("staff_id") == F.col("__sid"), "left").join(
-        names, F.col("__cn") == F.col("__norm"), "left"
-    )
+    by_id = left_join_non_null(c, ids, "staff_id", "__sid")
+    with_norm = by_id.withColumn("__cn", F.when(F.col("staff_id").isNull(), normalize_name("pricouns")))
+    j = left_join_non_null(with_norm, names, "__cn", "__norm")
     matched = F.coalesce(F.col("__sid"), F.col("__nid"))
     by = F.when(F.col("__sid").isNotNull(), F.lit("id")).when(F.col("__nid").isNotNull(), F.lit("name"))
     return j.select("id", "staff_id", "pricouns", matched.alias("matched_staff_id"), by.alias("matched_by"))

@@ -35,7 +35,21 @@ def lookup_left(
     side = lookup.select(F.col(right_key).alias("__lk"), *[F.col(s).alias(d) for s, d in take.items()])
     if order is not None:
         side = best_per_key(side.filter(F.col("__lk").isNotNull()), ["__lk"], order)
-    return df.join(side, F.col(left_key) == F.col("__lk"), "left").drop("__lk")
+    return left_join_non_null(df, side, left_key, "__lk").drop("__lk")
+
+
+def left_join_non_null(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Left equi-join in which rows whose key is NULL skip the shuffle.
+
+    A NULL key matches nothing, yet a hash shuffle would send every such row
+    to the same task; when many rows lack the key that task holds them all.
+    Here they bypass the join and get NULL right-hand columns, and only keyed
+    rows are shuffled."""
+    keyed = left.filter(F.col(left_key).isNotNull()).join(right, F.col(left_key) == F.col(right_key), "left")
+    nulls = left.filter(F.col(left_key).isNull())
+    for field in right.schema.fields:
+        nulls = nulls.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return keyed.unionByName(nulls)
 
 
 def as_of_join(
@@ -62,4 +76,8 @@ def as_of_join(
         & (F.col(valid_from) <= ts)
         & (F.col(valid_to).isNull() | (ts < F.col(valid_to)))
     )
-    return facts.join(h, cond, "left").drop("__hk")
+    keyed = facts.filter(F.col(key).isNotNull()).join(h, cond, "left")
+    nulls = facts.filter(F.col(key).isNull())
+    for field in h.schema.fields:
+        nulls = nulls.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return keyed.unionByName(nulls).drop("__hk")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caremart.functions.columns import month_start
-from caremart.operators.joins import lookup_left
+from caremart.operators.joins import left_join_non_null, lookup_left
 from caremart.operators.rows import (
     best_per_key,
     flag_not_set_drop_null,
@@ -142,7 +142,7 @@ def admissions_enriched(adm: DataFrame, locations: DataFrame, census: DataFrame)
     payer and counsellor.  Unfiltered; the census fan-out is kept."""
     with_loc = lookup_left(adm, location_names(locations), "location_id", "id", {"name": "location_name"})
     cen = census.select(F.col("episode_id").alias("__cep"), "payor", "pricouns")
-    joined = with_loc.join(cen, F.col("episode_id") == F.col("__cep"), "left")
+    joined = left_join_non_null(with_loc, cen, "episode_id", "__cep")
     return joined.select(*ENRICHED_COLUMNS)
 
 
