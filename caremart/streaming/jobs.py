@@ -42,7 +42,20 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, not the executor heap)
+    unless the session already names a provider.  The provider is recorded in
+    the checkpoint, so a restarted query keeps the one it started with."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if not spark.conf.get(key, None):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def _run(query_builder, checkpoint: str, log: UpsertLog, trigger_once: bool = True):
+    prefer_rocksdb_state(query_builder.sparkSession)
     writer = query_builder.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(log.write_batch)
     q = writer.trigger(availableNow=True).start() if trigger_once else writer.start()
@@ -174,6 +187,7 @@ def run_presence_hours_stream(spark: SparkSession, presence_path: str, locations
     like = spark.read.parquet(presence_path)
     s = _stream(spark, presence_path, like, files_per_batch)
     log = UpsertLog(out_root, ["staff_id", "day", "hour"])
+    prefer_rocksdb_state(spark)
     writer = (
         presence_hour_updates(spark, s, locations)
         .writeStream.outputMode("append")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caremart.plans import admissions as adm
 from rawdata import admissions, census, locations
 
+# Patients, names and plans below are made up for the tests.
 ROWS = [
     (1, 100, "Ana", "Reyes", "2024-01-10", "Completed", 0, 1),
     (2, 100, "Ana", "Reyes", "2024-02-10", "Completed", 0, 2),

@@ -14,6 +14,7 @@ from caremart.operators.history import apply_changes, current_versions, open_his
 from caremart.operators.joins import as_of_join
 from compare import spark_rows
 
+# Staff ids and titles in these tests are made up.
 T1, T2, T3, T4 = (dt.datetime(2024, 1, d) for d in (1, 2, 3, 4))
 SRC = "staff_id bigint, title string"
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from caremart.plans import staff
 from rawdata import stafflocations, users
 
+# Staff names and facilities below are made up for the tests.
 USERS = [
     (1, "Mary-Jo O'Neil", "yes", "2024-01-02 09:00:00"),
     (1, "M. O'Neil", "yes", "2024-01-01 09:00:00"),
