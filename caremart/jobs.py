@@ -587,40 +587,40 @@ def quality_checks(spark: SparkSession, base_dir: str) -> list[q.Check]:
     orphans = staff.staff_facilities_orphans(primary, current)
     dim = hist.current_versions(_history(spark, base_dir))
     return [
-        C("stg_admissions", "not_null", "id", q.check_not_null(sa, "id")),
-        C("stg_admissions", "not_null", "dcreason", q.check_not_null(sa, "dcreason"), "warn"),
+        q.not_null_check("stg_admissions", sa, "id"),
+        q.not_null_check("stg_admissions", sa, "dcreason", "warn"),
         C("stg_admissions", "unique", "id", q.check_unique(sa, "id")),
         C("stg_admissions", "unique", "dcreason", q.check_unique(sa, "dcreason"), "warn"),
-        *[C("stg_staff_locations", "not_null", c, q.check_not_null(ss, c))
+        *[q.not_null_check("stg_staff_locations", ss, c)
           for c in ["staff_id", "facility_id", "facility_name", "is_primary", "is_active"]],
         C("stg_staff_locations", "accepted_values", "is_primary", q.check_accepted_values(ss, "is_primary", tf)),
         C("stg_staff_locations", "accepted_values", "is_active", q.check_accepted_values(ss, "is_active", tf)),
         C("stg_staff_locations", "relationship", "staff_id", q.check_relationship(ss, "staff_id", su, "user_id"), "warn"),
-        C("stg_users", "not_null", "user_id", q.check_not_null(su, "user_id")),
+        q.not_null_check("stg_users", su, "user_id"),
         C("stg_users", "unique", "user_id", q.check_unique(su, "user_id")),
-        C("stg_users", "not_null", "email", q.check_not_null(su, "email")),
-        C("staff_facilities_dedup", "not_null", "staff_id", q.check_not_null(dedup, "staff_id")),
-        C("staff_facilities_dedup", "not_null", "facility_id", q.check_not_null(dedup, "facility_id")),
+        q.not_null_check("stg_users", su, "email"),
+        q.not_null_check("staff_facilities_dedup", dedup, "staff_id"),
+        q.not_null_check("staff_facilities_dedup", dedup, "facility_id"),
         C("staff_facilities_dedup", "accepted_values", "is_primary", q.check_accepted_values(dedup, "is_primary", tf)),
         C("staff_facilities_dedup", "accepted_values", "is_active", q.check_accepted_values(dedup, "is_active", tf)),
-        C("staff_primary_facility", "not_null", "staff_id", q.check_not_null(primary, "staff_id")),
+        q.not_null_check("staff_primary_facility", primary, "staff_id"),
         C("staff_primary_facility", "unique", "staff_id", q.check_unique(primary, "staff_id")),
         C("staff_primary_facility", "unique_combination", "staff_id", q.check_unique_combination(primary, ["staff_id"])),
-        C("users_current", "not_null", "user_id", q.check_not_null(current, "user_id")),
+        q.not_null_check("users_current", current, "user_id"),
         C("users_current", "unique", "user_id", q.check_unique(current, "user_id")),
         C("users_current", "accepted_values", "is_active", q.check_accepted_values(current, "is_active", tf)),
-        C("staff_valid", "not_null", "staff_id", q.check_not_null(valid, "staff_id")),
-        C("staff_valid", "not_null", "user_id", q.check_not_null(valid, "user_id")),
-        C("staff_valid", "not_null", "primary_facility_id", q.check_not_null(valid, "primary_facility_id")),
+        q.not_null_check("staff_valid", valid, "staff_id"),
+        q.not_null_check("staff_valid", valid, "user_id"),
+        q.not_null_check("staff_valid", valid, "primary_facility_id"),
         C("staff_valid", "unique_combination", "staff_id", q.check_unique_combination(valid, ["staff_id"])),
         C("staff_valid", "accepted_values", "is_active", q.check_accepted_values(valid, "is_active", tf)),
         C("staff_valid", "relationship", "staff_id", q.check_relationship(valid, "staff_id", current, "user_id")),
-        C("staff_facilities_orphans", "not_null", "staff_id", q.check_not_null(orphans, "staff_id")),
+        q.not_null_check("staff_facilities_orphans", orphans, "staff_id"),
         C("staff_facilities_orphans", "unique_combination", "staff_id,primary_facility_id",
           q.check_unique_combination(orphans, ["staff_id", "primary_facility_id"])),
-        C("dim_staff", "not_null", "staff_id", q.check_not_null(dim, "staff_id")),
-        C("dim_staff", "not_null", "name", q.check_not_null(dim, "name")),
-        C("dim_staff", "not_null", "name_norm", q.check_not_null(dim, "name_norm")),
+        q.not_null_check("dim_staff", dim, "staff_id"),
+        q.not_null_check("dim_staff", dim, "name"),
+        q.not_null_check("dim_staff", dim, "name_norm"),
         C("dim_staff", "unique", "staff_id", q.check_unique(dim, "staff_id")),
         C("dim_staff", "accepted_values", "is_active", q.check_accepted_values(dim, "is_active", tf)),
     ]

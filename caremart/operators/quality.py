@@ -55,39 +55,65 @@ def check_relationship(child: DataFrame, col: str, parent: DataFrame, field: str
 
 @dataclass
 class Check:
-    """One declared check of a table."""
+    """One declared check of a table.
+
+    Either ``violations`` (a DataFrame whose row count is the failure count,
+    as for grouped checks) or ``table`` with a row ``predicate`` (a failure
+    per matching row).  Row checks on the same table share one aggregation.
+    """
 
     model: str
     check: str
     column_name: str
-    violations: DataFrame
+    violations: DataFrame | None = None
     severity: str = "error"
-    count_rows: bool = True  # rows for not_null/relationship; distinct values otherwise
-    extra: dict = field(default_factory=dict)
+    table: DataFrame | None = None
+    predicate: Column | None = None
+
 
+def not_null_check(model: str, table: DataFrame, col: str, severity: str = "error") -> Check:
+    return Check(model, "not_null", col, severity=severity, table=table, predicate=F.col(col).isNull())
 
-def grade(failures: Column, severity: str) -> Column:
-    return F.when(failures == 0, F.lit("pass")).otherwise(F.lit(severity))
+
+def grade(failures: Column, severity: Column) -> Column:
+    return F.when(failures == 0, F.lit("pass")).otherwise(severity)
+
+
+def _labelled(c: Check, failures: Column) -> Column:
+    return F.struct(
+        F.lit(c.model).alias("model"),
+        F.lit(c.check).alias("check"),
+        F.lit(c.column_name).alias("column_name"),
+        failures.cast("bigint").alias("failures"),
+        F.lit(c.severity).alias("severity"),
+    )
 
 
 def quality_report(checks: Sequence[Check]) -> DataFrame:
-    """One row per check: its failure count and status ('pass' or its severity)."""
-    parts = []
+    """One row per check: its failure count and status ('pass' or its severity).
+
+    Row checks on one table are counted together with ``count_if`` in a single
+    aggregation; each grouped check is one more aggregation.  All of them are
+    unioned into one plan."""
+    parts: list[DataFrame] = []
+    by_table: dict[int, list[Check]] = {}
+    tables: dict[int, DataFrame] = {}
     for c in checks:
-        agg = c.violations.agg(F.count(F.lit(1)).alias("failures"))
-        parts.append(
-            agg.select(
-                F.lit(c.model).alias("model"),
-                F.lit(c.check).alias("check"),
-                F.lit(c.column_name).alias("column_name"),
-                F.col("failures").cast("bigint").alias("failures"),
-                grade(F.col("failures"), c.severity).alias("status"),
-            )
-        )
+        if c.table is not None:
+            by_table.setdefault(id(c.table), []).append(c)
+            tables[id(c.table)] = c.table
+        else:
+            agg = c.violations.agg(F.count(F.lit(1)).alias("__f"))
+            parts.append(agg.select(F.inline(F.array(_labelled(c, F.col("__f"))))))
+    for key, group in by_table.items():
+        counts = tables[key].agg(*[F.count_if(c.predicate).alias(f"__f{i}") for i, c in enumerate(group)])
+        parts.append(counts.select(F.inline(F.array(*[_labelled(c, F.col(f"__f{i}")) for i, c in enumerate(group)]))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.select(
+        "model", "check", "column_name", "failures", grade(F.col("failures"), F.col("severity")).alias("status")
+    )
 
 
 def check_freshness(df: DataFrame, col: str, as_of, warn_hours: int = 48, error_hours: int = 72,
