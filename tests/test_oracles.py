@@ -9,6 +9,7 @@ import os
 import pytest
 
 from caremart import jobs
+from caremart.streaming import jobs as stream_jobs
 from caremart.oracles import oracle_queries
 from compare import diff
 
@@ -21,5 +22,6 @@ def test_query_matches_reference_sql(spark, name, folder):
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     if not os.path.isdir(base):
         pytest.skip(f"no {folder} folder")
-    df = getattr(jobs, name)(spark, base)
+    job = getattr(jobs, name, None) or getattr(stream_jobs, name)
+    df = job(spark, base)
     assert diff(df, base, ORACLES[name]) is None
