@@ -217,10 +217,10 @@ LATE_SCHEMA = "facility_id bigint, day date, events bigint, late bigint, max_del
 def late_arrival_updates(presence_stream: DataFrame) -> DataFrame:
     """Per facility and event day: audits, late audits and the largest delay.
 
-    Repeated deliveries of an audit are equal rows and arrive together, so
-    deduplication on the audit id keeps state only for a short arrival-time
-    horizon."""
-    ev = presence_stream.withColumn("__at", F.col("recorded_at").cast("timestamp")).withWatermark("__at", "1 hour")
+    Repeated deliveries of an audit are equal rows, so they share their
+    arrival time; deduplication on the audit id keeps state for the same
+    14-day arrival horizon within which files may come out of order."""
+    ev = presence_stream.withColumn("__at", F.col("recorded_at").cast("timestamp")).withWatermark("__at", LATE_ACCEPT)
     first = ev.dropDuplicatesWithinWatermark(["audit_id"])
     return pres.late_arrivals(first)
 
