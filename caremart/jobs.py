@@ -144,35 +144,43 @@ def legacy_admissions_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_discharge_per_episode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest discharge date of every episode over all its rows, unfiltered."""
     return adm.latest_discharge_per_episode(_admissions(spark, base_dir))
 
 
 def admissions_filter_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows each fact rule removes, and rows kept, per facility id."""
     return adm.admissions_filter_audit(_admissions(spark, base_dir))
 
 
 def discharges_by_location_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly fact discharges per facility and discharge type."""
     return adm.discharges_by_location_month(admissions_fact_plan(spark, base_dir))
 
 
 def chart_audit_sample(spark: SparkSession, base_dir: str, k: int = 20, seed: int = 7) -> DataFrame:
+    """A reproducible random sample of up to ``k`` fact rows per facility for chart review."""
     return adm.chart_audit_sample(admissions_fact_plan(spark, base_dir), k=k, seed=seed)
 
 
 def admissions_unknown_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Admission and census rows per facility id that matches no facility."""
     return adm.unknown_locations(_admissions(spark, base_dir), _census(spark, base_dir), _locations(spark, base_dir))
 
 
 def open_episodes_without_census(spark: SparkSession, base_dir: str, as_of=DATA_END) -> DataFrame:
+    """Open episodes with no census day in the 14 days up to ``as_of``."""
     return adm.open_episodes_without_census(_admissions(spark, base_dir), _census(spark, base_dir), as_of)
 
 
 def render_update_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Admission update times rendered as millisecond text."""
     a = _admissions(spark, base_dir)
     return a.select("id", render_timestamp_text("updated_at").alias("updated_at_text"))
 
 
 def approx_top_discharge_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five most frequent discharge reasons per facility."""
     return cen.top_discharge_reasons(_admissions(spark, base_dir))
 
 
@@ -180,51 +188,63 @@ def approx_top_discharge_reasons(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def episode_stays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Length of stay per episode from the daily census."""
     return cen.episode_stays(_census(spark, base_dir))
 
 
 def census_missing_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Episodes with census gaps: missing days and the first one."""
     return cen.census_missing_days(_census(spark, base_dir))
 
 
 def readmissions_30d(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Episodes starting within 30 days of the end of the patient's earlier episode."""
     return cen.readmissions_30d(cen.episode_stays(_census(spark, base_dir)))
 
 
 def census_daily_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily patients and census rows per facility."""
     return cen.census_daily_occupancy(_census(spark, base_dir))
 
 
 def payor_mix_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each facility's episodes per payer."""
     return cen.payor_mix_by_location(_census(spark, base_dir))
 
 
 def counsellor_caseload_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly distinct episodes and patient-days per counsellor."""
     return cen.counsellor_caseload_by_month(_census(spark, base_dir))
 
 
 def billed_by_payor_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Billed, authorized and accrued amounts per payer and month."""
     return cen.billed_by_payor_month(_census(spark, base_dir))
 
 
 def payor_changes_within_episode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Episodes whose payer changes during the stay, with the first change day."""
     return cen.payor_changes_within_episode(_census(spark, base_dir))
 
 
 def approx_patients_by_location_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct patients per facility and month."""
     return cen.approx_patients_by_location_month(_census(spark, base_dir))
 
 
 def approx_stay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile days present per program."""
     stays = cen.episode_stays(_census(spark, base_dir), with_program=True)
     return cen.approx_stay_quantiles(stays)
 
 
 def census_version_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Census rows whose loader versions disagree on the payer."""
     return cen.census_version_conflicts(_census(spark, base_dir))
 
 
 def episode_payor_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Census days per episode and payer from the current census versions."""
     return cen.episode_payor_days(_census(spark, base_dir))
 
 
@@ -232,6 +252,7 @@ def episode_payor_days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def facilities_without_zone(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facilities whose time zone is missing or unknown."""
     return pres.facilities_without_zone(spark, _locations(spark, base_dir))
 
 
@@ -240,19 +261,23 @@ def _presence_hours(spark, base_dir):
 
 
 def staff_hours_per_day(spark: SparkSession, base_dir: str, start=DATA_START, end=DATA_END) -> DataFrame:
+    """Clean site-local presence hours per staff member divided by weekdays in [start, end]."""
     return pres.staff_hours_per_day(_presence_hours(spark, base_dir), start, end)
 
 
 def staff_hours_last_5_weekdays(spark: SparkSession, base_dir: str, as_of=DATA_END) -> DataFrame:
+    """Clean presence hours per staff member on each of the last five weekdays."""
     return pres.staff_hours_last_weekdays(_presence_hours(spark, base_dir), as_of, 5)
 
 
 def presence_without_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean presence at facilities where the staff member has no active assignment."""
     dedup = staff.staff_facilities_dedup(staff.stage_staff_locations(_assign_raw(spark, base_dir)))
     return pres.presence_without_assignment(read_table(spark, base_dir, "staff_presence"), dedup)
 
 
 def presence_clean_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly share of presence audits that passed, per facility."""
     return pres.presence_clean_share(read_table(spark, base_dir, "staff_presence"))
 
 
@@ -265,41 +290,50 @@ def stg_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stg_staff_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged staff-to-facility assignments, checked against their contract."""
     return q.enforce_contract(
         staff.stage_staff_locations(_assign_raw(spark, base_dir)), STG_ASSIGNMENTS_CONTRACT, "stg_staff_locations"
     )
 
 
 def users_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current version of every staff user."""
     return staff.users_current(staff.stage_users(_users_raw(spark, base_dir), strict=False))
 
 
 def staff_facilities_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest version of every staff-facility assignment."""
     return staff.staff_facilities_dedup(staff.stage_staff_locations(_assign_raw(spark, base_dir)))
 
 
 def staff_primary_facility(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One primary facility per staff member among active assignments."""
     return staff.staff_primary_facility(staff_facilities_dedup(spark, base_dir))
 
 
 def staff_valid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staff with a current user record and a primary facility id."""
     return staff.staff_valid_from_raw(_users_raw(spark, base_dir), _assign_raw(spark, base_dir))
 
 
 def staff_facilities_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Primary-facility rows whose staff member has no current user record."""
     current, _, primary = staff.staff_inputs(_users_raw(spark, base_dir), _assign_raw(spark, base_dir))
     return staff.staff_facilities_orphans(primary, current)
 
 
 def normalize_staff_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct trimmed user name with its normalized matching form."""
     return staff.normalize_staff_names(_users_raw(spark, base_dir))
 
 
 def parse_source_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct update-time text of the staff extracts with its parsed time."""
     return staff.parse_source_timestamps(_users_raw(spark, base_dir), _assign_raw(spark, base_dir))
 
 
 def coerce_flag_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct active-flag text with its boolean and validity."""
     return staff.coerce_flag_values(_users_raw(spark, base_dir))
 
 
@@ -431,11 +465,13 @@ def census_counsellor_match(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def staff_per_facility(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current staff headcount per primary facility and active flag."""
     d = hist.current_versions(_history(spark, base_dir))
     return d.groupBy("primary_facility_id", "is_active").agg(F.count_distinct("staff_id").alias("staff"))
 
 
 def staff_facility_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each staff member's primary facility changed across the history."""
     from pyspark.sql import Window
 
     h = _history(spark, base_dir).select("staff_id", "primary_facility_id", "valid_from")
@@ -495,6 +531,7 @@ def staff_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def not_null_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged assignment rows missing a required field, one row per missing field."""
     s = staff.stage_staff_locations(_assign_raw(spark, base_dir))
     parts = []
     for c in ["staff_id", "facility_id", "facility_name", "is_primary", "is_active"]:
@@ -510,11 +547,13 @@ def not_null_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unique_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User ids that occur on more than one raw user row."""
     u = _users_raw(spark, base_dir).select(F.col("id_table_users").alias("user_id"))
     return q.check_unique(u, "user_id")
 
 
 def unique_combination_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staff-facility pairs on more than one raw assignment row."""
     a = _assign_raw(spark, base_dir).select(
         F.col("staff_id_table_stafflocations").alias("staff_id"),
         F.col("location_id_table_stafflocations").alias("facility_id"),
@@ -523,6 +562,7 @@ def unique_combination_violations(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def accepted_values_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Assignment flag values other than 0 and 1."""
     a = _assign_raw(spark, base_dir)
     parts = []
     for c in ["isprimary", "isactive"]:
@@ -532,6 +572,7 @@ def accepted_values_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def relationship_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Assignment rows whose staff member has no user record."""
     a = _assign_raw(spark, base_dir).select(
         F.col("staff_id_table_stafflocations").alias("staff_id"),
         F.col("location_id_table_stafflocations").alias("facility_id"),
@@ -566,6 +607,7 @@ def duplicate_source_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Age of the newest update of the user and assignment extracts, graded 48/72 hours."""
     u = q.check_freshness(_users_raw(spark, base_dir), "updated_at_table_users", as_of)
     a = q.check_freshness(_assign_raw(spark, base_dir), "updated_at_table_stafflocations", as_of)
     return u.select(F.lit("table_users").alias("source_table"), "*").unionByName(
@@ -643,6 +685,7 @@ CLEANUP_KINDS = ["BASE TABLE", "VIEW", "MATERIALIZED VIEW"]
 
 
 def cleanup_allowlist_keys(spark: SparkSession, base_dir: str, inline_keys=()) -> DataFrame:
+    """Exempt object keys: inline keys plus the allow-list table."""
     return exempt_keys(spark, list(inline_keys), read_table(spark, base_dir, "cleanup_allowlist"))
 
 
