@@ -30,6 +30,7 @@ from caremart.operators.graph import connected_components
 from caremart.operators.joins import as_of_join, left_join_non_null
 from caremart.operators.reconcile import exempt_keys, reconcile_inventory
 from caremart.operators.rows import best_per_key
+from caremart.operators.sweep import next_value, previous_row, range_partitioned
 from caremart.plans import admissions as adm
 from caremart.plans import census as cen
 from caremart.plans import presence as pres
@@ -472,13 +473,10 @@ def staff_per_facility(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def staff_facility_moves(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often each staff member's primary facility changed across the history."""
-    from pyspark.sql import Window
-
     h = _history(spark, base_dir).select("staff_id", "primary_facility_id", "valid_from")
-    w = Window.partitionBy("staff_id").orderBy("valid_from")
-    prev = F.lag(F.struct(F.col("primary_facility_id").alias("f"))).over(w)
-    moved = h.withColumn("__prev", prev).withColumn(
-        "__move", F.col("__prev").isNotNull() & ~F.col("__prev.f").eqNullSafe(F.col("primary_facility_id"))
+    parts = range_partitioned(spark, h, "staff_id", ["valid_from"], "facility-moves")
+    moved = previous_row(parts, "staff_id", ["valid_from"], ["primary_facility_id"], "__prev").withColumn(
+        "__move", F.col("__prev").isNotNull() & ~F.col("__prev.primary_facility_id").eqNullSafe(F.col("primary_facility_id"))
     )
     return moved.groupBy("staff_id").agg(
         F.count(F.lit(1)).alias("versions"),
@@ -489,8 +487,6 @@ def staff_facility_moves(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def staff_history_from_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """A dated history of user attributes from every user version in the extract."""
-    from pyspark.sql import Window
-
     u = staff.stage_users(_users_raw(spark, base_dir), strict=False)
     u = u.withColumn("valid_from", parse_text_timestamp("updated_at_text")).filter(F.col("valid_from").isNotNull())
     order = [
@@ -499,16 +495,15 @@ def staff_history_from_versions(spark: SparkSession, base_dir: str) -> DataFrame
     ]
     one = best_per_key(u, ["user_id", "valid_from"], order)
     attrs = ["email", "name", "title", "role", "is_active"]
-    w = Window.partitionBy("user_id").orderBy("valid_from")
-    prev = F.lag(F.struct(*[F.col(a) for a in attrs])).over(w)
-    with_prev = one.withColumn("__prev", prev)
+    parts = range_partitioned(spark, one.select("user_id", "valid_from", *attrs), "user_id", ["valid_from"], "user-versions")
+    with_prev = previous_row(parts, "user_id", ["valid_from"], attrs, "__prev")
     same = F.lit(True)
     for a in attrs:
         same = same & F.col(f"__prev.{a}").eqNullSafe(F.col(a))
-    kept = with_prev.filter(F.col("__prev").isNull() | ~same)
-    return kept.select(
-        "user_id", *attrs, "valid_from", F.lead("valid_from").over(w).alias("valid_to")
-    )
+    kept = with_prev.filter(F.col("__prev").isNull() | ~same).select("user_id", "valid_from", *attrs)
+    kept_parts = range_partitioned(spark, kept, "user_id", ["valid_from"], "user-versions-kept")
+    dated = next_value(kept_parts, "user_id", ["valid_from"], "valid_from", "valid_to")
+    return dated.select("user_id", *attrs, "valid_from", "valid_to")
 
 
 def staff_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:

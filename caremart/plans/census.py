@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from caremart.functions.columns import month_start
 from caremart.operators.rows import best_per_key
+from caremart.operators.sweep import range_partitioned, running_max
 
 
 def current_census(census: DataFrame) -> DataFrame:
@@ -41,7 +42,10 @@ def episode_stays(census: DataFrame, with_program: bool = False) -> DataFrame:
 
 def census_missing_days(census: DataFrame) -> DataFrame:
     """Episodes with days between their first and last census day that have
-    no census row; with the number of such days and the first one."""
+    no census row; with the number of such days and the first one.
+
+    The gap scan is a window per episode over its distinct census days, which
+    the calendar bounds (one row per day of the stay)."""
     days = (
         census.filter(F.col("episode_id").isNotNull() & F.col("datedoc").isNotNull())
         .select("episode_id", "datedoc")
@@ -77,7 +81,9 @@ def readmissions_30d(stays: DataFrame, window_days: int = 30) -> DataFrame:
     query (at its first day).  Ordered by day, with multi-day ends before
     starts and one-day ends after them on the same day, the running maximum of
     end days seen so far is exactly the latest end of an earlier episode that
-    ended on or before the start.  No pairs of episodes are formed.
+    ended on or before the start.  No pairs of episodes are formed, and the
+    sweep runs over range partitions, so a patient with a very long history
+    is spread over several tasks.
     """
     s = stays.filter(F.col("mrn").isNotNull() & F.col("first_day").isNotNull()).select(
         "episode_id", "mrn", "first_day", "last_day"
@@ -96,8 +102,8 @@ def readmissions_30d(stays: DataFrame, window_days: int = 30) -> DataFrame:
         F.lit(None).cast("date").alias("end_day"),
         "episode_id",
     )
-    w = Window.partitionBy("mrn").orderBy("day", "slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    swept = ends.unionByName(starts).withColumn("prior_last_day", F.max("end_day").over(w))
+    events = range_partitioned(stays.sparkSession, ends.unionByName(starts), "mrn", ["day", "slot"], "readmission-events")
+    swept = running_max(events, "mrn", ["day", "slot"], "end_day", "prior_last_day")
     gap = F.datediff(F.col("day"), F.col("prior_last_day"))
     return swept.filter(
         (F.col("slot") == 1) & F.col("prior_last_day").isNotNull() & (gap >= 0) & (gap <= window_days)
