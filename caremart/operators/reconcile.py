@@ -19,11 +19,18 @@ def exempt_keys(spark: SparkSession, inline_keys: Sequence[str], allowlist: Data
     """Exempt keys as upper-case ``SCHEMA.NAME``: the inline keys plus one per
     allow-list row (NULL when a part is NULL).  Repeats are kept; white space
     is not trimmed; other allow-list columns are ignored."""
-    inline = spark.createDataFrame([(k,) for k in inline_keys], "key string").select(F.upper("key").alias("key"))
-    if allowlist is None:
-        return inline
-    table_keys = allowlist.select(concat_key(schema_col, name_col).alias("key"))
-    return inline.unionByName(table_keys)
+    parts = []
+    if inline_keys:
+        keys = F.array(*[F.lit(k) for k in inline_keys])
+        parts.append(spark.range(1).select(F.explode(keys).alias("key")).select(F.upper("key").alias("key")))
+    if allowlist is not None:
+        parts.append(allowlist.select(concat_key(schema_col, name_col).alias("key")))
+    if not parts:
+        return spark.range(0).select(F.lit(None).cast("string").alias("key"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def reconcile_inventory(
