@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit -m caremart <job> <base_dir> <out_path> [--param name=value ...]
+    spark-submit --py-files caremart.zip caremart/__main__.py <job> <base_dir> <out_path> [--param name=value ...]
     python -m caremart nightly_refresh /data/extracts /data/runs/2026-01-01
 
 Jobs are the functions of ``caremart.jobs`` and ``caremart.streaming.jobs``;
