@@ -67,6 +67,13 @@ STG_USERS_CONTRACT = T.StructType([
     T.StructField("role", T.StringType()), T.StructField("is_active", T.BooleanType()),
     T.StructField("updated_at_text", T.StringType()),
 ])
+DIM_STAFF_CONTRACT = T.StructType([
+    T.StructField("staff_id", T.LongType()), T.StructField("name", T.StringType()),
+    T.StructField("name_norm", T.StringType()), T.StructField("email", T.StringType()),
+    T.StructField("title", T.StringType()), T.StructField("role", T.StringType()),
+    T.StructField("is_active", T.BooleanType()), T.StructField("primary_facility", T.StringType()),
+    T.StructField("primary_facility_id", T.LongType()),
+])
 STG_ASSIGNMENTS_CONTRACT = T.StructType([
     T.StructField("staff_id", T.LongType()), T.StructField("facility_id", T.LongType()),
     T.StructField("facility_name", T.StringType()), T.StructField("is_primary", T.BooleanType()),
@@ -431,7 +438,7 @@ def _finished(spark: SparkSession, path: str) -> bool:
 def dim_staff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current staff: the open versions of the stored history, published as a view."""
     d = hist.current_versions(_history(spark, base_dir)).select("staff_id", *HISTORY_TRACKED)
-    return publish_view(d, "dim_staff")
+    return publish_view(q.enforce_contract(d, DIM_STAFF_CONTRACT, "dim_staff"), "dim_staff")
 
 
 def census_staff_as_of(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -29,6 +29,12 @@ def read_raw(spark: SparkSession, base_dir: str, entity: str) -> DataFrame:
     return read_table(spark, base_dir, f"table_{entity}")
 
 
+def read_named(spark: SparkSession, name: str) -> DataFrame:
+    """Read a table registered in the catalog by a (possibly three-part) name,
+    for sources kept in a metastore rather than in a folder."""
+    return spark.table(name)
+
+
 def raw_col(field: str, entity: str) -> str:
     """Raw column name of a field: ``raw_col('id', 'users') == 'id_table_users'``."""
     return f"{field}_table_{entity}"
