@@ -207,7 +207,7 @@ def census_missing_days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def readmissions_30d(spark: SparkSession, base_dir: str) -> DataFrame:
     """Episodes starting within 30 days of the end of the patient's earlier episode."""
-    return cen.readmissions_30d(cen.episode_stays(_census(spark, base_dir)))
+    return cen.readmissions_30d(cen.episode_stays(_census(spark, base_dir), with_rows=False))
 
 
 def census_daily_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -242,7 +242,7 @@ def approx_patients_by_location_month(spark: SparkSession, base_dir: str) -> Dat
 
 def approx_stay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and 90th percentile days present per program."""
-    stays = cen.episode_stays(_census(spark, base_dir), with_program=True)
+    stays = cen.episode_stays(_census(spark, base_dir), with_program=True, with_rows=False)
     return cen.approx_stay_quantiles(stays)
 
 

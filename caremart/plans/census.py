@@ -24,17 +24,27 @@ def current_census(census: DataFrame) -> DataFrame:
     )
 
 
-def episode_stays(census: DataFrame, with_program: bool = False) -> DataFrame:
+def episode_stays(census: DataFrame, with_program: bool = False, with_rows: bool = True) -> DataFrame:
     """Per non-NULL episode: first and last census day, distinct days present,
-    distinct census rows (replays count once) and the smallest MRN."""
-    rows = census.filter(F.col("episode_id").isNotNull()).dropDuplicates()
+    the smallest MRN and, with ``with_rows``, distinct census rows (replays
+    count once).
+
+    Only the row count needs whole rows; without it the scan reads just the
+    episode, MRN, day (and program) columns, and duplicates cannot change the
+    other figures."""
+    rows = census.filter(F.col("episode_id").isNotNull())
+    if with_rows:
+        rows = rows.dropDuplicates()
+    else:
+        rows = rows.select("episode_id", "mrn", "datedoc", *(["pgmname"] if with_program else []))
     aggs = [
         F.min("mrn").alias("mrn"),
         F.min("datedoc").alias("first_day"),
         F.max("datedoc").alias("last_day"),
         F.count_distinct("datedoc").alias("days_present"),
-        F.count(F.lit(1)).alias("census_rows"),
     ]
+    if with_rows:
+        aggs.append(F.count(F.lit(1)).alias("census_rows"))
     if with_program:
         aggs.append(F.min("pgmname").alias("pgmname"))
     return rows.groupBy("episode_id").agg(*aggs)

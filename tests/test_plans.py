@@ -35,3 +35,20 @@ def test_fact_prunes_census_and_limits_before_shuffle(spark, sf0001):
         schema = ln.split("ReadSchema: ")[1]
         assert schema.count(":") <= 4  # episode_id, datedoc, payor, pricouns
     assert "WindowGroupLimit" in plan
+
+
+def _stays_for_timelines(spark, base):
+    from caremart.plans import census
+
+    return census.episode_stays(jobs._census(spark, base), with_rows=False)
+
+
+@pytest.mark.parametrize("name,max_cols", [("stays_for_timelines", 3), ("approx_stay_quantiles", 4),
+                                            ("census_daily_occupancy", 3), ("billed_by_payor_month", 7)])
+def test_census_reports_prune_columns(spark, sf0001, name, max_cols):
+    build = _stays_for_timelines if name == "stays_for_timelines" else getattr(jobs, name)
+    plan = _plan(build(spark, sf0001))
+    scans = [ln for ln in plan.splitlines() if "table_census" in ln and "ReadSchema" in ln]
+    assert scans
+    for ln in scans:
+        assert ln.split("ReadSchema: ")[1].count(":") <= max_cols

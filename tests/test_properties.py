@@ -54,7 +54,7 @@ def test_approx_patients_within_five_percent(spark, sf001):
 
 
 def test_approx_quantiles_rank_bounds(spark, sf001):
-    stays = cen.episode_stays(jobs._census(spark, sf001), with_program=True).collect()
+    stays = cen.episode_stays(jobs._census(spark, sf001), with_program=True, with_rows=False).collect()
     by_prog = defaultdict(list)
     for r in stays:
         by_prog[r["pgmname"]].append(r["days_present"])
