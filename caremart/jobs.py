@@ -122,6 +122,11 @@ def stg_locations(spark: SparkSession, base_dir: str) -> DataFrame:
     return _locations(spark, base_dir)
 
 
+def stg_census(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged census: every census field without the table suffix."""
+    return _census(spark, base_dir)
+
+
 def admissions_fact_plan(spark: SparkSession, base_dir: str, legacy: bool = False) -> DataFrame:
     """The admissions fact as a lazy plan over the raw tables."""
     return adm.admissions_fact(
