@@ -139,6 +139,21 @@ def concat_key(*parts: ColumnOrName) -> Column:
     return F.concat(*cols)
 
 
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal for a wall-clock time given as a datetime,
+    a date, ISO text or a Column.  Python datetimes are passed as text, so the
+    value never goes through the session or process time zone."""
+    import datetime as dt
+
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    if isinstance(value, dt.datetime):
+        value = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        value = value.isoformat()
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def month_start(c: ColumnOrName) -> Column:
     """First day of the month of a date, as a date."""
     return F.trunc(_c(c), "month")

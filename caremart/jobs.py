@@ -23,6 +23,7 @@ from caremart.functions.columns import (
     parse_text_timestamp,
     render_timestamp_text,
     text_to_boolean,
+    wall_clock,
 )
 from caremart.operators import history as hist
 from caremart.operators import quality as q
@@ -417,7 +418,7 @@ def staff_history_replay(spark: SparkSession, base_dir: str, run_times=None, out
     history = None
     for i, ts in enumerate(run_times):
         path = f"{root}/run={i:04d}"
-        t = F.lit(ts).cast("timestamp_ntz")
+        t = wall_clock(ts)
         if _finished(spark, path):
             history = spark.read.parquet(path)
             continue

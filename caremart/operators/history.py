@@ -14,9 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caremart.functions.columns import wall_clock
+
 
 def _ts(value) -> Column:
-    return F.lit(value).cast("timestamp_ntz") if not isinstance(value, Column) else value.cast("timestamp_ntz")
+    return wall_clock(value)
 
 
 def open_history(source: DataFrame, run_ts, columns: Sequence[str] | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caremart.functions.columns import parse_text_timestamp
+from caremart.functions.columns import parse_text_timestamp, wall_clock
 
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
@@ -121,7 +121,7 @@ def check_freshness(df: DataFrame, col: str, as_of, warn_hours: int = 48, error_
     """Age of the newest update: 'pass' up to ``warn_hours``, 'warn' up to
     ``error_hours``, else 'error'.  No parseable time at all is an error."""
     ts = parse_text_timestamp(col) if parse_text else F.col(col).cast("timestamp_ntz")
-    as_of_c = F.lit(as_of).cast("timestamp_ntz")
+    as_of_c = wall_clock(as_of)
     agg = df.agg(F.max(ts).alias("max_loaded_at"))
     age = F.timestamp_diff("SECOND", F.col("max_loaded_at"), as_of_c)
     return agg.select(

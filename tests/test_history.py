@@ -75,3 +75,13 @@ def test_rejects_run_before_open_version(spark):
     s = spark.createDataFrame([(1, "b")], SRC)
     with pytest.raises(Exception, match="later"):
         apply_changes(h, s, "staff_id", ["title"], T1).collect()
+
+
+def test_run_time_ignores_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        h = open_history(spark.createDataFrame([(1, "a")], SRC), T1)
+        assert h.first()["valid_from"] == T1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
