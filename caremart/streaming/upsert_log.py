@@ -3,9 +3,10 @@
 Each micro-batch writes its changed rows to its own folder,
 ``<root>/batch_id=<n>``, replacing that folder if the batch is replayed after
 a restart, so a batch is applied exactly once however often it runs.  The
-current table is the newest row per key across all batches.  Writing costs
-only the changed rows; reading resolves versions with one grouped top-1
-(``compact`` folds the log into a snapshot when it grows long).
+current table is the newest row per key across the batches.  Every
+``compact_every`` batches the current table is written once as a snapshot
+(``<root>/_snapshots/upto=<n>``); reads then take the newest snapshot plus the
+batches after it, so the cost of a read does not grow with the stream's age.
 """
 
 from __future__ import annotations
@@ -18,26 +19,58 @@ from pyspark.sql import functions as F
 from caremart.operators.rows import best_per_key
 
 BATCH_COL = "batch_id"
+SNAPSHOTS = "_snapshots"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 class UpsertLog:
-    def __init__(self, root: str, keys: Sequence[str]):
+    def __init__(self, root: str, keys: Sequence[str], compact_every: int | None = 50):
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = compact_every
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` callback: store this batch's changed rows."""
+        """``foreachBatch`` callback: store this batch's changed rows, and
+        compact the log every ``compact_every`` batches."""
         df.write.mode("overwrite").parquet(f"{self.root}/{BATCH_COL}={batch_id}")
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            spark = df.sparkSession
+            snap = self._resolve(spark, schema=None, upto=batch_id)
+            snap.write.mode("overwrite").parquet(f"{self.root}/{SNAPSHOTS}/upto={batch_id}")
 
-    def current(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        """The newest row per key over every stored batch."""
+    def _latest_snapshot(self, spark: SparkSession, upto: int | None = None) -> int | None:
+        p, fs = _fs(spark, f"{self.root}/{SNAPSHOTS}")
+        if not fs.exists(p):
+            return None
+        done = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if name.startswith("upto=") and fs.exists(_fs(spark, f"{st.getPath()}/_SUCCESS")[0]):
+                n = int(name.split("=", 1)[1])
+                if upto is None or n < upto:
+                    done.append(n)
+        return max(done) if done else None
+
+    def _resolve(self, spark: SparkSession, schema: str | None, upto: int | None = None) -> DataFrame:
         reader = spark.read
         if schema is not None:
             reader = reader.schema(f"{schema}, {BATCH_COL} bigint")
         log = reader.parquet(self.root)
+        snap_id = self._latest_snapshot(spark, upto)
+        if upto is not None:
+            log = log.filter(F.col(BATCH_COL) <= upto)
+        if snap_id is not None:
+            snap = spark.read.parquet(f"{self.root}/{SNAPSHOTS}/upto={snap_id}").withColumn(
+                BATCH_COL, F.lit(snap_id).cast("bigint")
+            )
+            log = log.filter(F.col(BATCH_COL) > snap_id).unionByName(snap.select(*log.columns))
         return best_per_key(log, self.keys, [F.col(BATCH_COL).desc()]).drop(BATCH_COL)
 
-    def compact(self, spark: SparkSession, snapshot_path: str) -> DataFrame:
-        """Write the current rows to ``snapshot_path`` and return them."""
-        self.current(spark).write.parquet(snapshot_path)
-        return spark.read.parquet(snapshot_path)
+    def current(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        """The newest row per key: the latest snapshot plus later batches."""
+        return self._resolve(spark, schema)
