@@ -66,20 +66,20 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; a session without one (as in tests) gets
-    a fresh folder under the system temporary directory.
+    Read from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint
+    folder).  Only a session with neither, as in a local test, gets a fresh
+    folder under the system temporary directory.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = root.get() if root.isDefined() else None
+        current = sc._jsc.sc().getCheckpointDir()
+        root = current.get() if current.isDefined() else None
     if not root:
         import tempfile
 
-        root = tempfile.mkdtemp(prefix="caremart-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="caremart-ckpt-"))
+        root = sc._jsc.sc().getCheckpointDir().get()
     return root.rstrip("/")
 
 
