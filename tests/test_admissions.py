@@ -3,7 +3,6 @@ exact-case transfer, NULL episodes and the legacy flag rule."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from caremart.plans import admissions as adm
 from rawdata import admissions, census, locations
@@ -91,4 +90,3 @@ def test_fact_plan_reduces_before_joining(spark):
     a, loc, c = _inputs(spark)
     plan = adm.admissions_fact(a, loc, c)._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in plan
-    assert F is not None

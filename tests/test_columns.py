@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caremart.functions.columns import (
@@ -92,4 +91,3 @@ def test_normalize_name_is_idempotent(spark):
 def test_concat_key_null_part(spark):
     df = spark.createDataFrame([("s", "a"), (None, "a")], "a string, b string")
     assert [r["k"] for r in df.select(concat_key("a", "b").alias("k")).collect()] == ["S.A", None]
-    assert F is not None
