@@ -36,6 +36,7 @@ from caremart.plans import admissions as adm
 from caremart.plans import census as cen
 from caremart.plans import presence as pres
 from caremart.plans import staff
+from caremart.sources import fs
 from caremart.sources.tables import (
     publish_view,
     read_raw,
@@ -435,10 +436,7 @@ def staff_history_replay(spark: SparkSession, base_dir: str, run_times=None, out
 
 def _finished(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet write to ``path`` completed (its success marker exists)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    return fs.exists(spark, path + "/_SUCCESS")
 
 
 def dim_staff(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,8 +22,15 @@ WORK_END_HOUR = 20  # exclusive
 
 
 def known_zones(spark: SparkSession) -> list[str]:
-    """The region zone ids the JVM accepts (a fixed list of a few hundred)."""
-    return sorted(spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds())
+    """The region zone ids the JVM accepts (a fixed list of a few hundred).
+
+    Without a JVM gateway the tz database shipped with Python stands in."""
+    try:
+        return sorted(spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds())
+    except Exception:
+        import zoneinfo
+
+        return sorted(zoneinfo.available_timezones())
 
 
 def facility_zones(spark: SparkSession, locations: DataFrame) -> DataFrame:

@@ -63,6 +63,9 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+_LOCAL_ROOT: str | None = None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
@@ -70,17 +73,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder).  Only a session with neither, as in a local test, gets a fresh
     folder under the system temporary directory.
     """
-    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = sc._jsc.sc().getCheckpointDir()
-        root = current.get() if current.isDefined() else None
-    if not root:
-        import tempfile
+    if root:
+        return root.rstrip("/")
+    import tempfile
 
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="caremart-ckpt-"))
-        root = sc._jsc.sc().getCheckpointDir().get()
-    return root.rstrip("/")
+    try:
+        sc = spark.sparkContext
+        current = sc._jsc.sc().getCheckpointDir()
+        if not current.isDefined():
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="caremart-ckpt-"))
+        return sc._jsc.sc().getCheckpointDir().get().rstrip("/")
+    except Exception:
+        global _LOCAL_ROOT
+        _LOCAL_ROOT = _LOCAL_ROOT or tempfile.mkdtemp(prefix="caremart-ckpt-")
+        return _LOCAL_ROOT
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from caremart.plans import admissions as adm
 from caremart.plans import presence as pres
 from caremart.sources.tables import read_raw, scratch_path, strip_suffix, table_path
+from caremart.sources import fs
 from caremart.streaming.upsert_log import UpsertLog
 
 
@@ -26,7 +27,7 @@ def _stream(spark: SparkSession, path: str, like: DataFrame, files_per_batch: in
     reader = spark.readStream.schema(like.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if _is_file(spark, path):
+    if fs.is_file(spark, path):
         # A file source treats a plain path as its partition root, which must
         # be a folder; a one-file glob lets the parent folder be the root.
         path = path.rstrip("/")
@@ -35,13 +36,6 @@ def _stream(spark: SparkSession, path: str, like: DataFrame, files_per_batch: in
     return reader.parquet(path)
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isFile()
-
-
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 

@@ -17,17 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.operators.rows import best_per_key
+from caremart.sources import fs
 
 BATCH_COL = "batch_id"
 SNAPSHOTS = "_snapshots"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 class UpsertLog:
     def __init__(self, root: str, keys: Sequence[str], compact_every: int | None = 50):
         self.root = root.rstrip("/")
@@ -44,13 +39,10 @@ class UpsertLog:
             snap.write.mode("overwrite").parquet(f"{self.root}/{SNAPSHOTS}/upto={batch_id}")
 
     def _latest_snapshot(self, spark: SparkSession, upto: int | None = None) -> int | None:
-        p, fs = _fs(spark, f"{self.root}/{SNAPSHOTS}")
-        if not fs.exists(p):
-            return None
+        base = f"{self.root}/{SNAPSHOTS}"
         done = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("upto=") and fs.exists(_fs(spark, f"{st.getPath()}/_SUCCESS")[0]):
+        for name in fs.list_dirs(spark, base):
+            if name.startswith("upto=") and fs.exists(spark, f"{base}/{name}/_SUCCESS"):
                 n = int(name.split("=", 1)[1])
                 if upto is None or n < upto:
                     done.append(n)
