@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from caremart.functions.columns import month_start
 from caremart.operators.rows import best_per_key
+from caremart.operators.sketches import frequent_items
 from caremart.operators.sweep import range_partitioned, running_max
 
 
@@ -228,18 +229,17 @@ def approx_stay_quantiles(stays: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def top_discharge_reasons(adm: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` most frequent discharge reasons per facility with their row
-    counts.  Counts are exact: partial aggregation combines them per map
-    task, and the per-facility top-k runs as a partial group limit."""
-    counts = (
-        adm.filter(F.col("dcreason").isNotNull())
-        .groupBy("location_id", "dcreason")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    w = Window.partitionBy("location_id").orderBy(F.col("rows").desc(), F.col("dcreason").asc())
-    return counts.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") <= k).drop("__rn")
+def top_discharge_reasons(adm: DataFrame, k: int = 5, counters: int = 100) -> DataFrame:
+    """The ``k`` most frequent discharge reasons per facility, estimated in
+    one pass with mergeable frequent-item summaries of ``counters`` entries.
 
+    Each estimate is at most the true count and at least the true count minus
+    1/(counters+1) of the facility's rows, so with 100 counters it is within
+    1% and every reason above 20% of a facility's rows is among its top five.
+    """
+    est = frequent_items(adm, "location_id", "dcreason", counters).withColumnRenamed("n", "rows")
+    w = Window.partitionBy("location_id").orderBy(F.col("rows").desc(), F.col("dcreason").asc())
+    return est.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") <= k).drop("__rn")
 
 def census_version_conflicts(census: DataFrame) -> DataFrame:
     """Census rows whose loader versions disagree on the payer: per row key,
