@@ -30,22 +30,30 @@ def lookup_left(
 
     ``take`` maps lookup columns to output names.  When the lookup may hold
     several rows per key, ``order`` picks one of them before the join, so the
-    input never fans out.  NULL keys match nothing.
+    input never fans out.  NULL keys match nothing.  The reduced lookup is
+    small, so adaptive execution broadcasts it; if it is not, its skew-join
+    handling splits a hot key's partition on the left side.
     """
     side = lookup.select(F.col(right_key).alias("__lk"), *[F.col(s).alias(d) for s, d in take.items()])
     if order is not None:
         side = best_per_key(side.filter(F.col("__lk").isNotNull()), ["__lk"], order)
-    return left_join_non_null(df, side, left_key, "__lk").drop("__lk")
+    return df.join(side, F.col(left_key) == F.col("__lk"), "left").drop("__lk")
 
 
-def left_join_non_null(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+def left_join_non_null(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                       extra: Column | None = None) -> DataFrame:
     """Left equi-join in which rows whose key is NULL skip the shuffle.
 
     A NULL key matches nothing, yet a hash shuffle would send every such row
     to the same task; when many rows lack the key that task holds them all.
-    Here they bypass the join and get NULL right-hand columns, and only keyed
-    rows are shuffled."""
-    keyed = left.filter(F.col(left_key).isNotNull()).join(right, F.col(left_key) == F.col(right_key), "left")
+    Here they bypass the join and get NULL right-hand columns.  The left side
+    is read twice, once per branch, so use this where it is a scan: the
+    NULL / NOT NULL filters then push into the Parquet reader.  ``extra``
+    adds a non-equality condition (an interval, for example)."""
+    cond = F.col(left_key) == F.col(right_key)
+    if extra is not None:
+        cond = cond & extra
+    keyed = left.filter(F.col(left_key).isNotNull()).join(right, cond, "left")
     nulls = left.filter(F.col(left_key).isNull())
     for field in right.schema.fields:
         nulls = nulls.withColumn(field.name, F.lit(None).cast(field.dataType))
@@ -71,13 +79,5 @@ def as_of_join(
     """
     hk = history_key or key
     h = history.withColumnRenamed(hk, "__hk")
-    cond = (
-        (F.col(key) == F.col("__hk"))
-        & (F.col(valid_from) <= ts)
-        & (F.col(valid_to).isNull() | (ts < F.col(valid_to)))
-    )
-    keyed = facts.filter(F.col(key).isNotNull()).join(h, cond, "left")
-    nulls = facts.filter(F.col(key).isNull())
-    for field in h.schema.fields:
-        nulls = nulls.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return keyed.unionByName(nulls).drop("__hk")
+    interval = (F.col(valid_from) <= ts) & (F.col(valid_to).isNull() | (ts < F.col(valid_to)))
+    return left_join_non_null(facts, h, key, "__hk", interval).drop("__hk")

@@ -113,9 +113,12 @@ def census_payor_per_episode(census: DataFrame) -> DataFrame:
 
 
 def _attach_location_and_census(adm: DataFrame, locations: DataFrame, census: DataFrame) -> DataFrame:
-    with_loc = lookup_left(adm, location_names(locations), "location_id", "id", {"name": "location_name"})
+    """Census first: both sides are already partitioned on the episode by
+    their top-1 windows, so that join needs no further shuffle; the facility
+    name is a lookup on a tiny table afterwards."""
     cen = census_payor_per_episode(census).withColumnRenamed("episode_id", "__cep")
-    return with_loc.join(cen, F.col("episode_id") == F.col("__cep"), "left").drop("__cep")
+    with_cen = adm.join(cen, F.col("episode_id") == F.col("__cep"), "left").drop("__cep")
+    return lookup_left(with_cen, location_names(locations), "location_id", "id", {"name": "location_name"})
 
 
 def admissions_fact(adm: DataFrame, locations: DataFrame, census: DataFrame, legacy: bool = False) -> DataFrame:

@@ -52,3 +52,17 @@ def test_census_reports_prune_columns(spark, sf0001, name, max_cols):
     assert scans
     for ln in scans:
         assert ln.split("ReadSchema: ")[1].count(":") <= max_cols
+
+
+def test_fact_reads_admissions_once_and_joins_census_without_reshuffle(spark, sf0001):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.admissions_fact_plan(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert plan.count("FileScan parquet [id_table_admissions") == 1
+    lines = plan.splitlines()
+    join_at = next(i for i, ln in enumerate(lines) if "SortMergeJoin [episode_id" in ln)
+    below = lines[join_at + 1: join_at + 3]
+    assert not any("Exchange" in ln for ln in below)
