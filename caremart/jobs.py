@@ -28,7 +28,7 @@ from caremart.functions.columns import (
 from caremart.operators import history as hist
 from caremart.operators import quality as q
 from caremart.operators.graph import connected_components
-from caremart.operators.joins import as_of_join, left_join_non_null
+from caremart.operators.joins import as_of_join
 from caremart.operators.reconcile import exempt_keys, reconcile_inventory
 from caremart.operators.rows import best_per_key
 from caremart.operators.sweep import next_value, previous_row, range_partitioned
@@ -457,7 +457,13 @@ def census_staff_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def census_counsellor_match(spark: SparkSession, base_dir: str) -> DataFrame:
     """Census counsellors linked to the staff dimension by id, or by a unique
-    normalized name when the id is missing."""
+    normalized name when the id is missing.
+
+    Two branches over the census, split on whether the id is present (the
+    filter pushes into the scan): rows with an id join the dimension's ids,
+    rows without one join the names that belong to exactly one staff member.
+    Both lookups are one row per key and staff-sized, so nothing fans out and
+    adaptive execution broadcasts them."""
     c = _census(spark, base_dir).select("id", "staff_id", "pricouns")
     d = hist.current_versions(_history(spark, base_dir)).select("staff_id", "name_norm")
     ids = d.select(F.col("staff_id").alias("__sid")).distinct()
@@ -468,12 +474,16 @@ def census_counsellor_match(spark: SparkSession, base_dir: str) -> DataFrame:
         .filter(F.col("__n") == 1)
         .select(F.col("name_norm").alias("__norm"), "__nid")
     )
-    by_id = left_join_non_null(c, ids, "staff_id", "__sid")
-    with_norm = by_id.withColumn("__cn", F.when(F.col("staff_id").isNull(), normalize_name("pricouns")))
-    j = left_join_non_null(with_norm, names, "__cn", "__norm")
-    matched = F.coalesce(F.col("__sid"), F.col("__nid"))
-    by = F.when(F.col("__sid").isNotNull(), F.lit("id")).when(F.col("__nid").isNotNull(), F.lit("name"))
-    return j.select("id", "staff_id", "pricouns", matched.alias("matched_staff_id"), by.alias("matched_by"))
+    by_id = c.filter(F.col("staff_id").isNotNull()).join(ids, F.col("staff_id") == F.col("__sid"), "left").select(
+        "id", "staff_id", "pricouns", F.col("__sid").alias("matched_staff_id"),
+        F.when(F.col("__sid").isNotNull(), F.lit("id")).alias("matched_by"),
+    )
+    no_id = c.filter(F.col("staff_id").isNull()).withColumn("__cn", normalize_name("pricouns"))
+    by_name = no_id.join(names, F.col("__cn") == F.col("__norm"), "left").select(
+        "id", "staff_id", "pricouns", F.col("__nid").alias("matched_staff_id"),
+        F.when(F.col("__nid").isNotNull(), F.lit("name")).alias("matched_by"),
+    )
+    return by_id.unionByName(by_name)
 
 
 def staff_per_facility(spark: SparkSession, base_dir: str) -> DataFrame:
