@@ -547,19 +547,15 @@ def staff_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def not_null_violations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Staged assignment rows missing a required field, one row per missing field."""
+    """Staged assignment rows missing a required field, one row per missing field.
+
+    One scan: each row lists its missing fields and is exploded over them."""
     s = staff.stage_staff_locations(_assign_raw(spark, base_dir))
-    parts = []
-    for c in ["staff_id", "facility_id", "facility_name", "is_primary", "is_active"]:
-        parts.append(
-            q.check_not_null(s, c).select(
-                F.lit(c).alias("column_name"), "staff_id", "facility_id", "facility_name", "updated_at_text"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    required = ["staff_id", "facility_id", "facility_name", "is_primary", "is_active"]
+    missing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]), lambda x: x.isNotNull())
+    return s.select(
+        F.explode(missing).alias("column_name"), "staff_id", "facility_id", "facility_name", "updated_at_text"
+    )
 
 
 def unique_violations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -578,13 +574,18 @@ def unique_combination_violations(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def accepted_values_violations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Assignment flag values other than 0 and 1."""
-    a = _assign_raw(spark, base_dir)
-    parts = []
-    for c in ["isprimary", "isactive"]:
-        v = a.select(F.col(f"{c}_table_stafflocations").cast("int").alias("value"))
-        parts.append(q.check_accepted_values(v, "value", [0, 1]).select(F.lit(c).alias("column_name"), "value", "n"))
-    return parts[0].unionByName(parts[1])
+    """Assignment flag values other than 0 and 1.
+
+    One scan: both flags are unpivoted with ``stack`` and checked together."""
+    a = _assign_raw(spark, base_dir).select(
+        F.expr("stack(2, 'isprimary', CAST(isprimary_table_stafflocations AS INT), "
+               "'isactive', CAST(isactive_table_stafflocations AS INT)) AS (column_name, value)")
+    )
+    return (
+        a.filter(F.col("value").isNotNull() & ~F.col("value").isin(0, 1))
+        .groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
 
 
 def relationship_violations(spark: SparkSession, base_dir: str) -> DataFrame:

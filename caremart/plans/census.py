@@ -139,17 +139,23 @@ def census_daily_occupancy(census: DataFrame) -> DataFrame:
 
 def payor_mix_by_location(census: DataFrame) -> DataFrame:
     """Share of each facility's episodes per payer (an episode with two payers
-    counts under both)."""
-    pairs = census.filter(F.col("episode_id").isNotNull()).select("location_id", "payor", "episode_id").distinct()
-    per_payor = pairs.groupBy("location_id", "payor").agg(F.count(F.lit(1)).alias("episodes"))
-    per_loc = (
-        pairs.select("location_id", "episode_id").distinct()
-        .groupBy("location_id").agg(F.count(F.lit(1)).alias("__total"))
-        .withColumnRenamed("location_id", "__loc")
+    counts under both).
+
+    One census scan: the payers of each (facility, episode) are gathered into
+    a small set (map-side combined), and the set's first element marks the
+    episode once for the facility total.  The per-facility window runs over
+    the aggregated (facility, payer) rows only."""
+    per_episode = (
+        census.filter(F.col("episode_id").isNotNull())
+        .groupBy("location_id", "episode_id")
+        .agg(F.array_sort(F.collect_set(F.struct("payor"))).alias("__payors"))
     )
-    return per_payor.join(per_loc, F.col("location_id").eqNullSafe(F.col("__loc"))).select(
-        "location_id", "payor", "episodes", (F.col("episodes") / F.col("__total")).alias("share")
+    pairs = per_episode.select("location_id", F.posexplode("__payors").alias("__pos", "__p"))
+    per_payor = pairs.groupBy("location_id", F.col("__p.payor").alias("payor")).agg(
+        F.count(F.lit(1)).alias("episodes"), F.count_if(F.col("__pos") == 0).alias("__firsts")
     )
+    total = F.sum("__firsts").over(Window.partitionBy("location_id"))
+    return per_payor.select("location_id", "payor", "episodes", (F.col("episodes") / total).alias("share"))
 
 
 def counsellor_caseload_by_month(census: DataFrame) -> DataFrame:
@@ -188,26 +194,24 @@ def payor_changes_within_episode(census: DataFrame) -> DataFrame:
     """Episodes whose payer changes during the stay, with the first day whose
     payer differs from one on an earlier day.
 
-    If the first census day already has two payers, the next census day is the
-    first change; otherwise it is the first day carrying any other payer than
-    the first day's one.
+    Each episode's distinct (day, payer) pairs are gathered once (their number
+    is bounded by the stay's days), then array functions find the first day:
+    if the first census day already has two payers, it is the next census day;
+    otherwise it is the first day carrying another payer than the first day's.
     """
     cur = current_census(census.select("table_census_precog_key", "precog_delta_version", "episode_id", "datedoc", "payor"))
-    rows = cur.filter(
-        F.col("episode_id").isNotNull() & F.col("datedoc").isNotNull() & F.col("payor").isNotNull()
-    ).select("episode_id", "datedoc", "payor").distinct()
-    first = rows.groupBy("episode_id").agg(F.min("datedoc").alias("__d0"), F.count_distinct("payor").alias("payors"))
-    first = first.filter(F.col("payors") >= 2)
-    r = rows.join(first, "episode_id")
-    day0 = (
-        r.filter(F.col("datedoc") == F.col("__d0"))
-        .groupBy("episode_id")
-        .agg(F.count(F.lit(1)).alias("__n0"), F.min("payor").alias("__p0"))
-    )
-    later = r.join(day0, "episode_id").filter(F.col("datedoc") > F.col("__d0"))
-    change = later.filter((F.col("__n0") >= 2) | (F.col("payor") != F.col("__p0")))
-    firsts = change.groupBy("episode_id").agg(F.min("datedoc").alias("first_change"))
-    return first.join(firsts, "episode_id", "left").select("episode_id", "payors", "first_change")
+    rows = cur.filter(F.col("episode_id").isNotNull() & F.col("datedoc").isNotNull() & F.col("payor").isNotNull())
+    per_episode = rows.groupBy("episode_id").agg(F.collect_set(F.struct("datedoc", "payor")).alias("s"))
+    d0 = F.array_min(F.transform("s", lambda x: x["datedoc"]))
+    first_payors = F.array_distinct(F.transform(F.filter("s", lambda x: x["datedoc"] == d0), lambda x: x["payor"]))
+    multi0 = F.size(first_payors) >= 2
+    p0 = first_payors[0]
+    later = F.filter("s", lambda x: (x["datedoc"] > d0) & (multi0 | (x["payor"] != p0)))
+    return per_episode.select(
+        "episode_id",
+        F.size(F.array_distinct(F.transform("s", lambda x: x["payor"]))).cast("bigint").alias("payors"),
+        F.array_min(F.transform(later, lambda x: x["datedoc"])).alias("first_change"),
+    ).filter(F.col("payors") >= 2)
 
 
 def approx_patients_by_location_month(census: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -58,12 +58,8 @@ def stage_users(raw: DataFrame, strict: bool = True) -> DataFrame:
 def stage_staff_locations(raw: DataFrame) -> DataFrame:
     """Staged assignments: facility id and trimmed name, flags as booleans
     (0 false, other numbers true), times kept as text."""
-    dtypes = dict(raw.dtypes)
-    from pyspark.sql import types as T
-
     def flag(c: str):
-        dt = T._parse_datatype_string(dtypes[c]) if dtypes[c] != "string" else T.StringType()
-        return coerce_boolean(c, dt, strict=False)
+        return coerce_boolean(c, raw.schema[c].dataType, strict=False)
 
     return raw.select(
         F.col("staff_id_table_stafflocations").alias("staff_id"),
@@ -169,10 +165,12 @@ def normalize_staff_names(raw_users: DataFrame) -> DataFrame:
 
 def parse_source_timestamps(raw_users: DataFrame, raw_assign: DataFrame) -> DataFrame:
     """Every distinct update-time text of both extracts with its parsed value."""
+    assign_texts = raw_assign.select(
+        F.explode(F.array("updated_at_table_stafflocations", "datedoc_table_stafflocations")).alias("text")
+    )
     texts = (
         raw_users.select(F.col("updated_at_table_users").alias("text"))
-        .unionByName(raw_assign.select(F.col("updated_at_table_stafflocations").alias("text")))
-        .unionByName(raw_assign.select(F.col("datedoc_table_stafflocations").alias("text")))
+        .unionByName(assign_texts)
         .filter(F.col("text").isNotNull())
         .distinct()
     )
