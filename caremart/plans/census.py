@@ -201,13 +201,14 @@ def payor_changes_within_episode(census: DataFrame) -> DataFrame:
     """
     cur = current_census(census.select("table_census_precog_key", "precog_delta_version", "episode_id", "datedoc", "payor"))
     rows = cur.filter(F.col("episode_id").isNotNull() & F.col("datedoc").isNotNull() & F.col("payor").isNotNull())
-    per_episode = rows.groupBy("episode_id").agg(F.collect_set(F.struct("datedoc", "payor")).alias("s"))
-    d0 = F.array_min(F.transform("s", lambda x: x["datedoc"]))
-    first_payors = F.array_distinct(F.transform(F.filter("s", lambda x: x["datedoc"] == d0), lambda x: x["payor"]))
-    multi0 = F.size(first_payors) >= 2
-    p0 = first_payors[0]
-    later = F.filter("s", lambda x: (x["datedoc"] > d0) & (multi0 | (x["payor"] != p0)))
-    return per_episode.select(
+    per_episode = rows.groupBy("episode_id").agg(
+        F.collect_set(F.struct("datedoc", "payor")).alias("s"), F.min("datedoc").alias("d0")
+    )
+    firsts = per_episode.withColumn(
+        "p0s", F.array_distinct(F.transform(F.filter("s", lambda x: x["datedoc"] == F.col("d0")), lambda x: x["payor"]))
+    ).withColumn("multi0", F.size("p0s") >= 2).withColumn("p0", F.col("p0s")[0])
+    later = F.filter("s", lambda x: (x["datedoc"] > F.col("d0")) & (F.col("multi0") | (x["payor"] != F.col("p0"))))
+    return firsts.select(
         "episode_id",
         F.size(F.array_distinct(F.transform("s", lambda x: x["payor"]))).cast("bigint").alias("payors"),
         F.array_min(F.transform(later, lambda x: x["datedoc"])).alias("first_change"),
