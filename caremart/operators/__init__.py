@@ -1,0 +1 @@
+"""Generic DataFrame operators: filters, joins, checks, history, sketches, scans."""

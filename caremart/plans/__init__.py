@@ -1,0 +1 @@
+"""Domain plans: admissions, staff, census, presence and learned models."""

@@ -1,0 +1 @@
+"""Reading, staging, publishing and writing tables."""
