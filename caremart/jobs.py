@@ -12,6 +12,7 @@ the extracts; every job reads the full tables.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -388,10 +389,12 @@ def staff_history_initial(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN
 def snapshot_run(spark: SparkSession, history: DataFrame, users_raw: DataFrame, assign_raw: DataFrame,
                  run_ts, out_path: str) -> DataFrame:
     """Apply one nightly snapshot to a stored history and write the result to
-    ``out_path``.  Rerunning with the same inputs rewrites the same result."""
+    ``out_path``, a new location (an existing one is refused, never replaced).
+    Rerunning with the same inputs to another new location gives the same
+    result."""
     source = staff.staff_valid_from_raw(users_raw, assign_raw).select("staff_id", *HISTORY_TRACKED)
     new = hist.apply_changes(history.select(*HISTORY_COLUMNS), source, "staff_id", HISTORY_TRACKED, run_ts)
-    new.write.mode("overwrite").parquet(out_path)
+    new.write.parquet(out_path)
     return spark.read.parquet(out_path)
 
 
@@ -407,8 +410,10 @@ def staff_history_replay(spark: SparkSession, base_dir: str, run_times=None, out
     """Rebuild the staff history by replaying the snapshot at past run times.
 
     Each run sees only the extract rows whose update time parses to a time at
-    or before it.  The history after run i is written to ``out_dir/run=i``;
-    a replay that stopped resumes after the last run that finished.
+    or before it.  The history after run i is written once to a new attempt
+    folder under ``out_dir/run=i``; a replay that stopped resumes after the
+    last run with a finished attempt, and an unfinished attempt is left aside,
+    not overwritten.
     """
     if run_times is None:
         run_times = [dt.datetime(y, m, 1) for y in (2023, 2024, 2025) for m in (4, 7, 10)] + [dt.datetime(2026, 1, 1)]
@@ -418,25 +423,30 @@ def staff_history_replay(spark: SparkSession, base_dir: str, run_times=None, out
     assign = _assign_raw(spark, base_dir).withColumn("__t", parse_text_timestamp("updated_at_table_stafflocations"))
     history = None
     for i, ts in enumerate(run_times):
-        path = f"{root}/run={i:04d}"
-        t = wall_clock(ts)
-        if _finished(spark, path):
-            history = spark.read.parquet(path)
+        run_dir = f"{root}/run={i:04d}"
+        done = _finished_attempt(spark, run_dir)
+        if done:
+            history = spark.read.parquet(done)
             continue
+        path = f"{run_dir}/attempt={uuid.uuid4().hex[:12]}"
+        t = wall_clock(ts)
         u = users.filter(F.col("__t") <= t).drop("__t")
         a = assign.filter(F.col("__t") <= t).drop("__t")
         if history is None:
             source = staff.staff_valid_from_raw(u, a).select("staff_id", *HISTORY_TRACKED)
-            hist.open_history(source, ts).select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(path)
+            hist.open_history(source, ts).select(*HISTORY_COLUMNS).write.parquet(path)
             history = spark.read.parquet(path)
         else:
             history = snapshot_run(spark, history, u, a, ts, path)
     return history
 
 
-def _finished(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet write to ``path`` completed (its success marker exists)."""
-    return fs.exists(spark, path + "/_SUCCESS")
+def _finished_attempt(spark: SparkSession, run_dir: str) -> str | None:
+    """The first attempt under ``run_dir`` whose write completed, if any."""
+    for name in fs.list_dirs(spark, run_dir):
+        if name.startswith("attempt=") and fs.exists(spark, f"{run_dir}/{name}/_SUCCESS"):
+            return f"{run_dir}/{name}"
+    return None
 
 
 def dim_staff(spark: SparkSession, base_dir: str) -> DataFrame:
