@@ -45,6 +45,19 @@ def running_max(parts: DataFrame, key: str, order: Sequence[str], value: str, ou
     return joined.withColumn(out, F.greatest("__local", "__carry")).drop("__local", "__carry")
 
 
+def running_sum(parts: DataFrame, key: str, order: Sequence[str], value: str, out: str) -> DataFrame:
+    """``out`` = sum of ``value`` over the key's rows up to and including this
+    one in ``order`` (NULLs count as 0)."""
+    v = F.coalesce(F.col(value), F.lit(0))
+    local_w = Window.partitionBy(key, PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = parts.withColumn("__local", F.sum(v).over(local_w))
+    per_part = parts.groupBy(key, PID).agg(F.sum(v).alias("__psum"))
+    carry_w = Window.partitionBy(key).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_part.withColumn("__carry", F.coalesce(F.sum("__psum").over(carry_w), F.lit(0))).drop("__psum")
+    joined = local.join(carry, [key, PID], "left")
+    return joined.withColumn(out, F.col("__local") + F.coalesce(F.col("__carry"), F.lit(0))).drop("__local", "__carry")
+
+
 def previous_row(parts: DataFrame, key: str, order: Sequence[str], cols: Sequence[str], out: str) -> DataFrame:
     """``out`` = struct of ``cols`` of the key's previous row in ``order``
     (NULL for its first row).  ``order`` must be unique within a key."""

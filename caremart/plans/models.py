@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from caremart.functions.columns import normalize_name
 from caremart.operators.rows import best_per_key
+from caremart.operators.sweep import range_partitioned, running_sum
 from caremart.plans import admissions as adm
 
 # Discharge types (after trimming and lower-casing) that count as an unplanned
@@ -54,9 +55,13 @@ def episode_features(admissions: DataFrame, census: DataFrame, locations: DataFr
         F.sum("sessionsgroup").alias("sessions_group"),
         F.count_distinct("staff_id").alias("counsellors"),
         F.avg("rate").alias("rate"),
+        F.min("datedoc").alias("first_day"),
     )
     f = latest.join(cf, "episode_id", "left")
     dctype = _clean_type(F.col("dctype"))
+    unplanned = F.coalesce(dctype.isin(UNPLANNED_DISCHARGE_TYPES), F.lit(False)).cast("int")
+    f = f.join(patient_history(f.select("episode_id", "mrn", "first_day", "datedischarge", unplanned.alias("unplanned"))),
+               "episode_id", "left")
     return f.select(
         "episode_id",
         F.col("datedischarge").isNull().alias("is_open"),
@@ -66,13 +71,35 @@ def episode_features(admissions: DataFrame, census: DataFrame, locations: DataFr
         F.coalesce(F.col("location_name"), F.lit("unknown")).alias("facility"),
         F.coalesce(F.col("gender"), F.lit("unknown")).alias("gender"),
         F.coalesce(F.col("payortype"), F.lit("unknown")).alias("payortype"),
-        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in
-          ["census_days", "payors", "age", "sessions_individual", "sessions_group", "counsellors", "rate"]],
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC],
     )
 
 
+def patient_history(episodes: DataFrame) -> DataFrame:
+    """Per episode: how many of the patient's episodes were discharged before
+    it started, and how many of those ended unplanned.
+
+    A sweep over each patient's timeline (discharges as events, starts as
+    queries, discharges on the start day counted after it) with running sums
+    over range partitions, so no pairs of episodes are formed."""
+    e = episodes.filter(F.col("mrn").isNotNull())
+    ends = e.filter(F.col("datedischarge").isNotNull()).select(
+        "mrn", F.col("datedischarge").alias("day"), F.lit(2).alias("slot"), F.lit(1).alias("ended"),
+        F.col("unplanned"), F.lit(None).cast("bigint").alias("episode_id"),
+    )
+    starts = e.filter(F.col("first_day").isNotNull()).select(
+        "mrn", F.col("first_day").alias("day"), F.lit(1).alias("slot"), F.lit(0).alias("ended"),
+        F.lit(0).alias("unplanned"), "episode_id",
+    )
+    parts = range_partitioned(episodes.sparkSession, ends.unionByName(starts), "mrn", ["day", "slot"], "patient-history")
+    swept = running_sum(parts, "mrn", ["day", "slot"], "ended", "prior_episodes")
+    swept = running_sum(swept, "mrn", ["day", "slot"], "unplanned", "prior_unplanned")
+    return swept.filter(F.col("slot") == 1).select("episode_id", "prior_episodes", "prior_unplanned")
+
+
 CATEGORICAL = ["program", "facility", "gender", "payortype"]
-NUMERIC = ["census_days", "payors", "age", "sessions_individual", "sessions_group", "counsellors", "rate"]
+NUMERIC = ["census_days", "payors", "age", "sessions_individual", "sessions_group", "counsellors", "rate",
+           "prior_episodes", "prior_unplanned"]
 
 
 def outcome_pipeline() -> Pipeline:
