@@ -129,14 +129,19 @@ def train_outcome_model(features: DataFrame):
 
 def discharge_outcome_scores(admissions: DataFrame, census: DataFrame, locations: DataFrame) -> DataFrame:
     """Scores for every open episode: the probability that it ends against
-    advice or by lost contact, from a model trained on closed episodes."""
+    advice or by lost contact, from a model trained on closed episodes, with
+    the model's area under the ROC curve on held-out closed episodes."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
     feats = episode_features(admissions, census, locations)
-    model, _ = train_outcome_model(feats)
+    model, held_out = train_outcome_model(feats)
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(held_out)
     scored = model.transform(feats.filter(F.col("is_open")))
     return scored.select(
-        "episode_id", "program", "facility", "census_days",
+        "episode_id", "program", "facility", "census_days", "prior_episodes", "prior_unplanned",
         _positive_probability().alias("p_unplanned_end"),
         (F.col("prediction") == 1.0).alias("predicted_unplanned"),
+        F.lit(auc).alias("holdout_auc"),
     )
 
 
