@@ -129,13 +129,15 @@ def train_outcome_model(features: DataFrame):
 
 def discharge_outcome_scores(admissions: DataFrame, census: DataFrame, locations: DataFrame) -> DataFrame:
     """Scores for every open episode: the probability that it ends against
-    advice or by lost contact, from a model trained on closed episodes, with
-    the model's area under the ROC curve on held-out closed episodes."""
+    advice or by lost contact, from a model trained on all closed episodes,
+    with the area under the ROC curve that the same pipeline reaches on a
+    held-out share of closed episodes when trained on the rest."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     feats = episode_features(admissions, census, locations)
-    model, held_out = train_outcome_model(feats)
+    _, held_out = train_outcome_model(feats)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(held_out)
+    model = outcome_pipeline().fit(feats.filter(~F.col("is_open")))
     scored = model.transform(feats.filter(F.col("is_open")))
     return scored.select(
         "episode_id", "program", "facility", "census_days", "prior_episodes", "prior_unplanned",
@@ -210,9 +212,9 @@ def pair_features(pairs: DataFrame) -> DataFrame:
 MATCH_FEATURES = ["f_tokens", "f_trigrams", "f_edit", "f_shared", "f_exact"]
 
 
-def train_name_matcher(census: DataFrame, staff_keys: DataFrame):
-    """Fit a pair classifier on census names whose counsellor id is known.
-    Returns the model and the scored hold-out pairs."""
+def labelled_name_pairs(census: DataFrame, staff_keys: DataFrame) -> DataFrame:
+    """Candidate pairs for census names whose counsellor id is known, with
+    features and a label (1 when the candidate is that counsellor)."""
     known = (
         census.filter(F.col("staff_id").isNotNull() & F.col("pricouns").isNotNull())
         .select(_name_key(normalize_name("pricouns")).alias("key"), F.col("staff_id").alias("true_id"))
@@ -221,10 +223,20 @@ def train_name_matcher(census: DataFrame, staff_keys: DataFrame):
     )
     pairs = pair_features(candidate_pairs(known.select("key").distinct(), staff_keys))
     labelled = pairs.join(known, "key").withColumn("label", (F.col("staff_id") == F.col("true_id")).cast("double"))
-    labelled = labelled.groupBy("key", "staff_id", "staff_key", *MATCH_FEATURES).agg(F.max("label").alias("label"))
+    return labelled.groupBy("key", "staff_id", "staff_key", *MATCH_FEATURES).agg(F.max("label").alias("label"))
+
+
+def matcher_pipeline() -> Pipeline:
     vec = VectorAssembler(inputCols=MATCH_FEATURES, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
-    model = Pipeline(stages=[vec, lr]).fit(labelled.filter(~holdout(F.col("key"))))
+    return Pipeline(stages=[vec, lr])
+
+
+def train_name_matcher(census: DataFrame, staff_keys: DataFrame):
+    """Fit the pair classifier on names outside the hold-out share; return the
+    model and the scored hold-out pairs, to measure matching accuracy."""
+    labelled = labelled_name_pairs(census, staff_keys)
+    model = matcher_pipeline().fit(labelled.filter(~holdout(F.col("key"))))
     return model, model.transform(labelled.filter(holdout(F.col("key"))))
 
 
@@ -243,7 +255,7 @@ def counsellor_matches(census: DataFrame, users: DataFrame, dim: DataFrame) -> D
     """Census rows without a counsellor id whose name has no exact unique
     normalized match, with the staff member the learned matcher picks."""
     staff_keys = staff_name_variants(users, dim)
-    model, _ = train_name_matcher(census, staff_keys)
+    model = matcher_pipeline().fit(labelled_name_pairs(census, staff_keys))
     exact = (
         dim.filter(F.col("name_norm").isNotNull() & (F.col("name_norm") != ""))
         .groupBy("name_norm").agg(F.count_distinct("staff_id").alias("__n")).filter(F.col("__n") == 1)
