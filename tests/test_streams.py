@@ -75,3 +75,29 @@ def test_presence_streams_match_batch(spark, sf001):
     assert spark_rows(hours) == spark_rows(want_hours)
     want_late = pres.late_arrivals(pres.distinct_audits(presence))
     assert spark_rows(late) == spark_rows(want_late)
+
+
+def test_late_rows_replace_and_fill(spark):
+    from rawdata import admissions, census, locations
+
+    # Patients, plans and counsellors below are made up for the test.
+    inbox_a, inbox_c = tempfile.mkdtemp(prefix="adm-"), tempfile.mkdtemp(prefix="cen-")
+    work = tempfile.mkdtemp(prefix="stream-")
+    locs = adm.stage_locations(locations(spark, [(1, "North", "America/Denver"), (2, "South", "America/Chicago")]))
+
+    def drop(df, folder, name):
+        df.toPandas().to_parquet(os.path.join(folder, name), index=False, coerce_timestamps="us")
+
+    def run():
+        return sj.run_admissions_fact_stream(spark, inbox_a, inbox_c, locs, f"{work}/ck", f"{work}/out")
+
+    drop(admissions(spark, [(1, 100, "Ana", "Reyes", "2024-01-10", "Completed", 0, 1)]), inbox_a, "a1.parquet")
+    drop(census(spark, [(999, "2024-01-01", "PlanZ", "Zed")]), inbox_c, "c1.parquet")
+    first = {r["episode_id"]: r for r in run().collect()}
+    assert first[100]["location_name"] == "North" and first[100]["payor"] is None
+
+    drop(admissions(spark, [(2, 100, "Ana", "Reyes", "2024-02-10", "Completed", 0, 2)]), inbox_a, "a2.parquet")
+    drop(census(spark, [(100, "2024-02-09", "PlanB", "Roy")]), inbox_c, "c2.parquet")
+    second = {r["episode_id"]: r for r in run().collect()}
+    assert str(second[100]["datedischarge"]) == "2024-02-10" and second[100]["location_name"] == "South"
+    assert (second[100]["payor"], second[100]["pricouns"]) == ("PlanB", "Roy")
