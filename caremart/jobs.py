@@ -22,7 +22,7 @@ from caremart.functions.columns import (
     clean_lower,
     normalize_name,
     parse_text_timestamp,
-    render_timestamp_text,
+    render_text,
     text_to_boolean,
     wall_clock,
 )
@@ -192,7 +192,7 @@ def open_episodes_without_census(spark: SparkSession, base_dir: str, as_of=DATA_
 def render_update_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """Admission update times rendered as millisecond text."""
     a = _admissions(spark, base_dir)
-    return a.select("id", render_timestamp_text("updated_at").alias("updated_at_text"))
+    return a.select("id", render_text("updated_at", a.schema["updated_at"].dataType).alias("updated_at_text"))
 
 
 def approx_top_discharge_reasons(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremart.functions.columns import wall_clock
+from caremart.operators.rows import open_versions
 
 
 def _ts(value) -> Column:
@@ -99,4 +100,4 @@ def apply_changes(
 
 def current_versions(history: DataFrame) -> DataFrame:
     """The open version of every key."""
-    return history.filter(F.col("valid_to").isNull())
+    return history.filter(open_versions("valid_to"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.functions.columns import concat_key
+from caremart.operators.rows import in_list_ci
 
 
 def exempt_keys(spark: SparkSession, inline_keys: Sequence[str], allowlist: DataFrame | None,
@@ -59,7 +60,7 @@ def reconcile_inventory(
         scope = F.lit(False)
         for sfx in suffixes:
             scope = scope | F.col("schema_name").endswith("_" + sfx)
-    up = up.filter(scope & F.col("kind").isin([k.upper() for k in kinds]))
+    up = up.filter(scope & in_list_ci("kind", kinds))
     exp = expected.select(F.upper("schema_name").alias("__es"), F.upper("name").alias("__en"))
     not_expected = up.join(
         exp, (F.col("schema_name") == F.col("__es")) & (F.col("name") == F.col("__en")), "left_anti"
