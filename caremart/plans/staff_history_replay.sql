@@ -1,0 +1,641 @@
+WITH tu0 AS (SELECT * FROM table_users WHERE (CASE WHEN regexp_full_match(updated_at_table_users, '\d{1,12}') THEN make_timestamp(CAST(updated_at_table_users AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_table_users, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_table_users, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_table_users, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_table_users, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END) <= TIMESTAMP '2023-04-01 00:00:00'),
+tsl0 AS (SELECT * FROM table_stafflocations WHERE (CASE WHEN regexp_full_match(updated_at_table_stafflocations, '\d{1,12}') THEN make_timestamp(CAST(updated_at_table_stafflocations AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_table_stafflocations, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_table_stafflocations, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_table_stafflocations, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_table_stafflocations, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END) <= TIMESTAMP '2023-04-01 00:00:00'),
+su0 AS (
+  SELECT id_table_users AS user_id, lower(trim(email_table_users, ' ')) AS email, trim(name_table_users, ' ') AS name,
+         lower(trim(title_table_users, ' ')) AS title, lower(trim(role_table_users, ' ')) AS role,
+         CASE WHEN lower(isactive_table_users) IN ('true', 't', 'yes', 'y', 'on', '1') THEN true WHEN lower(isactive_table_users) IN ('false', 'f', 'no', 'n', 'off', '0') THEN false END AS is_active, updated_at_table_users AS updated_at_text
+  FROM tu0),
+uc0 AS (
+  SELECT user_id, email, name, title, role, is_active, updated_at_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated_at_ntz DESC NULLS LAST, name ASC NULLS LAST,
+             email ASC NULLS LAST, title ASC NULLS LAST, role ASC NULLS LAST, is_active ASC NULLS LAST) AS rn
+    FROM (SELECT *, CASE WHEN regexp_full_match(updated_at_text, '\d{1,12}') THEN make_timestamp(CAST(updated_at_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_text, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS updated_at_ntz FROM su0)) WHERE rn = 1),
+ss0 AS (
+  SELECT staff_id_table_stafflocations AS staff_id, location_id_table_stafflocations AS facility_id,
+         trim(name_table_stafflocations, ' ') AS facility_name,
+         CASE WHEN isprimary_table_stafflocations IS NULL THEN NULL ELSE isprimary_table_stafflocations <> 0 END AS is_primary,
+         CASE WHEN isactive_table_stafflocations IS NULL THEN NULL ELSE isactive_table_stafflocations <> 0 END AS is_active,
+         updated_at_table_stafflocations AS updated_at_text, datedoc_table_stafflocations AS datedoc_text
+  FROM tsl0),
+dd0 AS (
+  SELECT staff_id, facility_id, facility_name, is_primary, is_active, updated_at_ntz, datedoc_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY staff_id, facility_id ORDER BY updated_at_ntz DESC NULLS LAST,
+             datedoc_ntz DESC NULLS LAST, facility_name ASC NULLS LAST, is_primary ASC NULLS LAST,
+             is_active ASC NULLS LAST) AS rn
+    FROM (SELECT staff_id, facility_id, facility_name, is_primary, is_active,
+                 CASE WHEN regexp_full_match(updated_at_text, '\d{1,12}') THEN make_timestamp(CAST(updated_at_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_text, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS updated_at_ntz,
+                 CASE WHEN regexp_full_match(datedoc_text, '\d{1,12}') THEN make_timestamp(CAST(datedoc_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(datedoc_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(datedoc_text, '%m/%d/%Y')
+     WHEN regexp_full_match(datedoc_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(datedoc_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS datedoc_ntz
+          FROM ss0)) WHERE rn = 1),
+pf0 AS (
+  SELECT staff_id, facility_id AS primary_facility_id, facility_name AS primary_facility,
+         updated_at_ntz AS primary_facility_updated_at_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY staff_id ORDER BY CASE WHEN is_primary THEN 1 ELSE 0 END DESC,
+             updated_at_ntz DESC NULLS LAST, facility_name ASC NULLS LAST, facility_id ASC NULLS LAST) AS rn
+    FROM dd0 WHERE is_active) WHERE rn = 1),
+sv0 AS (
+  SELECT pf0.staff_id, uc0.user_id, uc0.email, uc0.name, trim(regexp_replace(regexp_replace(lower(uc0.name), '[^\p{L}\p{M}\p{Nd}\s\pZ\x0B\x85]', '', 'g'), '[\s\pZ\x0B\x85]+', ' ', 'g'), ' ') AS name_norm, uc0.title, uc0.role, uc0.is_active,
+         pf0.primary_facility, pf0.primary_facility_id, pf0.primary_facility_updated_at_ntz
+  FROM pf0 JOIN uc0 ON pf0.staff_id = uc0.user_id WHERE pf0.primary_facility_id IS NOT NULL),
+src0 AS (SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id FROM sv0),
+h0 AS (SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, TIMESTAMP '2023-04-01 00:00:00' AS valid_from, CAST(NULL AS TIMESTAMP) AS valid_to FROM src0),
+tu1 AS (SELECT * FROM table_users WHERE (CASE WHEN regexp_full_match(updated_at_table_users, '\d{1,12}') THEN make_timestamp(CAST(updated_at_table_users AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_table_users, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_table_users, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_table_users, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_table_users, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END) <= TIMESTAMP '2023-07-01 00:00:00'),
+tsl1 AS (SELECT * FROM table_stafflocations WHERE (CASE WHEN regexp_full_match(updated_at_table_stafflocations, '\d{1,12}') THEN make_timestamp(CAST(updated_at_table_stafflocations AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_table_stafflocations, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_table_stafflocations, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_table_stafflocations, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_table_stafflocations, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END) <= TIMESTAMP '2023-07-01 00:00:00'),
+su1 AS (
+  SELECT id_table_users AS user_id, lower(trim(email_table_users, ' ')) AS email, trim(name_table_users, ' ') AS name,
+         lower(trim(title_table_users, ' ')) AS title, lower(trim(role_table_users, ' ')) AS role,
+         CASE WHEN lower(isactive_table_users) IN ('true', 't', 'yes', 'y', 'on', '1') THEN true WHEN lower(isactive_table_users) IN ('false', 'f', 'no', 'n', 'off', '0') THEN false END AS is_active, updated_at_table_users AS updated_at_text
+  FROM tu1),
+uc1 AS (
+  SELECT user_id, email, name, title, role, is_active, updated_at_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated_at_ntz DESC NULLS LAST, name ASC NULLS LAST,
+             email ASC NULLS LAST, title ASC NULLS LAST, role ASC NULLS LAST, is_active ASC NULLS LAST) AS rn
+    FROM (SELECT *, CASE WHEN regexp_full_match(updated_at_text, '\d{1,12}') THEN make_timestamp(CAST(updated_at_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_text, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS updated_at_ntz FROM su1)) WHERE rn = 1),
+ss1 AS (
+  SELECT staff_id_table_stafflocations AS staff_id, location_id_table_stafflocations AS facility_id,
+         trim(name_table_stafflocations, ' ') AS facility_name,
+         CASE WHEN isprimary_table_stafflocations IS NULL THEN NULL ELSE isprimary_table_stafflocations <> 0 END AS is_primary,
+         CASE WHEN isactive_table_stafflocations IS NULL THEN NULL ELSE isactive_table_stafflocations <> 0 END AS is_active,
+         updated_at_table_stafflocations AS updated_at_text, datedoc_table_stafflocations AS datedoc_text
+  FROM tsl1),
+dd1 AS (
+  SELECT staff_id, facility_id, facility_name, is_primary, is_active, updated_at_ntz, datedoc_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY staff_id, facility_id ORDER BY updated_at_ntz DESC NULLS LAST,
+             datedoc_ntz DESC NULLS LAST, facility_name ASC NULLS LAST, is_primary ASC NULLS LAST,
+             is_active ASC NULLS LAST) AS rn
+    FROM (SELECT staff_id, facility_id, facility_name, is_primary, is_active,
+                 CASE WHEN regexp_full_match(updated_at_text, '\d{1,12}') THEN make_timestamp(CAST(updated_at_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_text, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS updated_at_ntz,
+                 CASE WHEN regexp_full_match(datedoc_text, '\d{1,12}') THEN make_timestamp(CAST(datedoc_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(datedoc_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(datedoc_text, '%m/%d/%Y')
+     WHEN regexp_full_match(datedoc_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(datedoc_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS datedoc_ntz
+          FROM ss1)) WHERE rn = 1),
+pf1 AS (
+  SELECT staff_id, facility_id AS primary_facility_id, facility_name AS primary_facility,
+         updated_at_ntz AS primary_facility_updated_at_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY staff_id ORDER BY CASE WHEN is_primary THEN 1 ELSE 0 END DESC,
+             updated_at_ntz DESC NULLS LAST, facility_name ASC NULLS LAST, facility_id ASC NULLS LAST) AS rn
+    FROM dd1 WHERE is_active) WHERE rn = 1),
+sv1 AS (
+  SELECT pf1.staff_id, uc1.user_id, uc1.email, uc1.name, trim(regexp_replace(regexp_replace(lower(uc1.name), '[^\p{L}\p{M}\p{Nd}\s\pZ\x0B\x85]', '', 'g'), '[\s\pZ\x0B\x85]+', ' ', 'g'), ' ') AS name_norm, uc1.title, uc1.role, uc1.is_active,
+         pf1.primary_facility, pf1.primary_facility_id, pf1.primary_facility_updated_at_ntz
+  FROM pf1 JOIN uc1 ON pf1.staff_id = uc1.user_id WHERE pf1.primary_facility_id IS NOT NULL),
+src1 AS (SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id FROM sv1),
+open1 AS (SELECT * FROM h0 WHERE valid_to IS NULL),
+chg1 AS (SELECT o.staff_id FROM open1 o JOIN src1 s ON o.staff_id = s.staff_id WHERE NOT (o.name IS NOT DISTINCT FROM s.name AND o.name_norm IS NOT DISTINCT FROM s.name_norm AND o.email IS NOT DISTINCT FROM s.email AND o.title IS NOT DISTINCT FROM s.title AND o.role IS NOT DISTINCT FROM s.role AND o.is_active IS NOT DISTINCT FROM s.is_active AND o.primary_facility IS NOT DISTINCT FROM s.primary_facility AND o.primary_facility_id IS NOT DISTINCT FROM s.primary_facility_id)),
+h1 AS (
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, valid_to FROM h0 WHERE valid_to IS NOT NULL
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, valid_to FROM open1 WHERE staff_id NOT IN (SELECT staff_id FROM chg1)
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, TIMESTAMP '2023-07-01 00:00:00' FROM open1 WHERE staff_id IN (SELECT staff_id FROM chg1)
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, TIMESTAMP '2023-07-01 00:00:00', CAST(NULL AS TIMESTAMP) FROM src1
+  WHERE staff_id IN (SELECT staff_id FROM chg1) OR staff_id NOT IN (SELECT staff_id FROM open1)),
+tu2 AS (SELECT * FROM table_users WHERE (CASE WHEN regexp_full_match(updated_at_table_users, '\d{1,12}') THEN make_timestamp(CAST(updated_at_table_users AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_table_users, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_table_users, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_table_users, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_table_users, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END) <= TIMESTAMP '2023-10-01 00:00:00'),
+tsl2 AS (SELECT * FROM table_stafflocations WHERE (CASE WHEN regexp_full_match(updated_at_table_stafflocations, '\d{1,12}') THEN make_timestamp(CAST(updated_at_table_stafflocations AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_table_stafflocations, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_table_stafflocations, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_table_stafflocations, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_table_stafflocations, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END) <= TIMESTAMP '2023-10-01 00:00:00'),
+su2 AS (
+  SELECT id_table_users AS user_id, lower(trim(email_table_users, ' ')) AS email, trim(name_table_users, ' ') AS name,
+         lower(trim(title_table_users, ' ')) AS title, lower(trim(role_table_users, ' ')) AS role,
+         CASE WHEN lower(isactive_table_users) IN ('true', 't', 'yes', 'y', 'on', '1') THEN true WHEN lower(isactive_table_users) IN ('false', 'f', 'no', 'n', 'off', '0') THEN false END AS is_active, updated_at_table_users AS updated_at_text
+  FROM tu2),
+uc2 AS (
+  SELECT user_id, email, name, title, role, is_active, updated_at_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated_at_ntz DESC NULLS LAST, name ASC NULLS LAST,
+             email ASC NULLS LAST, title ASC NULLS LAST, role ASC NULLS LAST, is_active ASC NULLS LAST) AS rn
+    FROM (SELECT *, CASE WHEN regexp_full_match(updated_at_text, '\d{1,12}') THEN make_timestamp(CAST(updated_at_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_text, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS updated_at_ntz FROM su2)) WHERE rn = 1),
+ss2 AS (
+  SELECT staff_id_table_stafflocations AS staff_id, location_id_table_stafflocations AS facility_id,
+         trim(name_table_stafflocations, ' ') AS facility_name,
+         CASE WHEN isprimary_table_stafflocations IS NULL THEN NULL ELSE isprimary_table_stafflocations <> 0 END AS is_primary,
+         CASE WHEN isactive_table_stafflocations IS NULL THEN NULL ELSE isactive_table_stafflocations <> 0 END AS is_active,
+         updated_at_table_stafflocations AS updated_at_text, datedoc_table_stafflocations AS datedoc_text
+  FROM tsl2),
+dd2 AS (
+  SELECT staff_id, facility_id, facility_name, is_primary, is_active, updated_at_ntz, datedoc_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY staff_id, facility_id ORDER BY updated_at_ntz DESC NULLS LAST,
+             datedoc_ntz DESC NULLS LAST, facility_name ASC NULLS LAST, is_primary ASC NULLS LAST,
+             is_active ASC NULLS LAST) AS rn
+    FROM (SELECT staff_id, facility_id, facility_name, is_primary, is_active,
+                 CASE WHEN regexp_full_match(updated_at_text, '\d{1,12}') THEN make_timestamp(CAST(updated_at_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_text, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS updated_at_ntz,
+                 CASE WHEN regexp_full_match(datedoc_text, '\d{1,12}') THEN make_timestamp(CAST(datedoc_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(datedoc_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(datedoc_text, '%m/%d/%Y')
+     WHEN regexp_full_match(datedoc_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(datedoc_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS datedoc_ntz
+          FROM ss2)) WHERE rn = 1),
+pf2 AS (
+  SELECT staff_id, facility_id AS primary_facility_id, facility_name AS primary_facility,
+         updated_at_ntz AS primary_facility_updated_at_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY staff_id ORDER BY CASE WHEN is_primary THEN 1 ELSE 0 END DESC,
+             updated_at_ntz DESC NULLS LAST, facility_name ASC NULLS LAST, facility_id ASC NULLS LAST) AS rn
+    FROM dd2 WHERE is_active) WHERE rn = 1),
+sv2 AS (
+  SELECT pf2.staff_id, uc2.user_id, uc2.email, uc2.name, trim(regexp_replace(regexp_replace(lower(uc2.name), '[^\p{L}\p{M}\p{Nd}\s\pZ\x0B\x85]', '', 'g'), '[\s\pZ\x0B\x85]+', ' ', 'g'), ' ') AS name_norm, uc2.title, uc2.role, uc2.is_active,
+         pf2.primary_facility, pf2.primary_facility_id, pf2.primary_facility_updated_at_ntz
+  FROM pf2 JOIN uc2 ON pf2.staff_id = uc2.user_id WHERE pf2.primary_facility_id IS NOT NULL),
+src2 AS (SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id FROM sv2),
+open2 AS (SELECT * FROM h1 WHERE valid_to IS NULL),
+chg2 AS (SELECT o.staff_id FROM open2 o JOIN src2 s ON o.staff_id = s.staff_id WHERE NOT (o.name IS NOT DISTINCT FROM s.name AND o.name_norm IS NOT DISTINCT FROM s.name_norm AND o.email IS NOT DISTINCT FROM s.email AND o.title IS NOT DISTINCT FROM s.title AND o.role IS NOT DISTINCT FROM s.role AND o.is_active IS NOT DISTINCT FROM s.is_active AND o.primary_facility IS NOT DISTINCT FROM s.primary_facility AND o.primary_facility_id IS NOT DISTINCT FROM s.primary_facility_id)),
+h2 AS (
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, valid_to FROM h1 WHERE valid_to IS NOT NULL
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, valid_to FROM open2 WHERE staff_id NOT IN (SELECT staff_id FROM chg2)
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, TIMESTAMP '2023-10-01 00:00:00' FROM open2 WHERE staff_id IN (SELECT staff_id FROM chg2)
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, TIMESTAMP '2023-10-01 00:00:00', CAST(NULL AS TIMESTAMP) FROM src2
+  WHERE staff_id IN (SELECT staff_id FROM chg2) OR staff_id NOT IN (SELECT staff_id FROM open2)),
+tu3 AS (SELECT * FROM table_users WHERE (CASE WHEN regexp_full_match(updated_at_table_users, '\d{1,12}') THEN make_timestamp(CAST(updated_at_table_users AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_table_users, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_table_users, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_table_users, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_table_users, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END) <= TIMESTAMP '2024-04-01 00:00:00'),
+tsl3 AS (SELECT * FROM table_stafflocations WHERE (CASE WHEN regexp_full_match(updated_at_table_stafflocations, '\d{1,12}') THEN make_timestamp(CAST(updated_at_table_stafflocations AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_table_stafflocations, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_table_stafflocations, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_table_stafflocations, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_table_stafflocations, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END) <= TIMESTAMP '2024-04-01 00:00:00'),
+su3 AS (
+  SELECT id_table_users AS user_id, lower(trim(email_table_users, ' ')) AS email, trim(name_table_users, ' ') AS name,
+         lower(trim(title_table_users, ' ')) AS title, lower(trim(role_table_users, ' ')) AS role,
+         CASE WHEN lower(isactive_table_users) IN ('true', 't', 'yes', 'y', 'on', '1') THEN true WHEN lower(isactive_table_users) IN ('false', 'f', 'no', 'n', 'off', '0') THEN false END AS is_active, updated_at_table_users AS updated_at_text
+  FROM tu3),
+uc3 AS (
+  SELECT user_id, email, name, title, role, is_active, updated_at_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated_at_ntz DESC NULLS LAST, name ASC NULLS LAST,
+             email ASC NULLS LAST, title ASC NULLS LAST, role ASC NULLS LAST, is_active ASC NULLS LAST) AS rn
+    FROM (SELECT *, CASE WHEN regexp_full_match(updated_at_text, '\d{1,12}') THEN make_timestamp(CAST(updated_at_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_text, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS updated_at_ntz FROM su3)) WHERE rn = 1),
+ss3 AS (
+  SELECT staff_id_table_stafflocations AS staff_id, location_id_table_stafflocations AS facility_id,
+         trim(name_table_stafflocations, ' ') AS facility_name,
+         CASE WHEN isprimary_table_stafflocations IS NULL THEN NULL ELSE isprimary_table_stafflocations <> 0 END AS is_primary,
+         CASE WHEN isactive_table_stafflocations IS NULL THEN NULL ELSE isactive_table_stafflocations <> 0 END AS is_active,
+         updated_at_table_stafflocations AS updated_at_text, datedoc_table_stafflocations AS datedoc_text
+  FROM tsl3),
+dd3 AS (
+  SELECT staff_id, facility_id, facility_name, is_primary, is_active, updated_at_ntz, datedoc_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY staff_id, facility_id ORDER BY updated_at_ntz DESC NULLS LAST,
+             datedoc_ntz DESC NULLS LAST, facility_name ASC NULLS LAST, is_primary ASC NULLS LAST,
+             is_active ASC NULLS LAST) AS rn
+    FROM (SELECT staff_id, facility_id, facility_name, is_primary, is_active,
+                 CASE WHEN regexp_full_match(updated_at_text, '\d{1,12}') THEN make_timestamp(CAST(updated_at_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_text, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS updated_at_ntz,
+                 CASE WHEN regexp_full_match(datedoc_text, '\d{1,12}') THEN make_timestamp(CAST(datedoc_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(datedoc_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(datedoc_text, '%m/%d/%Y')
+     WHEN regexp_full_match(datedoc_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(datedoc_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS datedoc_ntz
+          FROM ss3)) WHERE rn = 1),
+pf3 AS (
+  SELECT staff_id, facility_id AS primary_facility_id, facility_name AS primary_facility,
+         updated_at_ntz AS primary_facility_updated_at_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY staff_id ORDER BY CASE WHEN is_primary THEN 1 ELSE 0 END DESC,
+             updated_at_ntz DESC NULLS LAST, facility_name ASC NULLS LAST, facility_id ASC NULLS LAST) AS rn
+    FROM dd3 WHERE is_active) WHERE rn = 1),
+sv3 AS (
+  SELECT pf3.staff_id, uc3.user_id, uc3.email, uc3.name, trim(regexp_replace(regexp_replace(lower(uc3.name), '[^\p{L}\p{M}\p{Nd}\s\pZ\x0B\x85]', '', 'g'), '[\s\pZ\x0B\x85]+', ' ', 'g'), ' ') AS name_norm, uc3.title, uc3.role, uc3.is_active,
+         pf3.primary_facility, pf3.primary_facility_id, pf3.primary_facility_updated_at_ntz
+  FROM pf3 JOIN uc3 ON pf3.staff_id = uc3.user_id WHERE pf3.primary_facility_id IS NOT NULL),
+src3 AS (SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id FROM sv3),
+open3 AS (SELECT * FROM h2 WHERE valid_to IS NULL),
+chg3 AS (SELECT o.staff_id FROM open3 o JOIN src3 s ON o.staff_id = s.staff_id WHERE NOT (o.name IS NOT DISTINCT FROM s.name AND o.name_norm IS NOT DISTINCT FROM s.name_norm AND o.email IS NOT DISTINCT FROM s.email AND o.title IS NOT DISTINCT FROM s.title AND o.role IS NOT DISTINCT FROM s.role AND o.is_active IS NOT DISTINCT FROM s.is_active AND o.primary_facility IS NOT DISTINCT FROM s.primary_facility AND o.primary_facility_id IS NOT DISTINCT FROM s.primary_facility_id)),
+h3 AS (
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, valid_to FROM h2 WHERE valid_to IS NOT NULL
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, valid_to FROM open3 WHERE staff_id NOT IN (SELECT staff_id FROM chg3)
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, TIMESTAMP '2024-04-01 00:00:00' FROM open3 WHERE staff_id IN (SELECT staff_id FROM chg3)
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, TIMESTAMP '2024-04-01 00:00:00', CAST(NULL AS TIMESTAMP) FROM src3
+  WHERE staff_id IN (SELECT staff_id FROM chg3) OR staff_id NOT IN (SELECT staff_id FROM open3)),
+tu4 AS (SELECT * FROM table_users WHERE (CASE WHEN regexp_full_match(updated_at_table_users, '\d{1,12}') THEN make_timestamp(CAST(updated_at_table_users AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_table_users, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_table_users, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_table_users, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_table_users, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END) <= TIMESTAMP '2024-07-01 00:00:00'),
+tsl4 AS (SELECT * FROM table_stafflocations WHERE (CASE WHEN regexp_full_match(updated_at_table_stafflocations, '\d{1,12}') THEN make_timestamp(CAST(updated_at_table_stafflocations AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_table_stafflocations, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_table_stafflocations, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_table_stafflocations, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_table_stafflocations, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END) <= TIMESTAMP '2024-07-01 00:00:00'),
+su4 AS (
+  SELECT id_table_users AS user_id, lower(trim(email_table_users, ' ')) AS email, trim(name_table_users, ' ') AS name,
+         lower(trim(title_table_users, ' ')) AS title, lower(trim(role_table_users, ' ')) AS role,
+         CASE WHEN lower(isactive_table_users) IN ('true', 't', 'yes', 'y', 'on', '1') THEN true WHEN lower(isactive_table_users) IN ('false', 'f', 'no', 'n', 'off', '0') THEN false END AS is_active, updated_at_table_users AS updated_at_text
+  FROM tu4),
+uc4 AS (
+  SELECT user_id, email, name, title, role, is_active, updated_at_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated_at_ntz DESC NULLS LAST, name ASC NULLS LAST,
+             email ASC NULLS LAST, title ASC NULLS LAST, role ASC NULLS LAST, is_active ASC NULLS LAST) AS rn
+    FROM (SELECT *, CASE WHEN regexp_full_match(updated_at_text, '\d{1,12}') THEN make_timestamp(CAST(updated_at_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_text, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS updated_at_ntz FROM su4)) WHERE rn = 1),
+ss4 AS (
+  SELECT staff_id_table_stafflocations AS staff_id, location_id_table_stafflocations AS facility_id,
+         trim(name_table_stafflocations, ' ') AS facility_name,
+         CASE WHEN isprimary_table_stafflocations IS NULL THEN NULL ELSE isprimary_table_stafflocations <> 0 END AS is_primary,
+         CASE WHEN isactive_table_stafflocations IS NULL THEN NULL ELSE isactive_table_stafflocations <> 0 END AS is_active,
+         updated_at_table_stafflocations AS updated_at_text, datedoc_table_stafflocations AS datedoc_text
+  FROM tsl4),
+dd4 AS (
+  SELECT staff_id, facility_id, facility_name, is_primary, is_active, updated_at_ntz, datedoc_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY staff_id, facility_id ORDER BY updated_at_ntz DESC NULLS LAST,
+             datedoc_ntz DESC NULLS LAST, facility_name ASC NULLS LAST, is_primary ASC NULLS LAST,
+             is_active ASC NULLS LAST) AS rn
+    FROM (SELECT staff_id, facility_id, facility_name, is_primary, is_active,
+                 CASE WHEN regexp_full_match(updated_at_text, '\d{1,12}') THEN make_timestamp(CAST(updated_at_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_text, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS updated_at_ntz,
+                 CASE WHEN regexp_full_match(datedoc_text, '\d{1,12}') THEN make_timestamp(CAST(datedoc_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(datedoc_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(datedoc_text, '%m/%d/%Y')
+     WHEN regexp_full_match(datedoc_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(datedoc_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS datedoc_ntz
+          FROM ss4)) WHERE rn = 1),
+pf4 AS (
+  SELECT staff_id, facility_id AS primary_facility_id, facility_name AS primary_facility,
+         updated_at_ntz AS primary_facility_updated_at_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY staff_id ORDER BY CASE WHEN is_primary THEN 1 ELSE 0 END DESC,
+             updated_at_ntz DESC NULLS LAST, facility_name ASC NULLS LAST, facility_id ASC NULLS LAST) AS rn
+    FROM dd4 WHERE is_active) WHERE rn = 1),
+sv4 AS (
+  SELECT pf4.staff_id, uc4.user_id, uc4.email, uc4.name, trim(regexp_replace(regexp_replace(lower(uc4.name), '[^\p{L}\p{M}\p{Nd}\s\pZ\x0B\x85]', '', 'g'), '[\s\pZ\x0B\x85]+', ' ', 'g'), ' ') AS name_norm, uc4.title, uc4.role, uc4.is_active,
+         pf4.primary_facility, pf4.primary_facility_id, pf4.primary_facility_updated_at_ntz
+  FROM pf4 JOIN uc4 ON pf4.staff_id = uc4.user_id WHERE pf4.primary_facility_id IS NOT NULL),
+src4 AS (SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id FROM sv4),
+open4 AS (SELECT * FROM h3 WHERE valid_to IS NULL),
+chg4 AS (SELECT o.staff_id FROM open4 o JOIN src4 s ON o.staff_id = s.staff_id WHERE NOT (o.name IS NOT DISTINCT FROM s.name AND o.name_norm IS NOT DISTINCT FROM s.name_norm AND o.email IS NOT DISTINCT FROM s.email AND o.title IS NOT DISTINCT FROM s.title AND o.role IS NOT DISTINCT FROM s.role AND o.is_active IS NOT DISTINCT FROM s.is_active AND o.primary_facility IS NOT DISTINCT FROM s.primary_facility AND o.primary_facility_id IS NOT DISTINCT FROM s.primary_facility_id)),
+h4 AS (
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, valid_to FROM h3 WHERE valid_to IS NOT NULL
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, valid_to FROM open4 WHERE staff_id NOT IN (SELECT staff_id FROM chg4)
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, TIMESTAMP '2024-07-01 00:00:00' FROM open4 WHERE staff_id IN (SELECT staff_id FROM chg4)
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, TIMESTAMP '2024-07-01 00:00:00', CAST(NULL AS TIMESTAMP) FROM src4
+  WHERE staff_id IN (SELECT staff_id FROM chg4) OR staff_id NOT IN (SELECT staff_id FROM open4)),
+tu5 AS (SELECT * FROM table_users WHERE (CASE WHEN regexp_full_match(updated_at_table_users, '\d{1,12}') THEN make_timestamp(CAST(updated_at_table_users AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_table_users, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_table_users, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_table_users, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_table_users, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END) <= TIMESTAMP '2024-10-01 00:00:00'),
+tsl5 AS (SELECT * FROM table_stafflocations WHERE (CASE WHEN regexp_full_match(updated_at_table_stafflocations, '\d{1,12}') THEN make_timestamp(CAST(updated_at_table_stafflocations AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_table_stafflocations, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_table_stafflocations, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_table_stafflocations, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_table_stafflocations, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END) <= TIMESTAMP '2024-10-01 00:00:00'),
+su5 AS (
+  SELECT id_table_users AS user_id, lower(trim(email_table_users, ' ')) AS email, trim(name_table_users, ' ') AS name,
+         lower(trim(title_table_users, ' ')) AS title, lower(trim(role_table_users, ' ')) AS role,
+         CASE WHEN lower(isactive_table_users) IN ('true', 't', 'yes', 'y', 'on', '1') THEN true WHEN lower(isactive_table_users) IN ('false', 'f', 'no', 'n', 'off', '0') THEN false END AS is_active, updated_at_table_users AS updated_at_text
+  FROM tu5),
+uc5 AS (
+  SELECT user_id, email, name, title, role, is_active, updated_at_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated_at_ntz DESC NULLS LAST, name ASC NULLS LAST,
+             email ASC NULLS LAST, title ASC NULLS LAST, role ASC NULLS LAST, is_active ASC NULLS LAST) AS rn
+    FROM (SELECT *, CASE WHEN regexp_full_match(updated_at_text, '\d{1,12}') THEN make_timestamp(CAST(updated_at_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_text, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS updated_at_ntz FROM su5)) WHERE rn = 1),
+ss5 AS (
+  SELECT staff_id_table_stafflocations AS staff_id, location_id_table_stafflocations AS facility_id,
+         trim(name_table_stafflocations, ' ') AS facility_name,
+         CASE WHEN isprimary_table_stafflocations IS NULL THEN NULL ELSE isprimary_table_stafflocations <> 0 END AS is_primary,
+         CASE WHEN isactive_table_stafflocations IS NULL THEN NULL ELSE isactive_table_stafflocations <> 0 END AS is_active,
+         updated_at_table_stafflocations AS updated_at_text, datedoc_table_stafflocations AS datedoc_text
+  FROM tsl5),
+dd5 AS (
+  SELECT staff_id, facility_id, facility_name, is_primary, is_active, updated_at_ntz, datedoc_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY staff_id, facility_id ORDER BY updated_at_ntz DESC NULLS LAST,
+             datedoc_ntz DESC NULLS LAST, facility_name ASC NULLS LAST, is_primary ASC NULLS LAST,
+             is_active ASC NULLS LAST) AS rn
+    FROM (SELECT staff_id, facility_id, facility_name, is_primary, is_active,
+                 CASE WHEN regexp_full_match(updated_at_text, '\d{1,12}') THEN make_timestamp(CAST(updated_at_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_text, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS updated_at_ntz,
+                 CASE WHEN regexp_full_match(datedoc_text, '\d{1,12}') THEN make_timestamp(CAST(datedoc_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(datedoc_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(datedoc_text, '%m/%d/%Y')
+     WHEN regexp_full_match(datedoc_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(datedoc_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS datedoc_ntz
+          FROM ss5)) WHERE rn = 1),
+pf5 AS (
+  SELECT staff_id, facility_id AS primary_facility_id, facility_name AS primary_facility,
+         updated_at_ntz AS primary_facility_updated_at_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY staff_id ORDER BY CASE WHEN is_primary THEN 1 ELSE 0 END DESC,
+             updated_at_ntz DESC NULLS LAST, facility_name ASC NULLS LAST, facility_id ASC NULLS LAST) AS rn
+    FROM dd5 WHERE is_active) WHERE rn = 1),
+sv5 AS (
+  SELECT pf5.staff_id, uc5.user_id, uc5.email, uc5.name, trim(regexp_replace(regexp_replace(lower(uc5.name), '[^\p{L}\p{M}\p{Nd}\s\pZ\x0B\x85]', '', 'g'), '[\s\pZ\x0B\x85]+', ' ', 'g'), ' ') AS name_norm, uc5.title, uc5.role, uc5.is_active,
+         pf5.primary_facility, pf5.primary_facility_id, pf5.primary_facility_updated_at_ntz
+  FROM pf5 JOIN uc5 ON pf5.staff_id = uc5.user_id WHERE pf5.primary_facility_id IS NOT NULL),
+src5 AS (SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id FROM sv5),
+open5 AS (SELECT * FROM h4 WHERE valid_to IS NULL),
+chg5 AS (SELECT o.staff_id FROM open5 o JOIN src5 s ON o.staff_id = s.staff_id WHERE NOT (o.name IS NOT DISTINCT FROM s.name AND o.name_norm IS NOT DISTINCT FROM s.name_norm AND o.email IS NOT DISTINCT FROM s.email AND o.title IS NOT DISTINCT FROM s.title AND o.role IS NOT DISTINCT FROM s.role AND o.is_active IS NOT DISTINCT FROM s.is_active AND o.primary_facility IS NOT DISTINCT FROM s.primary_facility AND o.primary_facility_id IS NOT DISTINCT FROM s.primary_facility_id)),
+h5 AS (
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, valid_to FROM h4 WHERE valid_to IS NOT NULL
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, valid_to FROM open5 WHERE staff_id NOT IN (SELECT staff_id FROM chg5)
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, TIMESTAMP '2024-10-01 00:00:00' FROM open5 WHERE staff_id IN (SELECT staff_id FROM chg5)
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, TIMESTAMP '2024-10-01 00:00:00', CAST(NULL AS TIMESTAMP) FROM src5
+  WHERE staff_id IN (SELECT staff_id FROM chg5) OR staff_id NOT IN (SELECT staff_id FROM open5)),
+tu6 AS (SELECT * FROM table_users WHERE (CASE WHEN regexp_full_match(updated_at_table_users, '\d{1,12}') THEN make_timestamp(CAST(updated_at_table_users AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_table_users, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_table_users, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_table_users, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_table_users, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END) <= TIMESTAMP '2025-04-01 00:00:00'),
+tsl6 AS (SELECT * FROM table_stafflocations WHERE (CASE WHEN regexp_full_match(updated_at_table_stafflocations, '\d{1,12}') THEN make_timestamp(CAST(updated_at_table_stafflocations AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_table_stafflocations, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_table_stafflocations, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_table_stafflocations, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_table_stafflocations, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END) <= TIMESTAMP '2025-04-01 00:00:00'),
+su6 AS (
+  SELECT id_table_users AS user_id, lower(trim(email_table_users, ' ')) AS email, trim(name_table_users, ' ') AS name,
+         lower(trim(title_table_users, ' ')) AS title, lower(trim(role_table_users, ' ')) AS role,
+         CASE WHEN lower(isactive_table_users) IN ('true', 't', 'yes', 'y', 'on', '1') THEN true WHEN lower(isactive_table_users) IN ('false', 'f', 'no', 'n', 'off', '0') THEN false END AS is_active, updated_at_table_users AS updated_at_text
+  FROM tu6),
+uc6 AS (
+  SELECT user_id, email, name, title, role, is_active, updated_at_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated_at_ntz DESC NULLS LAST, name ASC NULLS LAST,
+             email ASC NULLS LAST, title ASC NULLS LAST, role ASC NULLS LAST, is_active ASC NULLS LAST) AS rn
+    FROM (SELECT *, CASE WHEN regexp_full_match(updated_at_text, '\d{1,12}') THEN make_timestamp(CAST(updated_at_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_text, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS updated_at_ntz FROM su6)) WHERE rn = 1),
+ss6 AS (
+  SELECT staff_id_table_stafflocations AS staff_id, location_id_table_stafflocations AS facility_id,
+         trim(name_table_stafflocations, ' ') AS facility_name,
+         CASE WHEN isprimary_table_stafflocations IS NULL THEN NULL ELSE isprimary_table_stafflocations <> 0 END AS is_primary,
+         CASE WHEN isactive_table_stafflocations IS NULL THEN NULL ELSE isactive_table_stafflocations <> 0 END AS is_active,
+         updated_at_table_stafflocations AS updated_at_text, datedoc_table_stafflocations AS datedoc_text
+  FROM tsl6),
+dd6 AS (
+  SELECT staff_id, facility_id, facility_name, is_primary, is_active, updated_at_ntz, datedoc_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY staff_id, facility_id ORDER BY updated_at_ntz DESC NULLS LAST,
+             datedoc_ntz DESC NULLS LAST, facility_name ASC NULLS LAST, is_primary ASC NULLS LAST,
+             is_active ASC NULLS LAST) AS rn
+    FROM (SELECT staff_id, facility_id, facility_name, is_primary, is_active,
+                 CASE WHEN regexp_full_match(updated_at_text, '\d{1,12}') THEN make_timestamp(CAST(updated_at_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_text, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS updated_at_ntz,
+                 CASE WHEN regexp_full_match(datedoc_text, '\d{1,12}') THEN make_timestamp(CAST(datedoc_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(datedoc_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(datedoc_text, '%m/%d/%Y')
+     WHEN regexp_full_match(datedoc_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(datedoc_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS datedoc_ntz
+          FROM ss6)) WHERE rn = 1),
+pf6 AS (
+  SELECT staff_id, facility_id AS primary_facility_id, facility_name AS primary_facility,
+         updated_at_ntz AS primary_facility_updated_at_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY staff_id ORDER BY CASE WHEN is_primary THEN 1 ELSE 0 END DESC,
+             updated_at_ntz DESC NULLS LAST, facility_name ASC NULLS LAST, facility_id ASC NULLS LAST) AS rn
+    FROM dd6 WHERE is_active) WHERE rn = 1),
+sv6 AS (
+  SELECT pf6.staff_id, uc6.user_id, uc6.email, uc6.name, trim(regexp_replace(regexp_replace(lower(uc6.name), '[^\p{L}\p{M}\p{Nd}\s\pZ\x0B\x85]', '', 'g'), '[\s\pZ\x0B\x85]+', ' ', 'g'), ' ') AS name_norm, uc6.title, uc6.role, uc6.is_active,
+         pf6.primary_facility, pf6.primary_facility_id, pf6.primary_facility_updated_at_ntz
+  FROM pf6 JOIN uc6 ON pf6.staff_id = uc6.user_id WHERE pf6.primary_facility_id IS NOT NULL),
+src6 AS (SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id FROM sv6),
+open6 AS (SELECT * FROM h5 WHERE valid_to IS NULL),
+chg6 AS (SELECT o.staff_id FROM open6 o JOIN src6 s ON o.staff_id = s.staff_id WHERE NOT (o.name IS NOT DISTINCT FROM s.name AND o.name_norm IS NOT DISTINCT FROM s.name_norm AND o.email IS NOT DISTINCT FROM s.email AND o.title IS NOT DISTINCT FROM s.title AND o.role IS NOT DISTINCT FROM s.role AND o.is_active IS NOT DISTINCT FROM s.is_active AND o.primary_facility IS NOT DISTINCT FROM s.primary_facility AND o.primary_facility_id IS NOT DISTINCT FROM s.primary_facility_id)),
+h6 AS (
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, valid_to FROM h5 WHERE valid_to IS NOT NULL
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, valid_to FROM open6 WHERE staff_id NOT IN (SELECT staff_id FROM chg6)
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, TIMESTAMP '2025-04-01 00:00:00' FROM open6 WHERE staff_id IN (SELECT staff_id FROM chg6)
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, TIMESTAMP '2025-04-01 00:00:00', CAST(NULL AS TIMESTAMP) FROM src6
+  WHERE staff_id IN (SELECT staff_id FROM chg6) OR staff_id NOT IN (SELECT staff_id FROM open6)),
+tu7 AS (SELECT * FROM table_users WHERE (CASE WHEN regexp_full_match(updated_at_table_users, '\d{1,12}') THEN make_timestamp(CAST(updated_at_table_users AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_table_users, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_table_users, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_table_users, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_table_users, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END) <= TIMESTAMP '2025-07-01 00:00:00'),
+tsl7 AS (SELECT * FROM table_stafflocations WHERE (CASE WHEN regexp_full_match(updated_at_table_stafflocations, '\d{1,12}') THEN make_timestamp(CAST(updated_at_table_stafflocations AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_table_stafflocations, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_table_stafflocations, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_table_stafflocations, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_table_stafflocations, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END) <= TIMESTAMP '2025-07-01 00:00:00'),
+su7 AS (
+  SELECT id_table_users AS user_id, lower(trim(email_table_users, ' ')) AS email, trim(name_table_users, ' ') AS name,
+         lower(trim(title_table_users, ' ')) AS title, lower(trim(role_table_users, ' ')) AS role,
+         CASE WHEN lower(isactive_table_users) IN ('true', 't', 'yes', 'y', 'on', '1') THEN true WHEN lower(isactive_table_users) IN ('false', 'f', 'no', 'n', 'off', '0') THEN false END AS is_active, updated_at_table_users AS updated_at_text
+  FROM tu7),
+uc7 AS (
+  SELECT user_id, email, name, title, role, is_active, updated_at_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated_at_ntz DESC NULLS LAST, name ASC NULLS LAST,
+             email ASC NULLS LAST, title ASC NULLS LAST, role ASC NULLS LAST, is_active ASC NULLS LAST) AS rn
+    FROM (SELECT *, CASE WHEN regexp_full_match(updated_at_text, '\d{1,12}') THEN make_timestamp(CAST(updated_at_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_text, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS updated_at_ntz FROM su7)) WHERE rn = 1),
+ss7 AS (
+  SELECT staff_id_table_stafflocations AS staff_id, location_id_table_stafflocations AS facility_id,
+         trim(name_table_stafflocations, ' ') AS facility_name,
+         CASE WHEN isprimary_table_stafflocations IS NULL THEN NULL ELSE isprimary_table_stafflocations <> 0 END AS is_primary,
+         CASE WHEN isactive_table_stafflocations IS NULL THEN NULL ELSE isactive_table_stafflocations <> 0 END AS is_active,
+         updated_at_table_stafflocations AS updated_at_text, datedoc_table_stafflocations AS datedoc_text
+  FROM tsl7),
+dd7 AS (
+  SELECT staff_id, facility_id, facility_name, is_primary, is_active, updated_at_ntz, datedoc_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY staff_id, facility_id ORDER BY updated_at_ntz DESC NULLS LAST,
+             datedoc_ntz DESC NULLS LAST, facility_name ASC NULLS LAST, is_primary ASC NULLS LAST,
+             is_active ASC NULLS LAST) AS rn
+    FROM (SELECT staff_id, facility_id, facility_name, is_primary, is_active,
+                 CASE WHEN regexp_full_match(updated_at_text, '\d{1,12}') THEN make_timestamp(CAST(updated_at_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_text, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS updated_at_ntz,
+                 CASE WHEN regexp_full_match(datedoc_text, '\d{1,12}') THEN make_timestamp(CAST(datedoc_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(datedoc_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(datedoc_text, '%m/%d/%Y')
+     WHEN regexp_full_match(datedoc_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(datedoc_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS datedoc_ntz
+          FROM ss7)) WHERE rn = 1),
+pf7 AS (
+  SELECT staff_id, facility_id AS primary_facility_id, facility_name AS primary_facility,
+         updated_at_ntz AS primary_facility_updated_at_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY staff_id ORDER BY CASE WHEN is_primary THEN 1 ELSE 0 END DESC,
+             updated_at_ntz DESC NULLS LAST, facility_name ASC NULLS LAST, facility_id ASC NULLS LAST) AS rn
+    FROM dd7 WHERE is_active) WHERE rn = 1),
+sv7 AS (
+  SELECT pf7.staff_id, uc7.user_id, uc7.email, uc7.name, trim(regexp_replace(regexp_replace(lower(uc7.name), '[^\p{L}\p{M}\p{Nd}\s\pZ\x0B\x85]', '', 'g'), '[\s\pZ\x0B\x85]+', ' ', 'g'), ' ') AS name_norm, uc7.title, uc7.role, uc7.is_active,
+         pf7.primary_facility, pf7.primary_facility_id, pf7.primary_facility_updated_at_ntz
+  FROM pf7 JOIN uc7 ON pf7.staff_id = uc7.user_id WHERE pf7.primary_facility_id IS NOT NULL),
+src7 AS (SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id FROM sv7),
+open7 AS (SELECT * FROM h6 WHERE valid_to IS NULL),
+chg7 AS (SELECT o.staff_id FROM open7 o JOIN src7 s ON o.staff_id = s.staff_id WHERE NOT (o.name IS NOT DISTINCT FROM s.name AND o.name_norm IS NOT DISTINCT FROM s.name_norm AND o.email IS NOT DISTINCT FROM s.email AND o.title IS NOT DISTINCT FROM s.title AND o.role IS NOT DISTINCT FROM s.role AND o.is_active IS NOT DISTINCT FROM s.is_active AND o.primary_facility IS NOT DISTINCT FROM s.primary_facility AND o.primary_facility_id IS NOT DISTINCT FROM s.primary_facility_id)),
+h7 AS (
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, valid_to FROM h6 WHERE valid_to IS NOT NULL
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, valid_to FROM open7 WHERE staff_id NOT IN (SELECT staff_id FROM chg7)
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, TIMESTAMP '2025-07-01 00:00:00' FROM open7 WHERE staff_id IN (SELECT staff_id FROM chg7)
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, TIMESTAMP '2025-07-01 00:00:00', CAST(NULL AS TIMESTAMP) FROM src7
+  WHERE staff_id IN (SELECT staff_id FROM chg7) OR staff_id NOT IN (SELECT staff_id FROM open7)),
+tu8 AS (SELECT * FROM table_users WHERE (CASE WHEN regexp_full_match(updated_at_table_users, '\d{1,12}') THEN make_timestamp(CAST(updated_at_table_users AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_table_users, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_table_users, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_table_users, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_table_users, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END) <= TIMESTAMP '2025-10-01 00:00:00'),
+tsl8 AS (SELECT * FROM table_stafflocations WHERE (CASE WHEN regexp_full_match(updated_at_table_stafflocations, '\d{1,12}') THEN make_timestamp(CAST(updated_at_table_stafflocations AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_table_stafflocations, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_table_stafflocations, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_table_stafflocations, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_table_stafflocations, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END) <= TIMESTAMP '2025-10-01 00:00:00'),
+su8 AS (
+  SELECT id_table_users AS user_id, lower(trim(email_table_users, ' ')) AS email, trim(name_table_users, ' ') AS name,
+         lower(trim(title_table_users, ' ')) AS title, lower(trim(role_table_users, ' ')) AS role,
+         CASE WHEN lower(isactive_table_users) IN ('true', 't', 'yes', 'y', 'on', '1') THEN true WHEN lower(isactive_table_users) IN ('false', 'f', 'no', 'n', 'off', '0') THEN false END AS is_active, updated_at_table_users AS updated_at_text
+  FROM tu8),
+uc8 AS (
+  SELECT user_id, email, name, title, role, is_active, updated_at_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated_at_ntz DESC NULLS LAST, name ASC NULLS LAST,
+             email ASC NULLS LAST, title ASC NULLS LAST, role ASC NULLS LAST, is_active ASC NULLS LAST) AS rn
+    FROM (SELECT *, CASE WHEN regexp_full_match(updated_at_text, '\d{1,12}') THEN make_timestamp(CAST(updated_at_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_text, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS updated_at_ntz FROM su8)) WHERE rn = 1),
+ss8 AS (
+  SELECT staff_id_table_stafflocations AS staff_id, location_id_table_stafflocations AS facility_id,
+         trim(name_table_stafflocations, ' ') AS facility_name,
+         CASE WHEN isprimary_table_stafflocations IS NULL THEN NULL ELSE isprimary_table_stafflocations <> 0 END AS is_primary,
+         CASE WHEN isactive_table_stafflocations IS NULL THEN NULL ELSE isactive_table_stafflocations <> 0 END AS is_active,
+         updated_at_table_stafflocations AS updated_at_text, datedoc_table_stafflocations AS datedoc_text
+  FROM tsl8),
+dd8 AS (
+  SELECT staff_id, facility_id, facility_name, is_primary, is_active, updated_at_ntz, datedoc_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY staff_id, facility_id ORDER BY updated_at_ntz DESC NULLS LAST,
+             datedoc_ntz DESC NULLS LAST, facility_name ASC NULLS LAST, is_primary ASC NULLS LAST,
+             is_active ASC NULLS LAST) AS rn
+    FROM (SELECT staff_id, facility_id, facility_name, is_primary, is_active,
+                 CASE WHEN regexp_full_match(updated_at_text, '\d{1,12}') THEN make_timestamp(CAST(updated_at_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_text, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS updated_at_ntz,
+                 CASE WHEN regexp_full_match(datedoc_text, '\d{1,12}') THEN make_timestamp(CAST(datedoc_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(datedoc_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(datedoc_text, '%m/%d/%Y')
+     WHEN regexp_full_match(datedoc_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(datedoc_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS datedoc_ntz
+          FROM ss8)) WHERE rn = 1),
+pf8 AS (
+  SELECT staff_id, facility_id AS primary_facility_id, facility_name AS primary_facility,
+         updated_at_ntz AS primary_facility_updated_at_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY staff_id ORDER BY CASE WHEN is_primary THEN 1 ELSE 0 END DESC,
+             updated_at_ntz DESC NULLS LAST, facility_name ASC NULLS LAST, facility_id ASC NULLS LAST) AS rn
+    FROM dd8 WHERE is_active) WHERE rn = 1),
+sv8 AS (
+  SELECT pf8.staff_id, uc8.user_id, uc8.email, uc8.name, trim(regexp_replace(regexp_replace(lower(uc8.name), '[^\p{L}\p{M}\p{Nd}\s\pZ\x0B\x85]', '', 'g'), '[\s\pZ\x0B\x85]+', ' ', 'g'), ' ') AS name_norm, uc8.title, uc8.role, uc8.is_active,
+         pf8.primary_facility, pf8.primary_facility_id, pf8.primary_facility_updated_at_ntz
+  FROM pf8 JOIN uc8 ON pf8.staff_id = uc8.user_id WHERE pf8.primary_facility_id IS NOT NULL),
+src8 AS (SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id FROM sv8),
+open8 AS (SELECT * FROM h7 WHERE valid_to IS NULL),
+chg8 AS (SELECT o.staff_id FROM open8 o JOIN src8 s ON o.staff_id = s.staff_id WHERE NOT (o.name IS NOT DISTINCT FROM s.name AND o.name_norm IS NOT DISTINCT FROM s.name_norm AND o.email IS NOT DISTINCT FROM s.email AND o.title IS NOT DISTINCT FROM s.title AND o.role IS NOT DISTINCT FROM s.role AND o.is_active IS NOT DISTINCT FROM s.is_active AND o.primary_facility IS NOT DISTINCT FROM s.primary_facility AND o.primary_facility_id IS NOT DISTINCT FROM s.primary_facility_id)),
+h8 AS (
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, valid_to FROM h7 WHERE valid_to IS NOT NULL
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, valid_to FROM open8 WHERE staff_id NOT IN (SELECT staff_id FROM chg8)
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, TIMESTAMP '2025-10-01 00:00:00' FROM open8 WHERE staff_id IN (SELECT staff_id FROM chg8)
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, TIMESTAMP '2025-10-01 00:00:00', CAST(NULL AS TIMESTAMP) FROM src8
+  WHERE staff_id IN (SELECT staff_id FROM chg8) OR staff_id NOT IN (SELECT staff_id FROM open8)),
+tu9 AS (SELECT * FROM table_users WHERE (CASE WHEN regexp_full_match(updated_at_table_users, '\d{1,12}') THEN make_timestamp(CAST(updated_at_table_users AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_table_users, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_table_users, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_table_users, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_table_users, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END) <= TIMESTAMP '2026-01-01 00:00:00'),
+tsl9 AS (SELECT * FROM table_stafflocations WHERE (CASE WHEN regexp_full_match(updated_at_table_stafflocations, '\d{1,12}') THEN make_timestamp(CAST(updated_at_table_stafflocations AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_table_stafflocations, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_table_stafflocations, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_table_stafflocations, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_table_stafflocations, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END) <= TIMESTAMP '2026-01-01 00:00:00'),
+su9 AS (
+  SELECT id_table_users AS user_id, lower(trim(email_table_users, ' ')) AS email, trim(name_table_users, ' ') AS name,
+         lower(trim(title_table_users, ' ')) AS title, lower(trim(role_table_users, ' ')) AS role,
+         CASE WHEN lower(isactive_table_users) IN ('true', 't', 'yes', 'y', 'on', '1') THEN true WHEN lower(isactive_table_users) IN ('false', 'f', 'no', 'n', 'off', '0') THEN false END AS is_active, updated_at_table_users AS updated_at_text
+  FROM tu9),
+uc9 AS (
+  SELECT user_id, email, name, title, role, is_active, updated_at_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated_at_ntz DESC NULLS LAST, name ASC NULLS LAST,
+             email ASC NULLS LAST, title ASC NULLS LAST, role ASC NULLS LAST, is_active ASC NULLS LAST) AS rn
+    FROM (SELECT *, CASE WHEN regexp_full_match(updated_at_text, '\d{1,12}') THEN make_timestamp(CAST(updated_at_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_text, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS updated_at_ntz FROM su9)) WHERE rn = 1),
+ss9 AS (
+  SELECT staff_id_table_stafflocations AS staff_id, location_id_table_stafflocations AS facility_id,
+         trim(name_table_stafflocations, ' ') AS facility_name,
+         CASE WHEN isprimary_table_stafflocations IS NULL THEN NULL ELSE isprimary_table_stafflocations <> 0 END AS is_primary,
+         CASE WHEN isactive_table_stafflocations IS NULL THEN NULL ELSE isactive_table_stafflocations <> 0 END AS is_active,
+         updated_at_table_stafflocations AS updated_at_text, datedoc_table_stafflocations AS datedoc_text
+  FROM tsl9),
+dd9 AS (
+  SELECT staff_id, facility_id, facility_name, is_primary, is_active, updated_at_ntz, datedoc_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY staff_id, facility_id ORDER BY updated_at_ntz DESC NULLS LAST,
+             datedoc_ntz DESC NULLS LAST, facility_name ASC NULLS LAST, is_primary ASC NULLS LAST,
+             is_active ASC NULLS LAST) AS rn
+    FROM (SELECT staff_id, facility_id, facility_name, is_primary, is_active,
+                 CASE WHEN regexp_full_match(updated_at_text, '\d{1,12}') THEN make_timestamp(CAST(updated_at_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(updated_at_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_text, '%m/%d/%Y')
+     WHEN regexp_full_match(updated_at_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(updated_at_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS updated_at_ntz,
+                 CASE WHEN regexp_full_match(datedoc_text, '\d{1,12}') THEN make_timestamp(CAST(datedoc_text AS BIGINT) * 1000000)
+     WHEN regexp_full_match(datedoc_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(datedoc_text, '%m/%d/%Y')
+     WHEN regexp_full_match(datedoc_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
+       THEN TRY_CAST(regexp_extract(datedoc_text, '^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?', 0) AS TIMESTAMP) END AS datedoc_ntz
+          FROM ss9)) WHERE rn = 1),
+pf9 AS (
+  SELECT staff_id, facility_id AS primary_facility_id, facility_name AS primary_facility,
+         updated_at_ntz AS primary_facility_updated_at_ntz FROM (
+    SELECT *, row_number() OVER (PARTITION BY staff_id ORDER BY CASE WHEN is_primary THEN 1 ELSE 0 END DESC,
+             updated_at_ntz DESC NULLS LAST, facility_name ASC NULLS LAST, facility_id ASC NULLS LAST) AS rn
+    FROM dd9 WHERE is_active) WHERE rn = 1),
+sv9 AS (
+  SELECT pf9.staff_id, uc9.user_id, uc9.email, uc9.name, trim(regexp_replace(regexp_replace(lower(uc9.name), '[^\p{L}\p{M}\p{Nd}\s\pZ\x0B\x85]', '', 'g'), '[\s\pZ\x0B\x85]+', ' ', 'g'), ' ') AS name_norm, uc9.title, uc9.role, uc9.is_active,
+         pf9.primary_facility, pf9.primary_facility_id, pf9.primary_facility_updated_at_ntz
+  FROM pf9 JOIN uc9 ON pf9.staff_id = uc9.user_id WHERE pf9.primary_facility_id IS NOT NULL),
+src9 AS (SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id FROM sv9),
+open9 AS (SELECT * FROM h8 WHERE valid_to IS NULL),
+chg9 AS (SELECT o.staff_id FROM open9 o JOIN src9 s ON o.staff_id = s.staff_id WHERE NOT (o.name IS NOT DISTINCT FROM s.name AND o.name_norm IS NOT DISTINCT FROM s.name_norm AND o.email IS NOT DISTINCT FROM s.email AND o.title IS NOT DISTINCT FROM s.title AND o.role IS NOT DISTINCT FROM s.role AND o.is_active IS NOT DISTINCT FROM s.is_active AND o.primary_facility IS NOT DISTINCT FROM s.primary_facility AND o.primary_facility_id IS NOT DISTINCT FROM s.primary_facility_id)),
+h9 AS (
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, valid_to FROM h8 WHERE valid_to IS NOT NULL
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, valid_to FROM open9 WHERE staff_id NOT IN (SELECT staff_id FROM chg9)
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, valid_from, TIMESTAMP '2026-01-01 00:00:00' FROM open9 WHERE staff_id IN (SELECT staff_id FROM chg9)
+  UNION ALL
+  SELECT staff_id, name, name_norm, email, title, role, is_active, primary_facility, primary_facility_id, TIMESTAMP '2026-01-01 00:00:00', CAST(NULL AS TIMESTAMP) FROM src9
+  WHERE staff_id IN (SELECT staff_id FROM chg9) OR staff_id NOT IN (SELECT staff_id FROM open9))
+SELECT * FROM h9
