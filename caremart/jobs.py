@@ -768,9 +768,11 @@ def nightly_refresh(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS, a
     lists each step with the rows it wrote and its status.
     """
     root = (out_root or scratch_path(spark, "nightly_refresh")).rstrip("/")
-    stg_admissions(spark, base_dir)
-    stg_users(spark, base_dir)
-    stg_staff_locations(spark, base_dir)
+    stg_admissions(spark, base_dir)  # contract check; the fact reads the raw table itself
+    # The staff extracts are built as tables: an unknown active-flag text fails
+    # the run here, as the staging model would.
+    stg_users(spark, base_dir).write.parquet(f"{root}/stg_users")
+    stg_staff_locations(spark, base_dir).write.parquet(f"{root}/stg_staff_locations")
 
     report = source_test_suite(spark, base_dir, f"{root}/test_report")
     fresh = source_freshness(spark, base_dir, as_of)
@@ -790,7 +792,9 @@ def nightly_refresh(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS, a
     worst = F.when(F.max(F.col("status") == "error"), F.lit("error")).when(
         F.max(F.col("status") == "warn"), F.lit("warn")).otherwise(F.lit("pass"))
     return (
-        step("test_report", report, worst)
+        step("stg_users", spark.read.parquet(f"{root}/stg_users"), F.lit("done"))
+        .unionByName(step("stg_staff_locations", spark.read.parquet(f"{root}/stg_staff_locations"), F.lit("done")))
+        .unionByName(step("test_report", report, worst))
         .unionByName(step("source_freshness", spark.read.parquet(f"{root}/source_freshness"), worst))
         .unionByName(step("staff_history", history, F.lit("done")))
         .unionByName(step("fct_admissions", fact, F.lit("done")))

@@ -132,7 +132,8 @@ def test_source_test_suite_grades(spark, sf001):
 
 def test_nightly_refresh_writes_every_step(spark, sf001):
     steps = {r["step"]: r for r in jobs.nightly_refresh(spark, sf001, out_root=tempfile.mkdtemp(prefix="night-")).collect()}
-    assert set(steps) == {"test_report", "source_freshness", "staff_history", "fct_admissions", "dim_staff"}
+    assert set(steps) == {"stg_users", "stg_staff_locations", "test_report", "source_freshness", "staff_history",
+                          "fct_admissions", "dim_staff"}
     assert steps["test_report"]["rows"] == 38
     assert steps["fct_admissions"]["rows"] == jobs.admissions_fact_plan(spark, sf001).count()
 
