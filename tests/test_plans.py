@@ -66,3 +66,13 @@ def test_fact_reads_admissions_once_and_joins_census_without_reshuffle(spark, sf
     join_at = next(i for i, ln in enumerate(lines) if "SortMergeJoin [episode_id" in ln)
     below = lines[join_at + 1: join_at + 3]
     assert not any("Exchange" in ln for ln in below)
+
+
+@pytest.mark.parametrize("name,table,most", [
+    ("payor_changes_within_episode", "table_census", 1), ("payor_mix_by_location", "table_census", 1),
+    ("census_counsellor_match", "table_census", 2), ("not_null_violations", "table_stafflocations", 1),
+    ("accepted_values_violations", "table_stafflocations", 1),
+])
+def test_large_tables_are_scanned_few_times(spark, sf0001, name, table, most):
+    plan = _plan(getattr(jobs, name)(spark, sf0001))
+    assert 1 <= plan.count(f"/{table}.parquet]") <= most
