@@ -31,8 +31,8 @@ LETTER, NUMBER, SPACE, OTHER_SPACE, SYMBOL, EDGE = 1, 2, 3, 4, 5, 9
 NO_RANK = 2**31 - 1
 ID_TYPE = "<u2"
 ROW_WIDTHS = (4, 8, 12, 16, 24, 48)
-CACHED_PIECES = 800_000
-BATCH_BYTES = 1 << 23
+CACHED_PIECES = 400_000
+BATCH_BYTES = 3 << 20
 
 
 def read_vocabulary(path: str | None = None) -> str:

@@ -6,10 +6,10 @@ reported columns from the operator's result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremart.llm import bpe, packing, token_files
+from caremart.llm import bpe, isolation_rules, packing, quality_model, shingle_join, token_files
 from caremart.sources.tables import read_table, scratch_path
 
 
@@ -28,3 +28,35 @@ def token_file_index(spark: SparkSession, base_dir: str) -> DataFrame:
     path = scratch_path(spark, "token-files")
     token_files.write_token_files(spark, read_table(spark, base_dir, "documents"), bpe.read_vocabulary(), path)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Documents set aside to test what was learned, by a checksum of their ids."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
+def _labels(spark: SparkSession, base_dir: str, label: str) -> DataFrame:
+    return read_table(spark, base_dir, "labels").select("doc_id", label)
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that each document is of good quality, and the verdict at 0.7.
+
+    A quarter of the documents is held out of learning."""
+    docs, held_out = read_table(spark, base_dir, "documents"), _held_out(4, 2)
+    model = quality_model.fit_quality(docs, _labels(spark, base_dir, "quality").filter(~held_out))
+    return quality_model.score_quality(docs, model, ["doc_id"]).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def document_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule statistics of each document and whether it is kept."""
+    docs = read_table(spark, base_dir, "documents")
+    forest = isolation_rules.fit_rules(docs, _labels(spark, base_dir, "quality"))
+    return isolation_rules.apply_rules(docs, forest, ["doc_id"])
+
+
+def shingle_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word shingles, directly or through others."""
+    return shingle_join.near_duplicates(spark, read_table(spark, base_dir, "documents"), width=4, percent=85)

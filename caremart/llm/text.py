@@ -7,12 +7,15 @@ vector operations.  A null text counts as an empty one.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 22
 
@@ -108,3 +111,28 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
+
+
+def map_texts(
+    docs: DataFrame,
+    make: Callable[[], Callable[[pa.Array], list[pa.Array]]],
+    new_columns: str,
+    keep: list[str] | None = None,
+    text_column: str = "text",
+) -> DataFrame:
+    """The columns ``keep`` of every row (all by default) and new columns computed from its text.
+
+    ``make`` runs once in each task and returns the function that turns a
+    slice's texts into the new columns.  Kept columns that have the name of a new
+    one are left out."""
+    added = StructType.fromDDL(new_columns)
+    names = [c for c in (docs.columns if keep is None else keep) if c not in added.names]
+    schema = StructType([*(docs.schema[c] for c in names), *added])
+    rows = docs.select(*(F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(names)), F.col(f"`{text_column}`").alias("text"))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = make()
+        for part in slices(batches):
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], *compute(part.column("text"))], names=schema.names)
+
+    return rows.mapInArrow(run, schema)

@@ -167,7 +167,12 @@ def write_token_files(
             )
 
     coded = tokens.mapInArrow(encode, f"id {kind}, n_tokens long, bits binary, checkpoints binary")
-    ordered = coded.repartitionByRange("id").sortWithinPartitions("id", "bits")
+    shards = max(1, spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Bounds from the ids alone: a range partitioner would run the encoder once more to sample its rows.
+    cuts = tokens.agg(F.percentile_approx("id", [k / shards for k in range(1, shards)] or [1.0], 100 * shards)).first()[0] or []
+    cuts = sorted(set(cuts))
+    coded = coded.withColumn("shard", F.lit(0) if not cuts else sum((F.col("id") > c).cast("int") for c in cuts))
+    ordered = coded.repartitionById(len(cuts) + 1, F.coalesce("shard", F.lit(0))).drop("shard").sortWithinPartitions("id", "bits")
     blocks = ordered.mapInArrow(number, f"id {kind}, shard long, start long, n_tokens long, bits binary, checkpoints binary")
     blocks.withColumnRenamed("id", id_column).write.parquet(f"{path}/blocks")
 
