@@ -1,15 +1,12 @@
-"""Connected components of a bipartite item-attribute graph.
-
-Items (for example user ids) are linked when they share an attribute value
-(for example a normalized e-mail address); components are the transitive
-closure.  Labels propagate as minimum item ids through two grouped
-aggregations per round (attribute takes the minimum label of its items, item
-takes the minimum label of its attributes), both with map-side partial
-aggregation, so an attribute shared by a huge number of items is combined
-before it is shuffled.  Each round's labels are written to the shared
-checkpoint area, which keeps the plan from growing and lets a lost executor
-recompute one round instead of all of them.  Only the number of changed labels
-reaches the driver per round.
+"""Connected components of large graphs.
+
+Links are contracted to stars: in every round each node first points its larger
+neighbours, then its smaller ones, at the smallest node it knows.  Paths at
+least halve in this way, so the number of rounds grows with the logarithm of the
+longest chain, and no node ever gathers its neighbours: both steps are a
+grouped minimum and a join.  Each round's links are written to the shared
+checkpoint area, so the plan does not grow and a lost executor repeats one
+round.  Only two sums per round reach the driver.
 """
 
 from __future__ import annotations
@@ -20,26 +17,45 @@ from pyspark.sql import functions as F
 from caremart.sources.tables import materialize
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, item: str, attr: str,
-                         max_rounds: int = 100) -> DataFrame:
-    """(item, component) where component is the smallest item id linked to it.
-
-    ``edges`` holds (item, attr) pairs; items without any edge are not
-    returned (the caller adds them as their own components).
-    """
-    e = edges.select(F.col(item).alias("item"), F.col(attr).alias("attr")).distinct()
-    e = materialize(spark, e, "cc-edges")
-    labels = e.select("item").distinct().withColumn("label", F.col("item"))
-    labels = materialize(spark, labels, "cc-labels")
-    for _ in range(max_rounds):
-        attr_label = e.join(labels, "item").groupBy("attr").agg(F.min("label").alias("alabel"))
-        item_label = e.join(attr_label, "attr").groupBy("item").agg(F.min("alabel").alias("nlabel"))
-        nxt = labels.join(item_label, "item").select(
-            "item", F.least(F.col("label"), F.col("nlabel")).alias("label"), (F.col("nlabel") < F.col("label")).alias("moved")
-        )
-        nxt = materialize(spark, nxt, "cc-labels")
-        changed = nxt.filter("moved").count()
-        labels = nxt.select("item", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("item", item).withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+def _to_smallest(links: DataFrame) -> DataFrame:
+    """Point all larger neighbours of a node at the smallest node among it and its neighbours."""
+    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _smaller_to_smallest(links: DataFrame) -> DataFrame:
+    """Point a node and its smaller neighbours at the smallest of them.  Links go from larger to smaller."""
+    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    moved = links.join(least, "a").filter("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.union(least.toDF("a", "b")).distinct()
+
+
+def linked_components(spark: SparkSession, links: DataFrame) -> DataFrame:
+    """(id, component) for every id in ``links``, two columns of linked ids;
+    component is the smallest id that can be reached.  Links with a NULL do not count."""
+    pairs = links.toDF("a", "b").dropna().filter("a <> b")
+    found = materialize(spark, pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    before = None
+    while True:
+        state = found.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if tuple(state) == before:
+            break
+        before = tuple(state)
+        found = materialize(spark, _smaller_to_smallest(_to_smallest(found)), "links")
+    return found.union(found.select("b", "b").distinct()).toDF("id", "component")
+
+
+def connected_components(spark: SparkSession, edges: DataFrame, item: str, attr: str) -> DataFrame:
+    """(item, component) where items that share an attribute value are linked and
+    component is the smallest item id that can be reached.
+
+    ``edges`` holds (item, attr) pairs.  Each value links its items to the smallest
+    of them, so a value shared by many items gives no more links than items."""
+    pairs = edges.select(F.col(item).alias("item"), F.col(attr).alias("attr")).dropna(subset=["item"])
+    centres = pairs.dropna().groupBy("attr").agg(F.min("item").alias("centre"))
+    linked = linked_components(spark, pairs.join(centres, "attr").select("item", "centre"))
+    return (
+        pairs.select("item").distinct().join(linked.withColumnRenamed("id", "item"), "item", "left")
+        .select(F.col("item").alias(item), F.coalesce("component", "item").alias("component"))
+    )
