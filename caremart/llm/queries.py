@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremart.llm import bpe, isolation_rules, packing, quality_model, shingle_join, token_files
+from caremart.llm import bpe, isolation_rules, packing, quality_model, repeats, shingle_join, token_files
 from caremart.sources.tables import read_table, scratch_path
 
 
@@ -60,3 +60,9 @@ def document_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 def shingle_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles, directly or through others."""
     return shingle_join.near_duplicates(spark, read_table(spark, base_dir, "documents"), width=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that the corpus holds again."""
+    found = repeats.remove_repeats(spark, read_table(spark, base_dir, "documents"), keep=["doc_id"])
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
