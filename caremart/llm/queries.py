@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremart.llm import bpe, isolation_rules, packing, quality_model, repeats, shingle_join, token_files
+from caremart.llm import (
+    bpe,
+    isolation_rules,
+    license_lookup,
+    packing,
+    quality_model,
+    repeats,
+    shingle_join,
+    token_files,
+    toxicity,
+    vector_search,
+)
 from caremart.sources.tables import read_table, scratch_path
 
 
@@ -66,3 +77,24 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that the corpus holds again."""
     found = repeats.remove_repeats(spark, read_table(spark, base_dir, "documents"), keep=["doc_id"])
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that each document is toxic, with its nearest labelled examples.
+
+    A fifth of the documents is held out of learning."""
+    docs, held_out = read_table(spark, base_dir, "documents"), _held_out(5, 0)
+    examples = toxicity.fit_examples(spark, docs, _labels(spark, base_dir, "toxic").filter(~held_out))
+    return toxicity.score_toxicity(docs, examples, ["doc_id"]).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"
+    )
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    return vector_search.top_products(spark, read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Known licence texts and notices in each document, to keep or drop it by its terms."""
+    return license_lookup.find_licenses(read_table(spark, base_dir, "documents"), license_lookup.known_licenses(spark))

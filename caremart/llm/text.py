@@ -43,9 +43,10 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every run of bytes other than space and \\t to \\r; runs end with their text."""
-    inside = (data != 32) & ((data < 9) | (data > 13))
+def word_bounds(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every run of bytes where ``inside`` holds, by default all but
+    space and \\t to \\r; runs end with their text."""
+    inside = (data != 32) & ((data < 9) | (data > 13)) if inside is None else inside
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
