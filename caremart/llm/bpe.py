@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -367,9 +367,16 @@ def _text_digest(data: np.ndarray) -> str:
     return hashlib.sha256(data.tobytes().decode("utf-8", "replace").encode()).hexdigest()
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id column, n_tokens, ids): the ids of every whole text and one end id, as little-endian
-    unsigned 16-bit integers."""
+def encode_texts(
+    docs: DataFrame,
+    vocabulary: str,
+    end_id: int,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    place: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+) -> DataFrame:
+    """(id column, n_tokens, ids, place): the ids of every whole text and one end id, as little-endian
+    unsigned 16-bit integers, and what ``place`` makes of all ids and the texts' bounds in them (by default 0)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary)
@@ -379,12 +386,13 @@ def encode_texts(docs: DataFrame, vocabulary: str, end_id: int, id_column: str =
             own[np.arange(len(ids)) + np.repeat(np.arange(part.num_rows), np.diff(bounds))] = ids
             bounds = bounds + np.arange(len(bounds))
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(np.diff(bounds)), binary_rows(own, bounds)], names=["id", "n_tokens", "ids"]
+                [part.column("id"), pa.array(np.diff(bounds)), binary_rows(own, bounds), pa.array(place(own, bounds) if place else np.zeros(part.num_rows, np.int64))],
+                names=["id", "n_tokens", "ids", "place"],
             )
 
     kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.selectExpr(f"`{id_column}` AS id", f"`{text_column}` AS text")
-    return rows.mapInArrow(run, f"id {kind}, n_tokens long, ids binary").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(run, f"id {kind}, n_tokens long, ids binary, place long").withColumnRenamed("id", id_column)
 
 
 def binary_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

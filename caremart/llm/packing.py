@@ -59,8 +59,8 @@ def document_keys(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     sizes = np.maximum(np.diff(bounds), 1)
     cells = np.empty((len(bounds) - 1, DIMENSIONS), np.int64)
     for k in range(DIMENSIONS):
-        signs = (mix(places * np.uint64(DIMENSIONS) + np.uint64(k + 1)) & np.uint64(1)).astype(np.int64) * 2 - 1
-        sums = np.concatenate([[0], np.cumsum(signs[ids])])
+        signs = (mix(places * np.uint64(DIMENSIONS) + np.uint64(k + 1)) & np.uint64(1)).astype(np.int8) * 2 - 1
+        sums = np.concatenate([[0], np.cumsum(signs.astype(np.int8)[ids], dtype=np.int64)])
         mean = (sums[bounds[1:]] - sums[bounds[:-1]]) / sizes
         cells[:, k] = np.clip((mean + 0.5) * (1 << CURVE_BITS), 0, (1 << CURVE_BITS) - 1)
     return hilbert_keys(cells, CURVE_BITS)
@@ -91,14 +91,8 @@ def pack_documents(
     if length & length - 1:
         raise ValueError("length must be a power of two")
     kind = docs.schema[id_column].dataType.simpleString()
-    tokens = encode_texts(docs, vocabulary, end_id, id_column).withColumnRenamed(id_column, "id")
-
-    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in slices(batches, "ids", BATCH_BYTES):
-            ids, bounds = binary_ids(b.column("ids"))
-            yield pa.RecordBatch.from_arrays([b.column("id"), pa.array(document_keys(ids, bounds)), b.column("ids")], names=["id", "place", "ids"])
-
-    placed = materialize(spark, tokens.mapInArrow(place, f"id {kind}, place long, ids binary"), "packing")
+    tokens = encode_texts(docs, vocabulary, end_id, id_column, place=document_keys).withColumnRenamed(id_column, "id")
+    placed = materialize(spark, tokens.select("id", "place", "ids"), "packing")
     ordered = placed.repartitionByRange("place", "id").sortWithinPartitions("place", "id", "ids")
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

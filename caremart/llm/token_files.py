@@ -130,7 +130,7 @@ def write_token_files(
     in the order of their tokens.  An empty table gives files without rows.
     """
     kind = docs.schema[id_column].dataType.simpleString()
-    tokens = materialize(spark, encode_texts(docs, vocabulary, end_id, id_column).withColumnRenamed(id_column, "id"), "token-ids")
+    tokens = materialize(spark, encode_texts(docs, vocabulary, end_id, id_column).drop("place").withColumnRenamed(id_column, "id"), "token-ids")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << 16, np.int64)
