@@ -73,8 +73,11 @@ def flag_priority(c: ColumnOrName) -> Column:
 
 
 def render_timestamp_text(c: ColumnOrName) -> Column:
-    """Render a wall-clock time as 'YYYY-MM-DD HH:MM:SS.mmm' (fraction truncated)."""
-    return F.date_format(_c(c), "yyyy-MM-dd HH:mm:ss.SSS")
+    """Render a wall-clock time as 'YYYY-MM-DD HH:MM:SS.mmm' (fraction truncated).
+
+    The text comes from the cast, which shifts no ``timestamp_ntz`` to the session's zone."""
+    parts = F.split(_c(c).cast("string"), r"\.")
+    return F.concat(parts[0], F.lit("."), F.rpad(F.substring(F.coalesce(F.get(parts, F.lit(1)), F.lit("")), 1, 3), 3, "0"))
 
 
 def render_text(c: ColumnOrName, dtype: T.DataType | None = None) -> Column:
@@ -87,9 +90,11 @@ def render_text(c: ColumnOrName, dtype: T.DataType | None = None) -> Column:
 # Accepted text layouts of a wall-clock time: ISO date with optional clock time
 # ('T' or space separator, optional fraction) and optional trailing zone offset,
 # all-digit epoch seconds, and US 'MM/DD/YYYY' dates.
-_ISO_TIME = r"^(\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?)(?:Z|[+-]\d{2}(?::?\d{2})?)?$"
-_US_DATE = r"^(\d{2})/(\d{2})/(\d{4})$"
-_EPOCH = r"^\d{1,12}$"
+_ISO_TIME = r"^(\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?)(?:Z|[+-]\d{2}(?::?\d{2})?)?\z"
+_US_DATE = r"^(\d{2})/(\d{2})/(\d{4})\z"
+_EPOCH = r"^\d+\z"
+# The last second that fits a timestamp, which counts microseconds in 64 bits.
+_LAST_SECOND = 2**63 // 10**6 - 1
 _EPOCH_ZERO = "1970-01-01 00:00:00"
 
 
@@ -103,7 +108,9 @@ def parse_text_timestamp(c: ColumnOrName) -> Column:
     """
     s = _c(c)
     iso = F.regexp_replace(s, _ISO_TIME, "$1")
-    epoch = F.timestamp_add("SECOND", s.try_cast("bigint"), F.lit(_EPOCH_ZERO).cast("timestamp_ntz"))
+    seconds = s.try_cast("bigint")
+    seconds = F.when(seconds <= _LAST_SECOND, seconds)
+    epoch = F.timestamp_add("SECOND", seconds, F.lit(_EPOCH_ZERO).cast("timestamp_ntz"))
     us = F.regexp_replace(s, _US_DATE, "$3-$1-$2")
     return (
         F.when(s.rlike(_EPOCH), epoch)

@@ -39,6 +39,7 @@ from caremart.plans import presence as pres
 from caremart.plans import staff
 from caremart.sources import fs
 from caremart.sources.tables import (
+    materialize,
     publish_view,
     read_raw,
     read_table,
@@ -171,12 +172,13 @@ def admissions_filter_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def discharges_by_location_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly fact discharges per facility and discharge type."""
-    return adm.discharges_by_location_month(admissions_fact_plan(spark, base_dir))
+    return adm.discharges_by_location_month(adm.latest_discharges(_admissions(spark, base_dir), _locations(spark, base_dir)))
 
 
 def chart_audit_sample(spark: SparkSession, base_dir: str, k: int = 20, seed: int = 7) -> DataFrame:
     """A reproducible random sample of up to ``k`` fact rows per facility for chart review."""
-    return adm.chart_audit_sample(admissions_fact_plan(spark, base_dir), k=k, seed=seed)
+    latest = adm.latest_discharges(_admissions(spark, base_dir), _locations(spark, base_dir))
+    return adm.chart_audit_sample(latest, k=k, seed=seed)
 
 
 def admissions_unknown_locations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -272,18 +274,26 @@ def facilities_without_zone(spark: SparkSession, base_dir: str) -> DataFrame:
     return pres.facilities_without_zone(spark, _locations(spark, base_dir))
 
 
-def _presence_hours(spark, base_dir):
-    return pres.presence_hours(spark, read_table(spark, base_dir, "staff_presence"), _locations(spark, base_dir))
+def _presence_hours(spark, base_dir, start=None, end=None):
+    return pres.presence_hours(spark, read_table(spark, base_dir, "staff_presence"), _locations(spark, base_dir), start, end)
 
 
-def staff_hours_per_day(spark: SparkSession, base_dir: str, start=DATA_START, end=DATA_END) -> DataFrame:
-    """Clean site-local presence hours per staff member divided by weekdays in [start, end]."""
-    return pres.staff_hours_per_day(_presence_hours(spark, base_dir), start, end)
+def staff_hours_per_day(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    """Clean site-local presence hours per staff member divided by weekdays in [start, end].
+
+    A side that is not given reaches as far as the reporting years do, or the
+    events themselves where they go beyond."""
+    if start is None or end is None:
+        seen = read_table(spark, base_dir, "staff_presence").agg(F.min("ts").cast("date"), F.max("ts").cast("date")).first()
+        start = start or min(DATA_START, seen[0] or DATA_START)
+        end = end or max(DATA_END, seen[1] or DATA_END)
+    return pres.staff_hours_per_day(_presence_hours(spark, base_dir, start, end), start, end)
 
 
 def staff_hours_last_5_weekdays(spark: SparkSession, base_dir: str, as_of=DATA_END) -> DataFrame:
     """Clean presence hours per staff member on each of the last five weekdays."""
-    return pres.staff_hours_last_weekdays(_presence_hours(spark, base_dir), as_of, 5)
+    first = min(pres.last_weekdays(dt.date.fromisoformat(str(as_of)[:10]), 5))
+    return pres.staff_hours_last_weekdays(_presence_hours(spark, base_dir, first, as_of), as_of, 5)
 
 
 def presence_without_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -357,6 +367,10 @@ def conform_contract_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw users cast to the staged-users contract, listing per row the fields
     whose non-NULL input does not fit."""
     raw = _users_raw(spark, base_dir)
+    expected = {f"{c}_table_users" for c in ["id", "email", "name", "title", "role", "isactive", "updated_at"]}
+    if set(raw.columns) != expected:
+        missing, extra = sorted(expected - set(raw.columns)), sorted(set(raw.columns) - expected)
+        raise ValueError(f"table_users does not have its declared columns: missing {missing}, extra {extra}")
     staged = raw.select(
         F.col("id_table_users").alias("user_id"),
         clean_lower("email_table_users").alias("email"),
@@ -387,12 +401,13 @@ def staff_history_initial(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN
 
 
 def snapshot_run(spark: SparkSession, history: DataFrame, users_raw: DataFrame, assign_raw: DataFrame,
-                 run_ts, out_path: str) -> DataFrame:
+                 run_ts, out_path: str, strict: bool = False) -> DataFrame:
     """Apply one nightly snapshot to a stored history and write the result to
     ``out_path``, a new location (an existing one is refused, never replaced).
     Rerunning with the same inputs to another new location gives the same
-    result."""
-    source = staff.staff_valid_from_raw(users_raw, assign_raw).select("staff_id", *HISTORY_TRACKED)
+    result.  With ``strict`` an unknown active-flag text fails the run before
+    its history is finished."""
+    source = staff.staff_valid_from_raw(users_raw, assign_raw, strict).select("staff_id", *HISTORY_TRACKED)
     new = hist.apply_changes(history.select(*HISTORY_COLUMNS), source, "staff_id", HISTORY_TRACKED, run_ts)
     new.write.parquet(out_path)
     return spark.read.parquet(out_path)
@@ -400,30 +415,40 @@ def snapshot_run(spark: SparkSession, history: DataFrame, users_raw: DataFrame,
 
 def staff_snapshot_run(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS, out_path: str | None = None) -> DataFrame:
     """Nightly update of the stored staff history, written to a new location."""
-    stg_users(spark, base_dir)  # contract check of the staged users
-    stg_staff_locations(spark, base_dir)
     path = out_path or scratch_path(spark, "staff_history")
-    return snapshot_run(spark, _history(spark, base_dir), _users_raw(spark, base_dir), _assign_raw(spark, base_dir), run_ts, path)
+    raw = _users_raw(spark, base_dir), _assign_raw(spark, base_dir)
+    return snapshot_run(spark, _history(spark, base_dir), *raw, run_ts, path, strict=True)
 
 
 def staff_history_replay(spark: SparkSession, base_dir: str, run_times=None, out_dir: str | None = None) -> DataFrame:
     """Rebuild the staff history by replaying the snapshot at past run times.
 
     Each run sees only the extract rows whose update time parses to a time at
-    or before it.  The history after run i is written once to a new attempt
-    folder under ``out_dir/run=i``; a replay that stopped resumes after the
-    last run with a finished attempt, and an unfinished attempt is left aside,
-    not overwritten.
+    or before it.  The history after a run is written once to a new
+    attempt folder under ``out_dir/run=<run time>``.  A run with a finished
+    attempt is not repeated, and the first run goes on from the newest earlier
+    one, so run times may come in parts.  An unfinished attempt is left aside.
+    Without run times the replay has one each quarter, and one at the newest
+    update where that is later.
     """
-    if run_times is None:
-        run_times = [dt.datetime(y, m, 1) for y in (2023, 2024, 2025) for m in (4, 7, 10)] + [dt.datetime(2026, 1, 1)]
-    run_times = sorted(run_times)
+    whole_span = run_times is None
+    if whole_span:
+        run_times = [dt.datetime(y, m, 1) for y in (2023, 2024, 2025) for m in (4, 7, 10)] + [DEFAULT_AS_OF]
     root = out_dir or scratch_path(spark, "staff_history_replay")
     users = _users_raw(spark, base_dir).withColumn("__t", parse_text_timestamp("updated_at_table_users"))
     assign = _assign_raw(spark, base_dir).withColumn("__t", parse_text_timestamp("updated_at_table_stafflocations"))
+    users, assign = (materialize(spark, x, "replay-input") for x in (users, assign))
+    if whole_span:
+        newest = users.select("__t").union(assign.select("__t")).agg(F.max("__t")).first()[0]
+        run_times += [newest] if newest and newest > run_times[-1] else []
     history = None
-    for i, ts in enumerate(run_times):
-        run_dir = f"{root}/run={i:04d}"
+    for ts in sorted(run_times):
+        name = f"run={wall_time(ts):%Y%m%dT%H%M%S%f}"
+        run_dir = f"{root}/{name}"
+        if history is None:
+            earlier = [d for d in sorted(fs.list_dirs(spark, root)) if d.startswith("run=") and d < name]
+            finished = [x for d in earlier if (x := _finished_attempt(spark, f"{root}/{d}"))]
+            history = spark.read.parquet(finished[-1]) if finished else None
         done = _finished_attempt(spark, run_dir)
         if done:
             history = spark.read.parquet(done)
@@ -441,6 +466,11 @@ def staff_history_replay(spark: SparkSession, base_dir: str, run_times=None, out
     return history
 
 
+def wall_time(ts) -> dt.datetime:
+    """A run time given as a datetime or ISO text."""
+    return ts if isinstance(ts, dt.datetime) else dt.datetime.fromisoformat(str(ts))
+
+
 def _finished_attempt(spark: SparkSession, run_dir: str) -> str | None:
     """The first attempt under ``run_dir`` whose write completed, if any."""
     for name in fs.list_dirs(spark, run_dir):
@@ -618,6 +648,8 @@ def duplicate_source_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = []
     for t in ["admissions", "census", "users", "stafflocations"]:
         raw = read_raw(spark, base_dir, t)
+        if t == "census":  # replays of a census row share its loader key and version
+            raw = raw.select("table_census_precog_key", "precog_delta_version_table_census")
         groups = raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("__n"))
         parts.append(
             groups.agg(F.sum("__n").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows")).select(
@@ -646,14 +678,19 @@ def quality_checks(spark: SparkSession, base_dir: str) -> list[q.Check]:
     """The project's declared checks over staged, intermediate and mart tables."""
     C = q.Check
     tf = [True, False]
+
+    def built(df: DataFrame) -> DataFrame:
+        """Written once, so that each check reads the table and not its sources."""
+        return materialize(spark, df, "checked-table")
+
     sa = _admissions(spark, base_dir)
-    ss = staff.stage_staff_locations(_assign_raw(spark, base_dir))
-    su = staff.stage_users(_users_raw(spark, base_dir), strict=False)
-    dedup = staff.staff_facilities_dedup(ss)
-    primary = staff.staff_primary_facility(dedup)
-    current = staff.users_current(su)
-    valid = staff.staff_valid(primary, current)
-    orphans = staff.staff_facilities_orphans(primary, current)
+    ss = built(staff.stage_staff_locations(_assign_raw(spark, base_dir)))
+    su = built(staff.stage_users(_users_raw(spark, base_dir), strict=False))
+    dedup = built(staff.staff_facilities_dedup(ss))
+    primary = built(staff.staff_primary_facility(dedup))
+    current = built(staff.users_current(su))
+    valid = built(staff.staff_valid(primary, current))
+    orphans = built(staff.staff_facilities_orphans(primary, current))
     dim = hist.current_versions(_history(spark, base_dir))
     return [
         q.not_null_check("stg_admissions", sa, "id"),
@@ -705,8 +742,6 @@ def source_test_suite(spark: SparkSession, base_dir: str, out_path: str | None =
 
 # --- housekeeping ----------------------------------------------------------
 
-PROJECT_DATABASE = "ANALYTICS"
-PROJECT_PACKAGE = "analytics"
 DEVELOPER_SCHEMA_SUFFIXES = ["staging", "int", "marts", "snapshots"]
 CLEANUP_KINDS = ["BASE TABLE", "VIEW", "MATERIALIZED VIEW"]
 
@@ -716,14 +751,26 @@ def cleanup_allowlist_keys(spark: SparkSession, base_dir: str, inline_keys=()) -
     return exempt_keys(spark, list(inline_keys), read_table(spark, base_dir, "cleanup_allowlist"))
 
 
-def dev_cleanup_report(spark: SparkSession, base_dir: str, database: str = PROJECT_DATABASE,
+def _only_value(df: DataFrame, column: str) -> str:
+    """The one value of a column; several or none are an error."""
+    found = [r[0] for r in df.select(column).dropna().distinct().limit(2).collect()]
+    if len(found) != 1:
+        raise ValueError(f"{column} has {'several values' if found else 'no value'}; name the one that is meant")
+    return found[0]
+
+
+def dev_cleanup_report(spark: SparkSession, base_dir: str, database: str | None = None,
                        schemas=None, kinds=CLEANUP_KINDS, inline_keys=(),
-                       package: str = PROJECT_PACKAGE) -> DataFrame:
+                       package: str | None = None) -> DataFrame:
     """Objects left in developer schemas that the project no longer expects and
     nobody exempted.  With ``schemas`` None every developer schema (one ending
-    in a standard layer suffix) is in scope."""
-    live = read_table(spark, base_dir, "warehouse_objects").select("schema_name", "name", "kind")
+    in a standard layer suffix) is in scope.  The database is by default the one
+    that holds the live objects, and the package the one that owns snapshots."""
+    objects = read_table(spark, base_dir, "warehouse_objects")
+    live = objects.select("schema_name", "name", "kind")
     nodes = read_table(spark, base_dir, "manifest_nodes")
+    database = database or _only_value(objects, "database_name")
+    package = package or _only_value(nodes.filter("resource_type = 'snapshot'"), "package_name")
     expected = nodes.filter(
         (F.col("database_name") == database)
         & (F.col("package_name") == package)
@@ -733,6 +780,43 @@ def dev_cleanup_report(spark: SparkSession, base_dir: str, database: str = PROJE
     return reconcile_inventory(live, expected, exempt, schemas, kinds, DEVELOPER_SCHEMA_SUFFIXES)
 
 
+# --- reports for managers, billing and analysts ------------------------------
+
+
+def staff_presence_hourly(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the hourly presence fact, the source of the hours figures and the managers' dashboard."""
+    hourly = pres.presence_hourly(spark, read_table(spark, base_dir, "staff_presence"), _locations(spark, base_dir))
+    path = out_path or scratch_path(spark, "staff_presence_hourly")
+    hourly.write.parquet(path)
+    return publish_view(spark.read.parquet(path), "staff_presence_hourly")
+
+
+def facility_coverage_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Patients against staff present, per facility and day, to find days with too few staff."""
+    return pres.facility_coverage(spark, _census(spark, base_dir), read_table(spark, base_dir, "staff_presence"), _locations(spark, base_dir))
+
+
+def therapist_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Caseload, patient-days and presence hours side by side, per staff member and month."""
+    return pres.scorecard(_history(spark, base_dir), _census(spark, base_dir), _presence_hours(spark, base_dir))
+
+
+def census_after_discharge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Episodes whose census goes on after discharge, with what was billed since, to correct accounts."""
+    return cen.census_after_discharge(_admissions(spark, base_dir), _census(spark, base_dir))
+
+
+def episode_census_payor_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The payer in force on each census day of an episode, for billing audits."""
+    return cen.payor_timeline(_census(spark, base_dir))
+
+
+def masked_admissions(spark: SparkSession, base_dir: str, secret: str | None = None, min_patients: int = 10) -> DataFrame:
+    """Admissions for analysts, without anything that names a patient.
+
+    Without a secret each call makes a new one, so its keys fit no other run."""
+    return adm.masked_admissions(_admissions(spark, base_dir), secret or uuid.uuid4().hex, min_patients)
+
 
 # --- learned jobs ----------------------------------------------------------
 

@@ -11,6 +11,8 @@ but one row away.  The result is one of the rows the unreduced form allows.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -121,6 +123,13 @@ def _attach_location_and_census(adm: DataFrame, locations: DataFrame, census: Da
     return lookup_left(with_cen, location_names(locations), "location_id", "id", {"name": "location_name"})
 
 
+def latest_discharges(adm: DataFrame, locations: DataFrame) -> DataFrame:
+    """The rows of the admissions fact with facility names but without payer and
+    counsellor, for reports that use neither; the census is not read."""
+    latest = best_per_key(adm.filter(real_discharge_filter()), ["episode_id"], latest_discharge_order())
+    return lookup_left(latest, location_names(locations), "location_id", "id", {"name": "location_name"})
+
+
 def admissions_fact(adm: DataFrame, locations: DataFrame, census: DataFrame, legacy: bool = False) -> DataFrame:
     """The admissions fact from staged admissions, locations and census.
 
@@ -262,3 +271,20 @@ def open_episodes_without_census(adm: DataFrame, census: DataFrame, as_of) -> Da
         .filter(~F.coalesce(F.col("recent"), F.lit(False)))
         .select("episode_id", "last_census_day")
     )
+
+
+def masked_admissions(adm: DataFrame, secret: str, min_patients: int = 10) -> DataFrame:
+    """Admissions with a keyed code for the patient record number and without names.
+
+    The code is an HMAC-SHA-256: nobody without the secret can work it out for a
+    known number.  A discharge reason is free text that may name a patient, so
+    it stays only where at least ``min_patients`` patients share it word for word."""
+    block = secret.encode() if len(secret.encode()) <= 64 else hashlib.sha256(secret.encode()).digest()
+    inner, outer = (bytearray(b ^ pad for b in block.ljust(64, b"\0")) for pad in (0x36, 0x5C))
+    digest = F.unhex(F.sha2(F.concat(F.lit(inner), F.col("mrn").cast("binary")), 256))
+    shared = adm.filter("dcreason IS NOT NULL").groupBy("dcreason").agg(F.count_distinct("mrn").alias("patients"))
+    shared = shared.filter(F.col("patients") >= min_patients).select(F.col("dcreason").alias("__reason"))
+    return adm.join(shared, F.col("dcreason") == F.col("__reason"), "left").select(
+        "id", "episode_id", F.sha2(F.concat(F.lit(outer), digest), 256).alias("patient_key"), "program", "datedischarge", "dctype",
+        F.col("__reason").alias("dcreason"), "location_id", "eie", "updated_at",
+    )

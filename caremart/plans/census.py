@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from caremart.functions.columns import month_start
 from caremart.operators.rows import best_per_key
+from caremart.plans.admissions import real_discharge_filter
 from caremart.operators.sketches import frequent_items
 from caremart.operators.sweep import range_partitioned, running_max
 
@@ -30,14 +31,14 @@ def episode_stays(census: DataFrame, with_program: bool = False, with_rows: bool
     the smallest MRN and, with ``with_rows``, distinct census rows (replays
     count once).
 
-    Only the row count needs whole rows; without it the scan reads just the
-    episode, MRN, day (and program) columns, and duplicates cannot change the
-    other figures."""
+    Replays of a row share its loader key and version, so the count needs these
+    two columns and no others; duplicates cannot change the other figures."""
+    program = ["pgmname"] if with_program else []
     rows = census.filter(F.col("episode_id").isNotNull())
     if with_rows:
-        rows = rows.dropDuplicates()
+        rows = rows.select("episode_id", "mrn", "datedoc", *program, "table_census_precog_key", "precog_delta_version").distinct()
     else:
-        rows = rows.select("episode_id", "mrn", "datedoc", *(["pgmname"] if with_program else []))
+        rows = rows.select("episode_id", "mrn", "datedoc", *program)
     aggs = [
         F.min("mrn").alias("mrn"),
         F.min("datedoc").alias("first_day"),
@@ -275,3 +276,25 @@ def episode_payor_days(census: DataFrame) -> DataFrame:
     return rows.groupBy("episode_id", "payor").agg(
         F.count_distinct("datedoc").alias("days"), F.min("datedoc").alias("first_day"), F.max("datedoc").alias("last_day")
     )
+
+
+def payor_timeline(census: DataFrame) -> DataFrame:
+    """One row per episode and census day with the payer that its current rows name.
+
+    Of several the one updated last counts, then the smallest; a NULL payer gives way to any other."""
+    rows = current_census(census.select("table_census_precog_key", "precog_delta_version", "episode_id", "datedoc", "payor", "updated_at"))
+    order = [F.col("payor").isNull().asc(), F.col("updated_at").desc_nulls_last(), F.col("payor").asc()]
+    return best_per_key(rows.filter("episode_id IS NOT NULL AND datedoc IS NOT NULL"), ["episode_id", "datedoc"], order).select(
+        "episode_id", "datedoc", "payor"
+    )
+
+
+def census_after_discharge(admissions: DataFrame, census: DataFrame) -> DataFrame:
+    """Discharged episodes with later days in the current census: the last of them, how many, and what they billed."""
+    kept = admissions.filter(real_discharge_filter() & F.col("episode_id").isNotNull())
+    ends = kept.groupBy("episode_id").agg(F.max("datedischarge").alias("datedischarge"), F.count_if(F.col("datedischarge").isNull()).alias("open"))
+    rows = current_census(census.select("table_census_precog_key", "precog_delta_version", "episode_id", "datedoc", "billedamount"))
+    later = rows.join(ends.filter("open = 0"), "episode_id").filter("datedoc > datedischarge")
+    return later.groupBy("episode_id", "datedischarge").agg(
+        F.max("datedoc").alias("last_census_day"), F.count_distinct("datedoc").alias("days_after"), F.sum("billedamount").alias("billed_after")
+    )

@@ -5,7 +5,8 @@ WITH live AS (
     AND upper(kind) IN ('BASE TABLE', 'VIEW', 'MATERIALIZED VIEW')),
 exp AS (
   SELECT upper(schema_name) AS s, upper(coalesce(alias, name)) AS n FROM manifest_nodes
-  WHERE database_name = 'ANALYTICS' AND package_name = 'analytics' AND resource_type IN ('model', 'snapshot')),
+  WHERE database_name IN (SELECT database_name FROM warehouse_objects)
+    AND package_name IN (SELECT package_name FROM manifest_nodes WHERE resource_type = 'snapshot') AND resource_type IN ('model', 'snapshot')),
 ex AS (SELECT upper(schema_name) || '.' || upper(object_name) AS key FROM cleanup_allowlist)
 SELECT s AS schema_name, n AS name, k AS kind FROM live
 WHERE NOT EXISTS (SELECT 1 FROM exp WHERE exp.s = live.s AND exp.n = live.n)

@@ -242,13 +242,14 @@ def train_name_matcher(census: DataFrame, staff_keys: DataFrame):
 
 def best_matches(model, names: DataFrame, staff_keys: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The best-scoring staff member per name key, when its score clears the
-    threshold; one row per key that has a match."""
+    threshold; one row per key that has a match.  Where two staff members score
+    best alike, the name fits both and stays unmatched."""
     scored = model.transform(pair_features(candidate_pairs(names, staff_keys)))
     scored = scored.withColumn("score", _positive_probability())
-    best = best_per_key(
-        scored.select("key", "staff_id", "score"), ["key"], [F.col("score").desc(), F.col("staff_id").asc()]
-    )
-    return best.filter(F.col("score") >= threshold)
+    each = scored.groupBy("key", "staff_id").agg(F.max("score").alias("score")).filter(F.col("score") >= threshold)
+    top = each.groupBy("key").agg(F.max("score").alias("top"))
+    best = each.join(top, "key").filter(F.col("score") == F.col("top")).groupBy("key")
+    return best.agg(F.min("staff_id").alias("staff_id"), F.max("score").alias("score"), F.count("*").alias("n")).filter("n = 1").drop("n")
 
 
 def counsellor_matches(census: DataFrame, users: DataFrame, dim: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from caremart.functions.columns import week_start_monday
 from caremart.operators.rows import best_per_key
+from caremart.plans.census import current_census
 
 WORK_START_HOUR = 8
 WORK_END_HOUR = 20  # exclusive
@@ -52,14 +53,25 @@ def facilities_without_zone(spark: SparkSession, locations: DataFrame) -> DataFr
     ).select("id", "name", "tz", F.when(F.col("tz").isNull(), F.lit("missing")).otherwise(F.lit("unknown")).alias("reason"))
 
 
-def presence_hours(spark: SparkSession, presence: DataFrame, locations: DataFrame) -> DataFrame:
+def presence_hours(spark: SparkSession, presence: DataFrame, locations: DataFrame, start=None, end=None) -> DataFrame:
     """Distinct (staff_id, day, hour) in site-local time, 08:00-20:00, from
-    clean events at facilities with a known zone."""
+    clean events at facilities with a known zone.
+
+    With ``start`` or ``end`` only days in that range count, and the scan skips
+    events more than a day outside it, since no zone is farther from UTC."""
+    day = F.col("day")
+    if start is not None:
+        presence = presence.filter(F.col("ts") >= F.lit(str(_date(start) - dt.timedelta(days=1))).cast("timestamp_ntz"))
+    if end is not None:
+        presence = presence.filter(F.col("ts") < F.lit(str(_date(end) + dt.timedelta(days=2))).cast("timestamp_ntz"))
+    in_range = (day >= F.lit(_date(start)) if start is not None else F.lit(True)) & (
+        day <= F.lit(_date(end)) if end is not None else F.lit(True)
+    )
     ev = presence.filter(F.col("is_clean") & F.col("facility_id").isNotNull()).select("staff_id", "facility_id", "ts")
     located = ev.join(facility_zones(spark, locations), "facility_id")
     local = F.convert_timezone(F.lit("UTC"), F.col("tz"), F.col("ts"))
     hours = located.select("staff_id", F.to_date(local).alias("day"), F.hour(local).alias("hour"))
-    return hours.filter((F.col("hour") >= WORK_START_HOUR) & (F.col("hour") < WORK_END_HOUR)).distinct()
+    return hours.filter(in_range & (F.col("hour") >= WORK_START_HOUR) & (F.col("hour") < WORK_END_HOUR)).distinct()
 
 
 def weekdays_between(start: dt.date, end: dt.date) -> int:
@@ -160,3 +172,51 @@ def late_arrivals(audits: DataFrame, late_hours: int = 24) -> DataFrame:
         F.count_if(late).alias("late"),
         F.max(delay).cast("bigint").alias("max_delay_seconds"),
     )
+
+
+def presence_hourly(spark: SparkSession, presence: DataFrame, locations: DataFrame) -> DataFrame:
+    """Audits and clean audits per staff member, facility and site-local hour; repeated events count once."""
+    events = presence.select("audit_id", "staff_id", "facility_id", "ts", "is_clean")
+    located = events.join(facility_zones(spark, locations), "facility_id")
+    local = F.convert_timezone(F.lit("UTC"), F.col("tz"), F.col("ts"))
+    clean = F.when(F.col("is_clean"), F.col("audit_id"))
+    return located.groupBy("staff_id", "facility_id", F.to_date(local).alias("day"), F.hour(local).alias("hour")).agg(
+        F.count_distinct("audit_id").alias("audits"), F.count_distinct(clean).alias("clean_audits")
+    )
+
+
+def facility_coverage(spark: SparkSession, census: DataFrame, presence: DataFrame, locations: DataFrame) -> DataFrame:
+    """Patients in the current census and staff with clean audits in working hours, per facility and day.
+
+    Facilities without a known time zone have no local day and are left out."""
+    hourly = presence_hourly(spark, presence.filter("is_clean"), locations)
+    working = hourly.filter((F.col("hour") >= WORK_START_HOUR) & (F.col("hour") < WORK_END_HOUR))
+    there = working.groupBy("facility_id", "day").agg(F.count_distinct("staff_id").alias("staff_present"))
+    rows = current_census(census.select("table_census_precog_key", "precog_delta_version", "location_id", "datedoc", "episode_id"))
+    patients = rows.filter("datedoc IS NOT NULL AND episode_id IS NOT NULL").groupBy(
+        F.col("location_id").alias("facility_id"), F.col("datedoc").alias("day")
+    ).agg(F.count_distinct("episode_id").alias("patients"))
+    named = best_per_key(
+        locations.select(F.col("id").alias("facility_id"), F.col("name").alias("location_name"), "tz").filter(F.col("tz").isin(known_zones(spark))),
+        ["facility_id"], [F.col("tz").asc(), F.col("location_name").asc_nulls_last()],
+    ).drop("tz")
+    both = patients.join(there, ["facility_id", "day"], "full").na.fill(0, ["patients", "staff_present"]).join(named, "facility_id")
+    return both.filter("patients > 0 OR staff_present > 0").select(
+        "facility_id", "day", "location_name", "patients", "staff_present",
+        F.try_divide(F.col("patients").cast("double"), F.col("staff_present").cast("double")).alias("patients_per_staff"),
+    )
+
+
+def scorecard(history: DataFrame, census: DataFrame, hours: DataFrame) -> DataFrame:
+    """Episodes, patient-days and presence hours per staff member of the dimension and month."""
+    staff = best_per_key(history.filter("valid_to IS NULL"), ["staff_id"], [F.col("valid_from").desc_nulls_last()])
+    days = census.select("staff_id", "episode_id", "datedoc").dropna().distinct()
+    load = days.groupBy("staff_id", F.trunc("datedoc", "month").alias("month")).agg(F.count_distinct("episode_id").alias("episodes"), F.count("*").alias("patient_days"))
+    # The same hour at two facilities is one hour of presence.
+    worked = hours.groupBy("staff_id", F.trunc("day", "month").alias("month")).agg(F.count_distinct("day", "hour").alias("hours"))
+    both = load.join(worked, ["staff_id", "month"], "full").na.fill(0, ["episodes", "patient_days", "hours"])
+    weekdays = F.size(F.filter(F.sequence("month", F.last_day("month")), lambda d: F.weekday(d) < 5))
+    return both.join(staff.select("staff_id", "name", "title", "primary_facility_id"), "staff_id").select(
+        "staff_id", "month", "name", "title", "primary_facility_id", "episodes", "patient_days", "hours",
+        (F.col("hours") / weekdays).alias("hours_per_day"),
+    )

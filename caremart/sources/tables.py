@@ -78,6 +78,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     import tempfile
 
+    if not spark.conf.get("spark.master", "local").startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     try:
         sc = spark.sparkContext
         current = sc._jsc.sc().getCheckpointDir()

@@ -142,9 +142,11 @@ def run_admissions_fact_stream(spark: SparkSession, admissions_path: str, census
     return log.current(spark, FACT_SCHEMA)
 
 
-def admissions_fact_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The admissions fact kept current from the admission and census streams."""
-    root = scratch_path(spark, "admissions_fact_stream")
+def admissions_fact_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The admissions fact kept current from the admission and census streams.
+
+    A run with the ``root`` of an earlier one goes on where that stopped."""
+    root = root or scratch_path(spark, "admissions_fact_stream")
     return run_admissions_fact_stream(
         spark,
         table_path(base_dir, "table_admissions"),
@@ -157,23 +159,25 @@ def admissions_fact_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- presence --------------------------------------------------------------
 
-LATE_ACCEPT = "14 days"
 HOURS_SCHEMA = "staff_id bigint, day date, hour int"
+AUDIT_SCHEMA = "audit_id bigint, facility_id bigint, ts timestamp_ntz, recorded_at timestamp_ntz"
 
 
-def presence_hour_updates(spark: SparkSession, presence_stream: DataFrame, locations: DataFrame) -> DataFrame:
-    """New distinct presence hours from the audit stream.
+def _append(updates: DataFrame, checkpoint: str, log: UpsertLog) -> None:
+    """Store every new row under its key.  The log keeps one row for each key, so
+    the stream holds no state, and no row is ever too late to count."""
+    writer = updates.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(lambda df, batch: log.write_batch(df.dropDuplicates(log.keys), batch))
+    writer.trigger(availableNow=True).start().awaitTermination()
+
 
-    Deduplication state per (staff, day, hour) is kept until the event-time
-    watermark passes it; the watermark trails the newest event by the 14 days
-    within which a late audit is still accepted."""
-    ev = presence_stream.withColumn("__et", F.col("ts").cast("timestamp")).withWatermark("__et", LATE_ACCEPT)
-    ev = ev.filter(F.col("is_clean") & F.col("facility_id").isNotNull())
+def presence_hour_updates(spark: SparkSession, presence_stream: DataFrame, locations: DataFrame) -> DataFrame:
+    """Site-local presence hours of the arriving clean audits."""
+    ev = presence_stream.filter(F.col("is_clean") & F.col("facility_id").isNotNull())
     located = ev.join(pres.facility_zones(spark, locations), "facility_id")
     local = F.convert_timezone(F.lit("UTC"), F.col("tz"), F.col("ts"))
-    hours = located.select("staff_id", F.to_date(local).alias("day"), F.hour(local).alias("hour"), "__et")
-    hours = hours.filter((F.col("hour") >= pres.WORK_START_HOUR) & (F.col("hour") < pres.WORK_END_HOUR))
-    return hours.dropDuplicatesWithinWatermark(["staff_id", "day", "hour"]).drop("__et")
+    hours = located.select("staff_id", F.to_date(local).alias("day"), F.hour(local).alias("hour"))
+    return hours.filter((F.col("hour") >= pres.WORK_START_HOUR) & (F.col("hour") < pres.WORK_END_HOUR))
 
 
 def run_presence_hours_stream(spark: SparkSession, presence_path: str, locations: DataFrame, checkpoint: str,
@@ -181,21 +185,16 @@ def run_presence_hours_stream(spark: SparkSession, presence_path: str, locations
     like = spark.read.parquet(presence_path)
     s = _stream(spark, presence_path, like, files_per_batch)
     log = UpsertLog(out_root, ["staff_id", "day", "hour"])
-    prefer_rocksdb_state(spark)
-    writer = (
-        presence_hour_updates(spark, s, locations)
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(log.write_batch)
-    )
-    writer.trigger(availableNow=True).start().awaitTermination()
+    _append(presence_hour_updates(spark, s, locations), checkpoint, log)
     hours = log.current(spark, HOURS_SCHEMA)
     return hours.groupBy("staff_id", "day").agg(F.count(F.lit(1)).alias("hours"))
 
 
-def presence_hours_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running clean presence hours per staff member and local day."""
-    root = scratch_path(spark, "presence_hours_stream")
+def presence_hours_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Running clean presence hours per staff member and local day.
+
+    A run with the ``root`` of an earlier one goes on where that stopped."""
+    root = root or scratch_path(spark, "presence_hours_stream")
     return run_presence_hours_stream(
         spark,
         table_path(base_dir, "staff_presence"),
@@ -205,31 +204,19 @@ def presence_hours_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-LATE_SCHEMA = "facility_id bigint, day date, events bigint, late bigint, max_delay_seconds bigint"
-
-
-def late_arrival_updates(presence_stream: DataFrame) -> DataFrame:
-    """Per facility and event day: audits, late audits and the largest delay.
-
-    Repeated deliveries of an audit are equal rows, so they share their
-    arrival time; deduplication on the audit id keeps state for the same
-    14-day arrival horizon within which files may come out of order."""
-    ev = presence_stream.withColumn("__at", F.col("recorded_at").cast("timestamp")).withWatermark("__at", LATE_ACCEPT)
-    first = ev.dropDuplicatesWithinWatermark(["audit_id"])
-    return pres.late_arrivals(first)
-
-
 def run_late_arrivals_stream(spark: SparkSession, presence_path: str, checkpoint: str, out_root: str,
                              files_per_batch: int | None = None) -> DataFrame:
+    """Store each audit once under its id, then count late ones over all audits so far."""
     like = spark.read.parquet(presence_path)
     s = _stream(spark, presence_path, like, files_per_batch)
-    log = UpsertLog(out_root, ["facility_id", "day"])
-    _run(late_arrival_updates(s), checkpoint, log)
-    return log.current(spark, LATE_SCHEMA)
+    log = UpsertLog(out_root, ["audit_id"])
+    _append(s.select("audit_id", "facility_id", "ts", "recorded_at"), checkpoint, log)
+    return pres.late_arrivals(log.current(spark, AUDIT_SCHEMA))
 
 
-def presence_late_arrivals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How many presence audits arrive late, per facility and day."""
-    root = scratch_path(spark, "presence_late_arrivals_stream")
-    return run_late_arrivals_stream(spark, table_path(base_dir, "staff_presence"), f"{root}/checkpoint", f"{root}/late")
+def presence_late_arrivals_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """How many presence audits arrive late, per facility and day.
 
+    A run with the ``root`` of an earlier one goes on where that stopped."""
+    root = root or scratch_path(spark, "presence_late_arrivals_stream")
+    return run_late_arrivals_stream(spark, table_path(base_dir, "staff_presence"), f"{root}/checkpoint", f"{root}/late")
