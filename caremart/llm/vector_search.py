@@ -11,7 +11,6 @@ there goes with it to all others, which can skip most of their balls at once.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
