@@ -26,11 +26,20 @@ from caremart.sources.tables import materialize
 
 MAX_EXAMPLES, MAX_TERMS, LEAST_CHI2, LEAST_DOCUMENTS = 10_000, 4_096, 40.0, 5
 STEMS = (4, 6)
-BLOCK, NEIGHBOURS = 64, 10
+BLOCK, NEIGHBOURS, SEARCHES = 64, 10, 512
 
 
-def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, term hash and count of every distinct term of every text.
+def _known(terms: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes are among the sorted ``terms``, and where each of those lies."""
+    if not len(terms):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    at = np.minimum(np.searchsorted(terms, term), len(terms) - 1)
+    own = np.flatnonzero(terms[at] == term)
+    return own, at[own]
+
+
+def term_counts(texts: pa.Array, only: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, term hash and count of every distinct term of every text, or of those in the sorted array ``only``.
 
     Terms are runs of letters and digits in lower case (A-Z), and their first 4 and 6 bytes."""
     data, bounds = utf8(texts)
@@ -43,6 +52,9 @@ def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         docs.append(doc[own])
         terms.append(hashes(start[own], start[own] + size) ^ np.uint64(size))
     doc, term = np.concatenate(docs), np.concatenate(terms)
+    if only is not None:
+        own, _ = _known(only, term.view(np.int64))
+        doc, term = doc[own], term[own]
     order = np.lexsort((term, doc))
     doc, term = doc[order], term[order]
     first = np.flatnonzero(np.concatenate([[True], (term[1:] != term[:-1]) | (doc[1:] != doc[:-1])])[: len(term)])
@@ -51,51 +63,68 @@ def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class Examples:
-    """The index.  ``terms`` is sorted; rows of ``weights`` are the examples, in blocks of BLOCK."""
+    """The index.  ``terms`` is sorted; examples are numbered, and BLOCK of them in a row make a block.
+
+    ``postings`` has for each block the terms in it, and term, example and weight of its
+    entries; ``tops`` has the largest weight of each term in each block."""
 
     terms: np.ndarray
     idf: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
-    postings: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
+    postings: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)
     tops: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
     bare: float = 0.5
     scale: tuple[float, float] = (1.0, 0.0)
 
     def vectors(self, doc: np.ndarray, term: np.ndarray, count: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
         """Term numbers and weights (of length 1 together) of each text that has any term of the index."""
-        at = np.minimum(np.searchsorted(self.terms, term), max(0, len(self.terms) - 1))
-        own = np.flatnonzero(self.terms[at] == term) if len(self.terms) else np.zeros(0, np.int64)
-        doc, at, weight = doc[own], at[own], (1 + np.log(count[own])) * self.idf[at[own]]
+        own, at = _known(self.terms, term)
+        doc, weight = doc[own], (1 + np.log(count[own])) * self.idf[at]
         cuts = np.concatenate([[0], np.flatnonzero(doc[1:] != doc[:-1]) + 1, [len(doc)]]) if len(doc) else [0]
         return {int(doc[s]): (at[s:e], weight[s:e] / np.linalg.norm(weight[s:e])) for s, e in zip(cuts[:-1], cuts[1:], strict=True)}
 
     def index(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        """Build postings: for each term the examples that hold it and their weights, and the largest per block."""
-        row = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
-        term, weight = (np.concatenate([v[k] for v in vectors]) if vectors else np.zeros(0, int) for k in (0, 1))
-        order = np.argsort(term, kind="stable")
-        ends = np.searchsorted(term[order], np.arange(len(self.terms) + 1))
-        self.postings = [(row[order[s:e]], weight[order[s:e]]) for s, e in zip(ends[:-1], ends[1:], strict=True)]
-        self.tops = np.zeros((len(self.terms), -(-len(vectors) // BLOCK)))
-        np.maximum.at(self.tops, (term, row // BLOCK), weight)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Examples of the highest cosine, ties to the earlier example, and their cosines; only those over 0."""
-        bounds = weights @ self.tops[terms]
-        rows, scores = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(scores) == count and bounds[block] < scores[-1] - 1e-9:
-                break
-            own = np.zeros(BLOCK)
-            for t, w in zip(terms, weights, strict=True):
-                held, value = self.postings[t]
-                low, high = np.searchsorted(held, [block * BLOCK, (block + 1) * BLOCK])
-                own[held[low:high] - block * BLOCK] += w * value[low:high]
-            hit = np.flatnonzero(own)
-            rows, scores = np.concatenate([rows, hit + block * BLOCK]), np.concatenate([scores, own[hit]])
-            best = np.lexsort((rows, -scores.round(9)))[:count]
-            rows, scores = rows[best], scores[best]
+        """Build the postings of each block, and the largest weight of each term in it."""
+        self.postings, self.tops = [], np.zeros((len(self.terms), -(-len(vectors) // BLOCK)))
+        for block in range(self.tops.shape[1]):
+            part = vectors[block * BLOCK : (block + 1) * BLOCK]
+            term, weight = (np.concatenate([v[k] for v in part]) for k in (0, 1))
+            held, at = np.unique(term, return_inverse=True)
+            self.postings.append((held, at, np.repeat(np.arange(len(part)), [len(t) for t, _ in part]), weight))
+            np.maximum.at(self.tops[:, block], term, weight)
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each vector the examples of the highest cosine, ties to the earlier example, and their cosines; only those over 0."""
+        for start in range(0, len(vectors), SEARCHES):
+            rows, scores = self._search(vectors[start : start + SEARCHES], count)
+            for own, score in zip(rows, scores, strict=True):
+                yield own[score > 0], score[score > 0]
+
+    def _search(self, vectors: list[tuple[np.ndarray, np.ndarray]], count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector visits its blocks from the highest bound down, and those that are at the same block go together.
+
+        A round takes as many blocks as all before it; a block whose bound is under the last score held is left out."""
+        asked = np.zeros((len(vectors), len(self.terms)))
+        for k, (term, weight) in enumerate(vectors):
+            asked[k, term] = weight
+        bounds = asked @ self.tops
+        place = np.argsort(np.argsort(-bounds, axis=1, kind="stable"), axis=1)
+        rows, scores = np.full((len(vectors), count), len(self.ids)), np.zeros((len(vectors), count))
+        low, high = 0, 1
+        while low < len(self.postings):
+            due = (place >= low) & (place < high) & (bounds > 0) & (bounds >= scores[:, -1:] - 1e-9)
+            for block in np.flatnonzero(due.any(0)):
+                own = np.flatnonzero(due[:, block] & (bounds[:, block] >= scores[:, -1] - 1e-9))
+                held, at, row, weight = self.postings[block]
+                dense = np.zeros((len(held), BLOCK))
+                dense[at, row] = weight
+                found = (asked[np.ix_(own, held)] @ dense).round(9)
+                names = np.where(found > 0, block * BLOCK + np.arange(BLOCK), len(self.ids))
+                found, names = np.hstack([scores[own], found]), np.hstack([rows[own], names])
+                best = np.lexsort((names, -found), axis=1)[:, :count]
+                scores[own], rows[own] = np.take_along_axis(found, best, 1), np.take_along_axis(names, best, 1)
+            low, high = high, 2 * high
         return rows, scores
 
     def vote(self, rows: np.ndarray, scores: np.ndarray) -> float:
@@ -153,10 +182,8 @@ def fit_examples(
     def frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, rows = np.zeros(len(found) + 1, np.int64), 0
         for b in slices(batches):
-            _, term, _ = term_counts(b.column("text"))
-            at = np.searchsorted(found, term)
-            at = at[(at < len(found)) & (found[np.minimum(at, max(0, len(found) - 1))] == term)] if len(found) else at[:0]
-            sums += np.bincount(at, minlength=len(sums))
+            _, term, _ = term_counts(b.column("text"), found)
+            sums += np.bincount(_known(found, term)[1], minlength=len(sums))
             rows += b.num_rows
         sums[-1] = rows
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], names=["k", "n"])
@@ -178,8 +205,7 @@ def fit_examples(
     examples.bare = float((all_labels[bare].sum() + 0.5 * positive / total) / (len(bare) + 0.5))
     examples.index([vectors[k] for k in order])
     votes = []
-    for k, doc in enumerate(order):
-        near, scores = examples.nearest(*vectors[doc], NEIGHBOURS + 1)
+    for k, (near, scores) in enumerate(examples.nearest([vectors[doc] for doc in order], NEIGHBOURS + 1)):
         votes.append(examples.vote(near[near != k][:NEIGHBOURS], scores[near != k][:NEIGHBOURS]))
     votes += [examples.bare] * len(bare)
     examples.scale = _calibration(np.array(votes), np.concatenate([examples.labels, all_labels[bare]]))
@@ -199,8 +225,8 @@ def score_toxicity(docs: DataFrame, examples: Examples, keep: list[str] | None =
     def make() -> Callable[[pa.Array], list[pa.Array]]:
         def score(texts: pa.Array) -> list[pa.Array]:
             votes, evidence = np.full(len(texts), examples.bare), [[]] * len(texts)
-            for k, vector in examples.vectors(*term_counts(texts)).items():
-                rows, scores = examples.nearest(*vector, NEIGHBOURS)
+            vectors = examples.vectors(*term_counts(texts, examples.terms))
+            for k, (rows, scores) in zip(vectors, examples.nearest(list(vectors.values()), NEIGHBOURS), strict=True):
                 votes[k], evidence[k] = examples.vote(rows, scores), [str(i) for i in examples.ids[rows]]
             return [pa.array(examples.calibrated(votes)), pa.array(evidence, pa.list_(pa.string()))]
 

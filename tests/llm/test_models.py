@@ -39,18 +39,20 @@ def test_scores_separate_held_out_documents(spark, labelled):
         assert right > 0.95, label
 
 
-def test_search_in_blocks_is_exact(spark, labelled):
-    docs = labelled.select("doc_id", "text")
-    examples = toxicity.fit_examples(spark, docs, labelled.select("doc_id", "toxic"))
-    for size in (1, 2):
-        terms = examples.terms[:size].argsort()
-        weights = [1.0 / size**0.5] * size
-        sums = Counter()
-        for t, w in zip(terms, weights, strict=True):
-            for row, value in zip(*examples.postings[t], strict=True):
-                sums[int(row)] += w * value
-        expected = sorted(sums, key=lambda k: (-round(sums[k], 9), k))[:10]
-        assert examples.nearest(terms, np.array(weights), 10)[0].tolist() == expected
+def test_search_in_blocks_is_exact():
+    random = np.random.default_rng(3)
+    dense = random.random((700, 40)) * (random.random((700, 40)) < 0.1)
+    dense = dense[dense.any(1)]
+    dense[100:300] = dense[100]  # ties, over several blocks
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    vectors = [(np.flatnonzero(row), row[row > 0]) for row in dense]
+    examples = toxicity.Examples(np.arange(40), np.ones(40), np.arange(len(dense)), np.zeros(len(dense)))
+    examples.index(vectors)
+    cosines = (dense @ dense.T).round(9)
+    for own, (rows, scores) in zip(cosines, examples.nearest(vectors, 10), strict=True):
+        expected = [k for k in np.lexsort((np.arange(len(own)), -own))[:10] if own[k] > 0]
+        assert rows.tolist() == expected
+        assert np.allclose(scores, own[expected])
 
 
 def test_rules(spark, labelled, odd_docs, no_docs):
