@@ -35,6 +35,7 @@ from caremart.operators.rows import best_per_key
 from caremart.operators.sweep import next_value, previous_row, range_partitioned
 from caremart.plans import admissions as adm
 from caremart.plans import census as cen
+from caremart.plans import contracts
 from caremart.plans import presence as pres
 from caremart.plans import staff
 from caremart.sources import fs
@@ -122,13 +123,13 @@ def stg_admissions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stg_locations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Staged locations: every facility field without the table suffix."""
-    return _locations(spark, base_dir)
+    """Staged locations: every facility field without the table suffix, checked against their declared contract."""
+    return q.enforce_contract(_locations(spark, base_dir), T.StructType.fromDDL(contracts.STG_LOCATIONS), "stg_locations")
 
 
 def stg_census(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Staged census: every census field without the table suffix."""
-    return _census(spark, base_dir)
+    """Staged census: every census field without the table suffix, checked against its declared contract."""
+    return q.enforce_contract(_census(spark, base_dir), T.StructType.fromDDL(contracts.STG_CENSUS), "stg_census")
 
 
 def admissions_fact_plan(spark: SparkSession, base_dir: str, legacy: bool = False) -> DataFrame:
@@ -674,7 +675,7 @@ def source_freshness(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) ->
     )
 
 
-def quality_checks(spark: SparkSession, base_dir: str) -> list[q.Check]:
+def quality_checks(spark: SparkSession, base_dir: str, dim: DataFrame | None = None) -> list[q.Check]:
     """The project's declared checks over staged, intermediate and mart tables."""
     C = q.Check
     tf = [True, False]
@@ -691,7 +692,7 @@ def quality_checks(spark: SparkSession, base_dir: str) -> list[q.Check]:
     current = built(staff.users_current(su))
     valid = built(staff.staff_valid(primary, current))
     orphans = built(staff.staff_facilities_orphans(primary, current))
-    dim = hist.current_versions(_history(spark, base_dir))
+    dim = hist.current_versions(_history(spark, base_dir)) if dim is None else dim
     return [
         q.not_null_check("stg_admissions", sa, "id"),
         q.not_null_check("stg_admissions", sa, "dcreason", "warn"),
@@ -732,9 +733,11 @@ def quality_checks(spark: SparkSession, base_dir: str) -> list[q.Check]:
     ]
 
 
-def source_test_suite(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
-    """Grade every declared check and write the report as a table."""
-    report = q.quality_report(quality_checks(spark, base_dir))
+def source_test_suite(spark: SparkSession, base_dir: str, out_path: str | None = None, dim: DataFrame | None = None) -> DataFrame:
+    """Grade every declared check and write the report as a table.
+
+    The staff dimension is ``dim``, or by default that of the stored history."""
+    report = q.quality_report(quality_checks(spark, base_dir, dim))
     path = out_path or scratch_path(spark, "source_test_suite")
     report.write.parquet(path)
     return spark.read.parquet(path)
@@ -844,21 +847,22 @@ def counsellor_name_matcher(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def nightly_refresh(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS, as_of=DEFAULT_AS_OF,
                     out_root: str | None = None) -> DataFrame:
-    """The nightly run: stage and contract-check the extracts, grade the data
-    checks and source freshness, apply the staff snapshot to the stored
-    history, and rebuild the admissions fact and staff dimension.
+    """The nightly run: stage and contract-check the extracts, apply the staff
+    snapshot to the stored history, rebuild the admissions fact and staff
+    dimension, and grade source freshness and the data checks, those of the
+    dimension on the table just built.
 
     Every output goes to a new folder under ``out_root``; the returned table
     lists each step with the rows it wrote and its status.
     """
     root = (out_root or scratch_path(spark, "nightly_refresh")).rstrip("/")
-    stg_admissions(spark, base_dir)  # contract check; the fact reads the raw table itself
+    for check in (stg_admissions, stg_census, stg_locations):
+        check(spark, base_dir)  # contract only; the fact reads the raw tables itself
     # The staff extracts are built as tables: an unknown active-flag text fails
     # the run here, as the staging model would.
     stg_users(spark, base_dir).write.parquet(f"{root}/stg_users")
     stg_staff_locations(spark, base_dir).write.parquet(f"{root}/stg_staff_locations")
 
-    report = source_test_suite(spark, base_dir, f"{root}/test_report")
     fresh = source_freshness(spark, base_dir, as_of)
     fresh.write.parquet(f"{root}/source_freshness")
     history = snapshot_run(spark, _history(spark, base_dir), _users_raw(spark, base_dir), _assign_raw(spark, base_dir),
@@ -867,6 +871,7 @@ def nightly_refresh(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS, a
     dim = hist.current_versions(history).select("staff_id", *HISTORY_TRACKED)
     dim.write.parquet(f"{root}/dim_staff")
     dim = publish_view(spark.read.parquet(f"{root}/dim_staff"), "dim_staff")
+    report = source_test_suite(spark, base_dir, f"{root}/test_report", dim)
 
     def step(name: str, df: DataFrame, status: F.Column) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("rows"), status.alias("status")).select(

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+MERGE_PARTS = 64
+
 
 def _prune(counts: dict, k: int) -> dict:
     if len(counts) <= k:
@@ -63,8 +65,14 @@ def frequent_items(df: DataFrame, group: str, item: str, k: int = 100) -> DataFr
         pa.field("n", pa.int64()),
     ])
     partial = rows.mapInArrow(_summaries(group, item, k, arrow_schema), out_schema)
-    summed = partial.groupBy(group, item).agg(F.sum("n").alias("n"))
-    w = Window.partitionBy(group).orderBy(F.col("n").desc())
-    cut = F.coalesce(F.nth_value("n", k + 1).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-                     F.lit(0))
+    # Merged in parts first, so that the summaries of a large group do not all meet in one task.
+    near = partial.withColumn("_part", F.pmod(F.spark_partition_id(), F.lit(MERGE_PARTS)))
+    return _merged(_merged(near, [group, "_part"], item, k), [group], item, k)
+
+
+def _merged(summaries: DataFrame, keys: list[str], item: str, k: int) -> DataFrame:
+    """Add up the counts of summaries with equal keys and cut each sum back to k items."""
+    summed = summaries.groupBy(*keys, item).agg(F.sum("n").alias("n"))
+    whole = Window.partitionBy(*keys).orderBy(F.col("n").desc()).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cut = F.coalesce(F.nth_value("n", k + 1).over(whole), F.lit(0))
     return summed.withColumn("n", F.col("n") - cut).filter(F.col("n") > 0)

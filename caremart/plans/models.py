@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,11 +19,15 @@ from caremart.functions.columns import normalize_name
 from caremart.operators.rows import best_per_key
 from caremart.operators.sweep import range_partitioned, running_sum
 from caremart.plans import admissions as adm
+from caremart.sources.tables import materialize
 
 # Discharge types (after trimming and lower-casing) that count as an unplanned
 # end of treatment: leaving against medical advice, and losing contact.
 UNPLANNED_DISCHARGE_TYPES = ["ama", "lost contact"]
 
+FIRST_DAYS = 7
+CENSUS_FIELDS = ["payor", "age", "gender", "pgmname", "payortype", "sessionsind", "sessionsgroup", "staff_id", "rate"]
+
 
 def holdout(key: Column, percent: int = 20, seed: int = 17) -> Column:
     """True for a stable ``percent`` share of keys."""
@@ -36,14 +40,19 @@ def _clean_type(c: Column) -> Column:
 
 def episode_features(admissions: DataFrame, census: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per episode: its latest admission row (the fact's ordering,
-    without the fact's filters), facility, outcome label and census features."""
+    without the fact's filters), facility, outcome label and census features.
+
+    The census features cover the first FIRST_DAYS days of the stay only, so that
+    closed and open episodes are described at the same point."""
     rows = admissions.filter(F.col("episode_id").isNotNull())
     latest = best_per_key(rows, ["episode_id"], adm.latest_discharge_order())
     latest = latest.join(
         adm.location_names(locations).withColumnRenamed("id", "location_id").withColumnRenamed("name", "location_name"),
         "location_id", "left",
     )
-    c = census.filter(F.col("episode_id").isNotNull())
+    first_day = F.min("datedoc").over(Window.partitionBy("episode_id"))
+    c = census.filter(F.col("episode_id").isNotNull() & F.col("datedoc").isNotNull()).select("episode_id", "datedoc", *CENSUS_FIELDS)
+    c = c.withColumn("first_day", first_day).filter(F.col("datedoc") < F.date_add("first_day", FIRST_DAYS))
     cf = c.groupBy("episode_id").agg(
         F.count_distinct("datedoc").alias("census_days"),
         F.count_distinct("payor").alias("payors"),
@@ -55,7 +64,7 @@ def episode_features(admissions: DataFrame, census: DataFrame, locations: DataFr
         F.sum("sessionsgroup").alias("sessions_group"),
         F.count_distinct("staff_id").alias("counsellors"),
         F.avg("rate").alias("rate"),
-        F.min("datedoc").alias("first_day"),
+        F.min("first_day").alias("first_day"),
     )
     f = latest.join(cf, "episode_id", "left")
     dctype = _clean_type(F.col("dctype"))
@@ -134,7 +143,8 @@ def discharge_outcome_scores(admissions: DataFrame, census: DataFrame, locations
     held-out share of closed episodes when trained on the rest."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    feats = episode_features(admissions, census, locations)
+    # Written once: the fits, the evaluation and the scoring all read it.
+    feats = materialize(admissions.sparkSession, episode_features(admissions, census, locations), "outcome-features")
     _, held_out = train_outcome_model(feats)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(held_out)
     model = outcome_pipeline().fit(feats.filter(~F.col("is_open")))
