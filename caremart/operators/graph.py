@@ -6,7 +6,7 @@ least halve in this way, so the number of rounds grows with the logarithm of the
 longest chain, and no node ever gathers its neighbours: both steps are a
 grouped minimum and a join.  Each round's links are written to the shared
 checkpoint area, so the plan does not grow and a lost executor repeats one
-round.  Only two sums per round reach the driver.
+round.  Only one count per round reaches the driver.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ def _to_smallest(links: DataFrame) -> DataFrame:
     """Point all larger neighbours of a node at the smallest node among it and its neighbours."""
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _smaller_to_smallest(links: DataFrame) -> DataFrame:
@@ -31,17 +31,20 @@ def _smaller_to_smallest(links: DataFrame) -> DataFrame:
     return moved.union(least.toDF("a", "b")).distinct()
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node either points at one other or is only pointed at.  Links are distinct."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("points"), F.lit(0).alias("centre"))
+    ends = ends.union(links.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("id").agg((F.sum("points") + F.max("centre")).alias("roles"))
+    return not nodes.agg(F.count_if(F.col("roles") > 1)).first()[0]
+
+
 def linked_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """(id, component) for every id in ``links``, two columns of linked ids;
     component is the smallest id that can be reached.  Links with a NULL do not count."""
     pairs = links.toDF("a", "b").dropna().filter("a <> b")
     found = materialize(spark, pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while True:
-        state = found.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if tuple(state) == before:
-            break
-        before = tuple(state)
+    while not _all_stars(found):
         found = materialize(spark, _smaller_to_smallest(_to_smallest(found)), "links")
     return found.union(found.select("b", "b").distinct()).toDF("id", "component")
 
