@@ -10,9 +10,9 @@
 4. Groups are joined again in tiles, now with the sorted shingle hashes, which
    give the exact overlap.
 
-A tile returns the links that connect its documents and not all pairs, since
-those suffice to tell the components; a document already connected is not
-compared again.
+A tile links each document to the first one of its component and does not return
+all pairs, since those links suffice to tell the components; a document already
+connected is not compared again.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremart.llm.text import SpanHashes, map_texts, utf8, window_hashes, word_bounds
+from caremart.llm.text import SpanHashes, map_texts, ragged, utf8, window_hashes, word_bounds
 from caremart.operators.graph import linked_components
 from caremart.sources.tables import materialize
 
@@ -60,8 +60,11 @@ def _fold(maps: np.ndarray, words: int) -> np.ndarray:
     return maps
 
 
-def tile_links(sizes: np.ndarray, maps: list[np.ndarray], percent: int, exact: Callable[[int, int], bool] | None = None) -> list[tuple[int, int]]:
-    """Links that connect the documents of a tile, found from one document to the next.
+def tile_links(sizes: np.ndarray, maps: list[np.ndarray], percent: int, exact: Callable[[int, np.ndarray], np.ndarray] | None = None) -> list[tuple[int, int]]:
+    """Links from the first document of each component of a tile to its others.
+
+    Components are followed from one document to the next.  ``exact`` tells which of
+    the documents that pass the bitmaps are similar to a given one.
 
     100 * overlap >= percent * union means that at most (100 - percent) / (100 +
     percent) of both sizes together differ, and no more bits than that can."""
@@ -72,7 +75,8 @@ def tile_links(sizes: np.ndarray, maps: list[np.ndarray], percent: int, exact: C
         place[widths == w] = np.arange((widths == w).sum())
     left, links = np.argsort(sizes, kind="stable"), []
     while len(left) > 1:
-        todo, left = [left[0]], left[1:]
+        todo, left = [int(left[0])], left[1:]
+        members = todo.copy()
         while todo and len(left):
             i = todo.pop()
             low, high = np.searchsorted(sizes[left], [-(-percent * sizes[i] // 100), 100 * sizes[i] // percent + 1])
@@ -84,14 +88,33 @@ def tile_links(sizes: np.ndarray, maps: list[np.ndarray], percent: int, exact: C
                     apart = np.bitwise_count(_fold(stack[place[band[own]]], common) ^ _fold(maps[i], common)).sum(1)
                     passed[own] = (100 + percent) * apart.astype(np.int64) <= (100 - percent) * (sizes[band[own]] + sizes[i])
             near = band[passed]
-            if exact is not None:
-                near = near[[exact(i, j) for j in near]] if len(near) else near
-            links += [(i, j) for j in near]
-            todo += near.tolist()
-            left = left[~np.isin(left, near)] if len(near) else left
+            if exact is not None and len(near):
+                near = near[exact(i, near)]
+            if len(near):
+                todo += near.tolist()
+                members += near.tolist()
+                left = left[~np.isin(left, near)]
+        first = min(members)
+        links += [(first, j) for j in members if j != first]
     return links
 
 
+def similar_sets(sets: list[np.ndarray], percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function that tells which of some sets are similar to a given one, from the sorted hashes."""
+    sizes = np.array([len(x) for x in sets], np.int64)
+    data, begin = np.concatenate(sets), np.cumsum(sizes) - sizes
+
+    def similar(i: int, others: np.ndarray) -> np.ndarray:
+        values = data[ragged(begin[others], sizes[others])]
+        at = np.minimum(np.searchsorted(sets[i], values), len(sets[i]) - 1)
+        ends = np.cumsum(sizes[others])
+        sums = np.concatenate([[0], np.cumsum(sets[i][at] == values)])
+        both = sums[ends] - sums[ends - sizes[others]]
+        return 100 * both >= percent * (sizes[i] + sizes[others] - both)
+
+    return similar
+
+
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches of whole tiles from rows sorted by the column tile."""
     held: list[pa.RecordBatch] = []
@@ -129,16 +152,12 @@ def _join_tiles(rows: DataFrame, percent: int, payload: str) -> DataFrame:
                 if payload == "bits":
                     found = tile_links(sizes[s:e], own, percent)
                 else:
-                    def exact(i: int, j: int, own: list[np.ndarray] = own) -> bool:
-                        both = len(np.intersect1d(own[i], own[j], assume_unique=True))
-                        return 100 * both >= percent * (len(own[i]) + len(own[j]) - both)
-
-                    found = tile_links(sizes[s:e], [bitmap(x) for x in own], percent, exact)
+                    found = tile_links(sizes[s:e], [bitmap(x) for x in own], percent, similar_sets(own, percent))
                 links += [(s + i, s + j) for i, j in found]
             at = np.array(links, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(at[:, 0])), ids.take(pa.array(at[:, 1]))], names=["a", "b"])
 
-    return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, f"a {kind}, b {kind}")
+    return rows.repartition("tile").sortWithinPartitions("tile", "id").mapInArrow(run, f"a {kind}, b {kind}")
 
 
 def _blocks(rows: DataFrame, group: str, blocks: str) -> DataFrame:
