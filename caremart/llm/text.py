@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -67,7 +67,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     with np.errstate(over="ignore"):
         up, down = np.full(n, _STEP), np.full(n, _BACK)
@@ -87,8 +87,8 @@ class SpanHashes:
     """64-bit hashes of any spans of a byte array, from one pass over it."""
 
     def __init__(self, data: np.ndarray, fold_case: bool = False):
-        size = 1 << max(16, int(len(data)).bit_length())
-        self.up, self.down = _powers(size)
+        # Workers live on, so what a longer text needs is not kept.
+        self.up, self.down = _powers(SLICE_BYTES + 1) if len(data) <= SLICE_BYTES else _powers.__wrapped__(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_letters(fold_case)[data] * self.up[: len(data)], out=self.sums[1:])
 
