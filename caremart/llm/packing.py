@@ -97,14 +97,20 @@ def pack_documents(
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition, sequence, filled = TaskContext.get().partitionId() << 33, 0, 0
-        held = None
+        # Enough ids for a full sequence stay back, so that the open sequence can always be filled at the end.
+        held: list[pa.RecordBatch] = []
+        after: list[pa.RecordBatch] = []
+        size = 0
         for b in slices(batches, "ids", BATCH_BYTES):
-            if held is not None:
-                out, sequence, filled = _pieces(held, partition, sequence, filled, length, False)
-                yield out
-            held = b
-        if held is not None:
-            yield _pieces(held, partition, sequence, filled, length, True)[0]
+            after.append(b)
+            size += int(binary_ids(b.column("ids"))[1][-1])
+            if size >= length:
+                if held:
+                    out, sequence, filled = _pieces(pa.concat_batches(held), partition, sequence, filled, length, False)
+                    yield out
+                held, after, size = after, [], 0
+        if held or after:
+            yield _pieces(pa.concat_batches([*held, *after]), partition, sequence, filled, length, True)[0]
 
     return ordered.mapInArrow(
         pack, f"`{id_column}` {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"

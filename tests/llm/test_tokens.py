@@ -91,6 +91,25 @@ def test_packing_holds_every_token_once(spark, odd_docs, no_docs, vocabulary, li
     assert packing.pack_documents(spark, no_docs, vocabulary).count() == 0
 
 
+def test_packing_ends_a_partition_with_a_short_slice(spark, vocabulary, library):
+    """The last slice may hold fewer ids than the open sequence already does."""
+    size = len(_ids(library, "word")) + 1
+    docs = spark.createDataFrame([(k, "word") for k in range(50 // size)], "doc_id long, text string")
+    settings = {"spark.sql.shuffle.partitions": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = packing.pack_documents(spark, docs, vocabulary, length=64).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    sizes = Counter()
+    for r in rows:
+        sizes[r.sequence_id] += r.length
+    assert sorted(sizes.values()) == [2, 16, 32]
+
+
 def test_the_curve_steps_to_neighbours():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     path = cells[np.argsort(packing.hilbert_keys(cells, 3))]
