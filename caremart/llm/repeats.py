@@ -153,6 +153,28 @@ def _spans(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
 
+def segment_bodies(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """(pick, id, copies, blocks, bytes) of the wanted segments of texts (_k1, _k2, text).
+
+    Rows with the same text bring its segments once, so what a tile holds follows
+    its distinct segments."""
+    texts = texts.dropDuplicates(["_k1", "_k2"]).join(wanted, ["_k1", "_k2"])
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in slices(batches):
+            data, bounds = utf8(b.column("text"))
+            rows = b.column("s").flatten()
+            begin, windows, copies, pick, body, blocks = (rows.field(k) for k in range(6))
+            counts = np.diff(b.column("s").offsets.to_numpy())
+            low = begin.to_numpy() + np.repeat(bounds[:-1], counts)
+            high = low + windows.to_numpy() + length - 1
+            raw = data.tobytes()
+            bodies = pa.array([raw[x:y] for x, y in zip(low.tolist(), high.tolist(), strict=True)], pa.binary())
+            yield pa.RecordBatch.from_arrays([pick, body, copies, blocks, bodies], names=["pick", "id", "copies", "blocks", "bytes"])
+
+    return texts.mapInArrow(cut, "pick long, id long, copies long, blocks long, bytes binary")
+
+
 def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 200, keep: list[str] | None = None, text_column: str = "text") -> DataFrame:
     """The columns ``keep`` of every row (all by default) and what is left of its text.
 
@@ -186,29 +208,12 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 200, keep
     distinct = again.groupBy("pick", "body").agg(F.sum("copies").alias("copies"), *firsts)
     loads = distinct.groupBy("pick").agg(F.ceil(F.sum(F.col("windows") + length) / ARRAY_BYTES).cast("long").alias("blocks"))
     wanted = distinct.join(loads, "pick").groupBy("_k1", "_k2").agg(F.collect_list(F.struct("begin", "windows", "copies", "pick", "body", "blocks")).alias("s"))
-    texts = docs.select(*keys, text.alias("text")).join(wanted, ["_k1", "_k2"])
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in slices(batches):
-            data, bounds = utf8(b.column("text"))
-            rows = b.column("s").flatten()
-            begin, windows, copies, pick, body, blocks = (rows.field(k) for k in range(6))
-            counts = np.diff(b.column("s").offsets.to_numpy())
-            low = begin.to_numpy() + np.repeat(bounds[:-1], counts)
-            high = low + windows.to_numpy() + length - 1
-            raw = data.tobytes()
-            bodies = pa.array([raw[x:y] for x, y in zip(low.tolist(), high.tolist(), strict=True)], pa.binary())
-            yield pa.RecordBatch.from_arrays([pick, body, copies, blocks, bodies], names=["pick", "id", "copies", "blocks", "bytes"])
-
-    bodies = texts.mapInArrow(cut, "pick long, id long, copies long, blocks long, bytes binary")
+    bodies = segment_bodies(docs.select(*keys, text.alias("text")), wanted, length)
     tiles = _blocks(bodies, "pick", "blocks").select("tile", "pick", "id", "copies", "bytes")
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in _runs(batches):
             for b in _whole_tiles(whole):
-                # The same text in two rows brings its segments twice.
-                _, own = np.unique(np.stack([b.column(c).to_numpy() for c in ("tile", "id")]), axis=1, return_index=True)
-                b = b.take(pa.array(own))
                 values = b.column("bytes").to_pylist()
                 flags = repeated_windows(values, b.column("copies").to_numpy(), length)
                 ends = np.cumsum([len(v) - length + 1 for v in values])

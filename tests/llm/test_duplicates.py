@@ -83,6 +83,13 @@ def test_repeats_equal_brute_force(spark, odd_docs, no_docs):
     assert repeats.remove_repeats(spark, no_docs, length).count() == 0
 
 
+def test_copies_of_a_text_bring_its_segments_once(spark):
+    texts = spark.createDataFrame([(1, 2, "0123456789")] * 40 + [(3, 4, "abcdefghij")], "_k1 long, _k2 long, text string")
+    segment = "struct<begin:long,windows:long,copies:long,pick:long,body:long,blocks:long>"
+    wanted = spark.createDataFrame([(1, 2, [(2, 3, 40, 7, 8, 1)])], f"_k1 long, _k2 long, s array<{segment}>")
+    assert [tuple(r) for r in repeats.segment_bodies(texts, wanted, 4).collect()] == [(7, 8, 40, 1, b"234567")]
+
+
 def test_top_products_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 60)
     monkeypatch.setattr(vector_search, "LEAF", 8)
