@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -153,6 +153,15 @@ def _spans(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
 
+def segments_with_copies(found: DataFrame) -> DataFrame:
+    """The segments whose picks occur more than once.
+
+    Copies are added up before they are shuffled, and a join can split the rows of a
+    common pick, which a window could not."""
+    picks = found.groupBy("pick").agg(F.sum("copies").alias("n")).filter("n > 1").select("pick")
+    return found.join(picks, "pick").select(found.columns)
+
+
 def segment_bodies(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """(pick, id, copies, blocks, bytes) of the wanted segments of texts (_k1, _k2, text).
 
@@ -201,8 +210,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 200, keep
     item = "struct<begin:long,windows:long,copies:long,pick:long,body:long>"
     found = map_texts(docs.select(*keys, text.alias("text")), make, f"s array<{item}>", ["_k1", "_k2"])
     found = found.select("_k1", "_k2", F.inline("s"))
-    again = found.withColumn("n", F.sum("copies").over(Window.partitionBy("pick"))).filter("n > 1").drop("n")
-    again = materialize(spark, again, "repeat-segments")
+    again = materialize(spark, segments_with_copies(found), "repeat-segments")
 
     firsts = [F.first(c).alias(c) for c in ("_k1", "_k2", "begin", "windows")]
     distinct = again.groupBy("pick", "body").agg(F.sum("copies").alias("copies"), *firsts)

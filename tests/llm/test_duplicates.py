@@ -83,6 +83,14 @@ def test_repeats_equal_brute_force(spark, odd_docs, no_docs):
     assert repeats.remove_repeats(spark, no_docs, length).count() == 0
 
 
+def test_a_common_pick_is_counted_before_the_shuffle(spark):
+    rows = [(k, 7, 1) for k in range(500)] + [(500, 8, 1), (501, 9, 2)]
+    found = repeats.segments_with_copies(spark.createDataFrame(rows, "_k1 long, pick long, copies long"))
+    assert sorted(map(tuple, found.collect())) == [*rows[:500], rows[501]]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in plan and "Window" not in plan
+
+
 def test_copies_of_a_text_bring_its_segments_once(spark):
     texts = spark.createDataFrame([(1, 2, "0123456789")] * 40 + [(3, 4, "abcdefghij")], "_k1 long, _k2 long, text string")
     segment = "struct<begin:long,windows:long,copies:long,pick:long,body:long,blocks:long>"
