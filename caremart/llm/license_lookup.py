@@ -1,9 +1,9 @@
 """Find licence texts and licence notices by the digest of their normal form.
 
 The normal form has no case, punctuation or copyright lines, and one spelling
-for words that are written in two ways.  A document's whole text and each of its
-lines are digested in that form and joined by hash to the digests of known
-texts, so a notice is found wherever it has a line of its own.
+for words that are written in two ways.  A document's whole text, its paragraphs and
+its lines are digested in that form and joined by hash to the digests of known
+texts, so a notice is found wherever it has a line or a paragraph of its own.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Spellings that count as the same, the second as the first; also within longer words.
-SAME_WORDS = {"license": "licence", "organization": "organisation", "noninfringement": "non infringement"}
-COPYRIGHT_LINE = r"^\W*(copyright|copr|\(c\)|©)\s*(\(c\)|©)?\s*([0-9]{4}|by\b|<|\[).*"
+SAME_WORDS = {"license": "licence", "organization": "organisation", "noninfringement": "non infringement", "http": "https"}
+COPYRIGHT_LINE = r"^\W*((copyright|copr)\s*(\(c\)|©)|(copyright|copr|\(c\)|©)\s*([0-9]{4}|by\b|<|\[)).*"
+TERMS_END = "END OF TERMS AND CONDITIONS"
 
 
 def normal_form(line: Column) -> Column:
@@ -25,24 +26,38 @@ def normal_form(line: Column) -> Column:
     for word, other in SAME_WORDS.items():
         words = F.replace(words, F.lit(other), F.lit(word))
     is_notice = low.contains("cop") | low.contains("©") | low.contains("(c)")
-    return F.when(is_notice & low.rlike(COPYRIGHT_LINE), "").otherwise(words)
+    return F.when((is_notice & low.rlike(COPYRIGHT_LINE)) | (words == "all rights reserved"), "").otherwise(words)
 
 
 def _digests(text: Column) -> Column:
-    """Digests of the whole text and of its lines, the whole first."""
-    lines = F.filter(F.transform(F.split(text, "\n"), normal_form), lambda x: x != "")
-    whole = F.array_join(lines, " ")
-    return F.transform(F.array_distinct(F.concat(F.array(whole), lines)), lambda x: F.xxhash64(x, F.length(x)))
+    """Digests of the whole text, its paragraphs and its lines, the whole first."""
+    joined = F.array_join(F.transform(F.split(text, "\n"), normal_form), "\n")
+    # Lines without words, and copyright lines, part paragraphs.
+    paragraphs = F.split(F.regexp_replace(joined, "^\n+|\n+$", ""), "\n\n+")
+    whole = F.array_join(F.transform(paragraphs, lambda x: F.replace(x, F.lit("\n"), F.lit(" "))), " ")
+    parts = F.concat(F.array(whole), F.transform(paragraphs, lambda x: F.replace(x, F.lit("\n"), F.lit(" "))), F.split(joined, "\n+"))
+    return F.transform(F.filter(F.array_distinct(parts), lambda x: x != ""), lambda x: F.xxhash64(x, F.length(x)))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """(license_id, text) of the texts and notices that come with this package."""
-    parts = resources.files(__package__).joinpath("known_licenses.txt").read_text(encoding="utf-8").split("== ")[1:]
-    return spark.createDataFrame([tuple(p.strip().split("\n", 1)) for p in parts], "license_id string, text string")
+    """(license_id, text) of the texts and notices that come with this package.
+
+    Full texts come with and without each of their titles, and with and without what
+    follows the end of their terms."""
+    content = resources.files(__package__).joinpath("known_licenses.txt").read_text(encoding="utf-8")
+    rows = []
+    for part in content.removeprefix("== ").split("\n== "):
+        name, *lines = part.strip().split("\n")
+        titles = [x[2:] for x in lines if x.startswith("= ")]
+        body = "\n".join(x for x in lines if not x.startswith("= "))
+        terms, end, _ = body.partition(TERMS_END)
+        for text in dict.fromkeys([body, terms + end, terms]):
+            rows += [(name, text), *((name, f"{title}\n{text}") for title in titles)]
+    return spark.createDataFrame(rows, "license_id string, text string")
 
 
 def find_licenses(docs: DataFrame, known: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id column, licenses) of every row: the sorted ids of all known texts that it is or has as a line.
+    """(id column, licenses) of every row: the sorted ids of all known texts that it is or has as a paragraph or line.
 
     ``known`` holds (license_id, text).  Texts without a licence, null and empty
     ones have an empty list.  Rows with the same id share what they hold."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from importlib import metadata
 
 import numpy as np
 import pytest
@@ -87,3 +88,22 @@ def test_licenses(spark, odd_docs):
     found = license_lookup.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known)
     assert {r.doc_id: r.licenses for r in found.collect()} == {1: ["MIT"], 2: ["MIT"], 3: [], 4: [], 5: []}
     assert license_lookup.find_licenses(odd_docs, known).count() == odd_docs.count()
+
+
+def test_licenses_of_installed_packages(spark):
+    """Licence files as packages ship them, with their titles, and a notice over several lines."""
+    files = {("pytest", "LICENSE"): "MIT", ("packaging", "LICENSE.APACHE"): "Apache-2.0", ("packaging", "LICENSE.BSD"): "BSD-2-Clause"}
+    rows, expected = [], {}
+    for k, ((package, name), license_id) in enumerate(files.items()):
+        path = next(f for f in metadata.files(package) if f.name == name)
+        rows.append((k, path.read_text(encoding="utf-8")))
+        expected[k] = [license_id]
+    header = (
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n#\nimport os\n"
+    )
+    rows += [(10, header), (11, 'x\n   Licensed under the Apache License, Version 2.0 (the "License");\n   you may not')]
+    expected |= {10: ["GPL-3.0"], 11: ["Apache-2.0"]}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = license_lookup.find_licenses(docs, license_lookup.known_licenses(spark))
+    assert {r.doc_id: r.licenses for r in found.collect()} == expected
