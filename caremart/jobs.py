@@ -41,7 +41,7 @@ from caremart.plans import staff
 from caremart.sources import fs
 from caremart.sources.tables import (
     materialize,
-    publish_view,
+    publish_table,
     read_raw,
     read_table,
     scratch_path,
@@ -142,16 +142,14 @@ def admissions_fact_plan(spark: SparkSession, base_dir: str, legacy: bool = Fals
 def fct_admissions(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Build the admissions fact and write it as a table later jobs read."""
     fact = admissions_fact_plan(spark, base_dir)
-    path = out_path or scratch_path(spark, "fct_admissions")
-    fact.write.parquet(path)
-    return publish_view(spark.read.parquet(path), "fct_admissions")
+    return publish_table(spark, fact, "fct_admissions", out_path)
 
 
 def admissions_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every admission row with facility name and each matching census payer
-    and counsellor, published as a view."""
+    and counsellor, published under a name that other sessions read."""
     df = adm.admissions_enriched(_admissions(spark, base_dir), _locations(spark, base_dir), _census(spark, base_dir))
-    return publish_view(df, "admissions_enriched")
+    return publish_table(spark, df, "admissions_enriched")
 
 
 def legacy_admissions_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -481,9 +479,9 @@ def _finished_attempt(spark: SparkSession, run_dir: str) -> str | None:
 
 
 def dim_staff(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current staff: the open versions of the stored history, published as a view."""
+    """Current staff: the open versions of the stored history, published under a name that other sessions read."""
     d = hist.current_versions(_history(spark, base_dir)).select("staff_id", *HISTORY_TRACKED)
-    return publish_view(q.enforce_contract(d, DIM_STAFF_CONTRACT, "dim_staff"), "dim_staff")
+    return publish_table(spark, q.enforce_contract(d, DIM_STAFF_CONTRACT, "dim_staff"), "dim_staff")
 
 
 def census_staff_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -686,11 +684,12 @@ def quality_checks(spark: SparkSession, base_dir: str, dim: DataFrame | None = N
 
     sa = _admissions(spark, base_dir)
     ss = built(staff.stage_staff_locations(_assign_raw(spark, base_dir)))
-    su = built(staff.stage_users(_users_raw(spark, base_dir), strict=False))
+    su = built(staff.stage_users(_users_raw(spark, base_dir), strict=False, rejected="rejected_flag"))
     dedup = built(staff.staff_facilities_dedup(ss))
     primary = built(staff.staff_primary_facility(dedup))
     current = built(staff.users_current(su))
     valid = built(staff.staff_valid(primary, current))
+    known = valid.select("user_id").join(current.filter("rejected_flag IS NOT NULL"), "user_id")
     orphans = built(staff.staff_facilities_orphans(primary, current))
     dim = hist.current_versions(_history(spark, base_dir)) if dim is None else dim
     return [
@@ -715,12 +714,12 @@ def quality_checks(spark: SparkSession, base_dir: str, dim: DataFrame | None = N
         C("staff_primary_facility", "unique_combination", "staff_id", q.check_unique_combination(primary, ["staff_id"])),
         q.not_null_check("users_current", current, "user_id"),
         C("users_current", "unique", "user_id", q.check_unique(current, "user_id")),
-        C("users_current", "accepted_values", "is_active", q.check_accepted_values(current, "is_active", tf)),
+        C("users_current", "accepted_values", "is_active", q.check_accepted_values(current, "rejected_flag", [])),
         q.not_null_check("staff_valid", valid, "staff_id"),
         q.not_null_check("staff_valid", valid, "user_id"),
         q.not_null_check("staff_valid", valid, "primary_facility_id"),
         C("staff_valid", "unique_combination", "staff_id", q.check_unique_combination(valid, ["staff_id"])),
-        C("staff_valid", "accepted_values", "is_active", q.check_accepted_values(valid, "is_active", tf)),
+        C("staff_valid", "accepted_values", "is_active", q.check_accepted_values(known, "rejected_flag", [])),
         C("staff_valid", "relationship", "staff_id", q.check_relationship(valid, "staff_id", current, "user_id")),
         q.not_null_check("staff_facilities_orphans", orphans, "staff_id"),
         C("staff_facilities_orphans", "unique_combination", "staff_id,primary_facility_id",
@@ -754,12 +753,11 @@ def cleanup_allowlist_keys(spark: SparkSession, base_dir: str, inline_keys=()) -
     return exempt_keys(spark, list(inline_keys), read_table(spark, base_dir, "cleanup_allowlist"))
 
 
-def _only_value(df: DataFrame, column: str) -> str:
-    """The one value of a column; several or none are an error."""
-    found = [r[0] for r in df.select(column).dropna().distinct().limit(2).collect()]
-    if len(found) != 1:
-        raise ValueError(f"{column} has {'several values' if found else 'no value'}; name the one that is meant")
-    return found[0]
+def _most_frequent(df: DataFrame, column: str) -> str | None:
+    """The value that most rows hold, the smallest of several such; None without any."""
+    counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    first = counts.orderBy(F.desc("n"), column).first()
+    return first[0] if first else None
 
 
 def dev_cleanup_report(spark: SparkSession, base_dir: str, database: str | None = None,
@@ -768,12 +766,13 @@ def dev_cleanup_report(spark: SparkSession, base_dir: str, database: str | None
     """Objects left in developer schemas that the project no longer expects and
     nobody exempted.  With ``schemas`` None every developer schema (one ending
     in a standard layer suffix) is in scope.  The database is by default the one
-    that holds the live objects, and the package the one that owns snapshots."""
+    that holds most live objects, and the package the one of most nodes: the
+    project's own, since installed packages bring few."""
     objects = read_table(spark, base_dir, "warehouse_objects")
-    live = objects.select("schema_name", "name", "kind")
     nodes = read_table(spark, base_dir, "manifest_nodes")
-    database = database or _only_value(objects, "database_name")
-    package = package or _only_value(nodes.filter("resource_type = 'snapshot'"), "package_name")
+    database = database or _most_frequent(objects, "database_name")
+    package = package or _most_frequent(nodes, "package_name")
+    live = objects.filter(F.col("database_name") == database).select("schema_name", "name", "kind")
     expected = nodes.filter(
         (F.col("database_name") == database)
         & (F.col("package_name") == package)
@@ -789,9 +788,7 @@ def dev_cleanup_report(spark: SparkSession, base_dir: str, database: str | None
 def staff_presence_hourly(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the hourly presence fact, the source of the hours figures and the managers' dashboard."""
     hourly = pres.presence_hourly(spark, read_table(spark, base_dir, "staff_presence"), _locations(spark, base_dir))
-    path = out_path or scratch_path(spark, "staff_presence_hourly")
-    hourly.write.parquet(path)
-    return publish_view(spark.read.parquet(path), "staff_presence_hourly")
+    return publish_table(spark, hourly, "staff_presence_hourly", out_path)
 
 
 def facility_coverage_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -818,7 +815,8 @@ def masked_admissions(spark: SparkSession, base_dir: str, secret: str | None = N
     """Admissions for analysts, without anything that names a patient.
 
     Without a secret each call makes a new one, so its keys fit no other run."""
-    return adm.masked_admissions(_admissions(spark, base_dir), secret or uuid.uuid4().hex, min_patients)
+    keys = adm.masking_keys(spark, secret or uuid.uuid4().hex)
+    return adm.masked_admissions(_admissions(spark, base_dir), keys, min_patients)
 
 
 # --- learned jobs ----------------------------------------------------------
@@ -869,8 +867,7 @@ def nightly_refresh(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS, a
                            run_ts, f"{root}/staff_history")
     fact = fct_admissions(spark, base_dir, f"{root}/fct_admissions")
     dim = hist.current_versions(history).select("staff_id", *HISTORY_TRACKED)
-    dim.write.parquet(f"{root}/dim_staff")
-    dim = publish_view(spark.read.parquet(f"{root}/dim_staff"), "dim_staff")
+    dim = publish_table(spark, dim, "dim_staff", f"{root}/dim_staff")
     report = source_test_suite(spark, base_dir, f"{root}/test_report", dim)
 
     def step(name: str, df: DataFrame, status: F.Column) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.functions.columns import month_start
@@ -273,18 +273,25 @@ def open_episodes_without_census(adm: DataFrame, census: DataFrame, as_of) -> Da
     )
 
 
-def masked_admissions(adm: DataFrame, secret: str, min_patients: int = 10) -> DataFrame:
+def masking_keys(spark: SparkSession, secret: str) -> DataFrame:
+    """One row with the inner and outer key that HMAC-SHA-256 derives from a secret."""
+    block = secret.encode() if len(secret.encode()) <= 64 else hashlib.sha256(secret.encode()).digest()
+    inner, outer = (bytearray(b ^ pad for b in block.ljust(64, b"\0")) for pad in (0x36, 0x5C))
+    return spark.createDataFrame([(inner, outer)], "inner binary, outer binary")
+
+
+def masked_admissions(adm: DataFrame, keys: DataFrame, min_patients: int = 10) -> DataFrame:
     """Admissions with a keyed code for the patient record number and without names.
 
-    The code is an HMAC-SHA-256: nobody without the secret can work it out for a
-    known number.  A discharge reason is free text that may name a patient, so
+    The code is an HMAC-SHA-256 under ``keys``: nobody without the secret can work
+    it out for a known number.  The keys enter as scalar subqueries, not as
+    constants, because plans are logged.  A discharge reason is free text that may name a patient, so
     it stays only where at least ``min_patients`` patients share it word for word."""
-    block = secret.encode() if len(secret.encode()) <= 64 else hashlib.sha256(secret.encode()).digest()
-    inner, outer = (bytearray(b ^ pad for b in block.ljust(64, b"\0")) for pad in (0x36, 0x5C))
-    digest = F.unhex(F.sha2(F.concat(F.lit(inner), F.col("mrn").cast("binary")), 256))
+    inner, outer = keys.select("inner").scalar(), keys.select("outer").scalar()
+    digest = F.unhex(F.sha2(F.concat(inner, F.col("mrn").cast("binary")), 256))
     shared = adm.filter("dcreason IS NOT NULL").groupBy("dcreason").agg(F.count_distinct("mrn").alias("patients"))
     shared = shared.filter(F.col("patients") >= min_patients).select(F.col("dcreason").alias("__reason"))
     return adm.join(shared, F.col("dcreason") == F.col("__reason"), "left").select(
-        "id", "episode_id", F.sha2(F.concat(F.lit(outer), digest), 256).alias("patient_key"), "program", "datedischarge", "dctype",
+        "id", "episode_id", F.sha2(F.concat(outer, digest), 256).alias("patient_key"), "program", "datedischarge", "dctype",
         F.col("__reason").alias("dcreason"), "location_id", "eie", "updated_at",
     )

@@ -8,12 +8,14 @@ WITH adm AS (
 su AS (
   SELECT id_table_users AS user_id, lower(trim(email_table_users, ' ')) AS email, trim(name_table_users, ' ') AS name,
          lower(trim(title_table_users, ' ')) AS title, lower(trim(role_table_users, ' ')) AS role,
-         CASE WHEN lower(isactive_table_users) IN ('true', 't', 'yes', 'y', 'on', '1') THEN true WHEN lower(isactive_table_users) IN ('false', 'f', 'no', 'n', 'off', '0') THEN false END AS is_active, updated_at_table_users AS updated_at_text
+         CASE WHEN lower(isactive_table_users) IN ('true', 't', 'yes', 'y', 'on', '1') THEN true WHEN lower(isactive_table_users) IN ('false', 'f', 'no', 'n', 'off', '0') THEN false END AS is_active, updated_at_table_users AS updated_at_text,
+         CASE WHEN NOT lower(isactive_table_users) IN ('true', 't', 'yes', 'y', 'on', '1', 'false', 'f', 'no', 'n', 'off', '0') THEN isactive_table_users END AS rejected_flag
   FROM table_users),
 uc AS (
-  SELECT user_id, email, name, title, role, is_active, updated_at_ntz FROM (
+  SELECT user_id, email, name, title, role, is_active, updated_at_ntz, rejected_flag FROM (
     SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated_at_ntz DESC NULLS LAST, name ASC NULLS LAST,
-             email ASC NULLS LAST, title ASC NULLS LAST, role ASC NULLS LAST, is_active ASC NULLS LAST) AS rn
+             email ASC NULLS LAST, title ASC NULLS LAST, role ASC NULLS LAST, is_active ASC NULLS LAST,
+             rejected_flag ASC NULLS LAST) AS rn
     FROM (SELECT *, CASE WHEN regexp_full_match(updated_at_text, '\d{1,12}') THEN make_timestamp(CAST(updated_at_text AS BIGINT) * 1000000)
      WHEN regexp_full_match(updated_at_text, '\d{2}/\d{2}/\d{4}') THEN try_strptime(updated_at_text, '%m/%d/%Y')
      WHEN regexp_full_match(updated_at_text, '\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?')
@@ -47,7 +49,7 @@ pf AS (
              updated_at_ntz DESC NULLS LAST, facility_name ASC NULLS LAST, facility_id ASC NULLS LAST) AS rn
     FROM dd WHERE is_active) WHERE rn = 1),
 sv AS (
-  SELECT pf.staff_id, uc.user_id, uc.email, uc.name, trim(regexp_replace(regexp_replace(lower(uc.name), '[^\p{L}\p{M}\p{Nd}\s\pZ\x0B\x85]', '', 'g'), '[\s\pZ\x0B\x85]+', ' ', 'g'), ' ') AS name_norm, uc.title, uc.role, uc.is_active,
+  SELECT pf.staff_id, uc.user_id, uc.email, uc.name, trim(regexp_replace(regexp_replace(lower(uc.name), '[^\p{L}\p{M}\p{Nd}\s\pZ\x0B\x85]', '', 'g'), '[\s\pZ\x0B\x85]+', ' ', 'g'), ' ') AS name_norm, uc.title, uc.role, uc.is_active, uc.rejected_flag,
          pf.primary_facility, pf.primary_facility_id, pf.primary_facility_updated_at_ntz
   FROM pf JOIN uc ON pf.staff_id = uc.user_id WHERE pf.primary_facility_id IS NOT NULL),
 orph AS (SELECT * FROM pf WHERE staff_id IS NULL OR staff_id NOT IN (SELECT user_id FROM uc WHERE user_id IS NOT NULL)),
@@ -77,12 +79,12 @@ checks AS (
   UNION ALL SELECT 'staff_primary_facility', 'unique_combination', 'staff_id', (SELECT count(*) FROM (SELECT staff_id FROM pf GROUP BY staff_id HAVING count(*) > 1)), 'error'
   UNION ALL SELECT 'users_current' AS model, 'not_null' AS check, 'user_id' AS column_name, count(*) FILTER (WHERE user_id IS NULL) AS failures, 'error' AS severity FROM uc
   UNION ALL SELECT 'users_current', 'unique', 'user_id', (SELECT count(*) FROM (SELECT user_id FROM uc WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > 1)), 'error'
-  UNION ALL SELECT 'users_current', 'accepted_values', 'is_active', (SELECT count(DISTINCT is_active) FROM uc WHERE is_active IS NOT NULL AND is_active NOT IN (true, false)), 'error'
+  UNION ALL SELECT 'users_current', 'accepted_values', 'is_active', (SELECT count(DISTINCT rejected_flag) FROM uc), 'error'
   UNION ALL SELECT 'staff_valid' AS model, 'not_null' AS check, 'staff_id' AS column_name, count(*) FILTER (WHERE staff_id IS NULL) AS failures, 'error' AS severity FROM sv
   UNION ALL SELECT 'staff_valid' AS model, 'not_null' AS check, 'user_id' AS column_name, count(*) FILTER (WHERE user_id IS NULL) AS failures, 'error' AS severity FROM sv
   UNION ALL SELECT 'staff_valid' AS model, 'not_null' AS check, 'primary_facility_id' AS column_name, count(*) FILTER (WHERE primary_facility_id IS NULL) AS failures, 'error' AS severity FROM sv
   UNION ALL SELECT 'staff_valid', 'unique_combination', 'staff_id', (SELECT count(*) FROM (SELECT staff_id FROM sv GROUP BY staff_id HAVING count(*) > 1)), 'error'
-  UNION ALL SELECT 'staff_valid', 'accepted_values', 'is_active', (SELECT count(DISTINCT is_active) FROM sv WHERE is_active IS NOT NULL AND is_active NOT IN (true, false)), 'error'
+  UNION ALL SELECT 'staff_valid', 'accepted_values', 'is_active', (SELECT count(DISTINCT rejected_flag) FROM sv), 'error'
   UNION ALL SELECT 'staff_valid', 'relationship', 'staff_id', (SELECT count(*) FROM sv WHERE staff_id IS NOT NULL AND staff_id NOT IN (SELECT user_id FROM uc WHERE user_id IS NOT NULL)), 'error'
   UNION ALL SELECT 'staff_facilities_orphans' AS model, 'not_null' AS check, 'staff_id' AS column_name, count(*) FILTER (WHERE staff_id IS NULL) AS failures, 'error' AS severity FROM orph
   UNION ALL SELECT 'staff_facilities_orphans', 'unique_combination', 'staff_id,primary_facility_id', (SELECT count(*) FROM (SELECT staff_id,primary_facility_id FROM orph GROUP BY staff_id,primary_facility_id HAVING count(*) > 1)), 'error'

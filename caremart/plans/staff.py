@@ -39,10 +39,11 @@ VALID_COLUMNS = [
 ]
 
 
-def stage_users(raw: DataFrame, strict: bool = True) -> DataFrame:
+def stage_users(raw: DataFrame, strict: bool = True, rejected: str | None = None) -> DataFrame:
     """Staged users: ``id`` becomes ``user_id``; trimmed name; trimmed,
     lower-cased email, title and role; coerced active flag; update time kept
-    as text.  With ``strict`` an unknown flag text fails the job."""
+    as text.  With ``strict`` an unknown flag text fails the job; otherwise the
+    flag is NULL there, and the column named by ``rejected`` keeps the text."""
     active = F.col("isactive_table_users")
     return raw.select(
         F.col("id_table_users").alias("user_id"),
@@ -52,6 +53,7 @@ def stage_users(raw: DataFrame, strict: bool = True) -> DataFrame:
         clean_lower("role_table_users").alias("role"),
         (coerce_boolean(active) if strict else text_to_boolean(active)).alias("is_active"),
         F.col("updated_at_table_users").cast("string").alias("updated_at_text"),
+        *([F.when(~is_boolean_text(active), active).alias(rejected)] if rejected else []),
     )
 
 
@@ -75,7 +77,8 @@ def stage_staff_locations(raw: DataFrame) -> DataFrame:
 def users_current(stg_users: DataFrame) -> DataFrame:
     """The newest version of each user: latest parseable update time, then the
     smallest name, NULLs last; remaining ties are broken on the other columns
-    so the choice is stable."""
+    so the choice is stable.  Columns beyond the staged ones stay."""
+    extra = [c for c in stg_users.columns if c not in STG_USERS_COLUMNS]
     parsed = stg_users.withColumn("updated_at_ntz", parse_text_timestamp("updated_at_text"))
     order = [
         F.col("updated_at_ntz").desc_nulls_last(),
@@ -84,8 +87,9 @@ def users_current(stg_users: DataFrame) -> DataFrame:
         F.col("title").asc_nulls_last(),
         F.col("role").asc_nulls_last(),
         F.col("is_active").asc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in extra],
     ]
-    return best_per_key(parsed, ["user_id"], order).select(*USERS_CURRENT_COLUMNS)
+    return best_per_key(parsed, ["user_id"], order).select(*USERS_CURRENT_COLUMNS, *extra)
 
 
 def staff_facilities_dedup(stg_assign: DataFrame) -> DataFrame:

@@ -57,10 +57,15 @@ def strip_suffix(df: DataFrame, entity: str, fields: list[str] | None = None) ->
     return df.select(*cols)
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a result under a session-scoped name that later SQL can read."""
-    df.createOrReplaceTempView(name)
-    return df
+def publish_table(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write a result to a new folder and give it a catalog name that other sessions read.
+
+    The name is a view over the written files, so publishing again moves the
+    name to the new files and leaves the old ones to whoever still reads them."""
+    path = path or scratch_path(spark, name)
+    df.write.parquet(path)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
+    return spark.read.parquet(path)
 
 
 _LOCAL_ROOT: str | None = None

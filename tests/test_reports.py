@@ -14,7 +14,7 @@ from caremart import jobs
 from caremart.functions.columns import parse_text_timestamp, render_timestamp_text
 from caremart.operators.graph import connected_components
 from caremart.plans import presence as pres
-from caremart.plans.admissions import masked_admissions, stage_admissions
+from caremart.plans.admissions import masked_admissions, masking_keys, stage_admissions
 from caremart.sources.tables import read_raw
 from caremart.streaming import jobs as streams
 from compare import spark_rows
@@ -70,6 +70,43 @@ def test_an_extra_user_column_fails_the_contract(spark, sf0001):
 def test_patient_keys_are_keyed_digests(spark, sf0001):
     admissions = stage_admissions(read_raw(spark, sf0001, "admissions"))
     number = {r.id: r.mrn for r in admissions.collect()}
-    for r in masked_admissions(admissions, "a made-up secret").collect():
+    masked = masked_admissions(admissions, masking_keys(spark, "a made-up secret"))
+    plan = masked._jdf.queryExecution().toString()
+    for pad in (0x36, 0x5C):
+        key = bytes(b ^ pad for b in b"a made-up secret")
+        assert key.hex().upper() not in plan.upper() and key.decode("latin-1") not in plan
+    assert "a made-up secret" not in plan
+    for r in masked.collect():
         expected = number[r.id] and hmac.new(b"a made-up secret", number[r.id].encode(), "sha256").hexdigest()
         assert r.patient_key == expected
+
+
+def _table(spark, folder, name, rows, ddl):
+    spark.createDataFrame(rows, ddl).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_cleanup_takes_the_most_frequent_database_and_package(spark):
+    folder = tempfile.mkdtemp(prefix="cleanup-")
+    live = [("MAIN", "a_marts", "KEEP", "view"), ("MAIN", "a_marts", "old", "view"), ("SIDE", "a_marts", "other", "VIEW")]
+    _table(spark, folder, "warehouse_objects", live, "database_name string, schema_name string, name string, kind string")
+    nodes = [("MAIN", "A_MARTS", "keep", None, "model", "own"), ("MAIN", "A_MARTS", "x", "old", "analysis", "own"),
+             ("MAIN", "A_MARTS", "old", None, "snapshot", "installed")]
+    _table(spark, folder, "manifest_nodes", nodes, "database_name string, schema_name string, name string, alias string, resource_type string, package_name string")
+    _table(spark, folder, "cleanup_allowlist", [], "schema_name string, object_name string")
+    assert spark_rows(jobs.dev_cleanup_report(spark, folder)) == [("A_MARTS", "OLD", "VIEW")]
+
+
+def test_each_rejected_flag_text_is_one_violating_value(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="flags-")
+    for name in ("table_admissions", "table_stafflocations", "staff_history"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    users = read_raw(spark, sf0001, "users").withColumn("isactive_table_users", F.lit("maybe"))
+    users.write.parquet(f"{folder}/table_users.parquet")
+    report = jobs.source_test_suite(spark, folder).filter("check = 'accepted_values' AND failures > 0")
+    assert spark_rows(report.select("model", "failures", "status")) == [("staff_valid", 1, "error"), ("users_current", 1, "error")]
+
+
+def test_published_names_outlive_their_session(spark, sf0001):
+    built = {name: getattr(jobs, name)(spark, sf0001).count() for name in ("admissions_enriched", "dim_staff")}
+    other = spark.newSession()
+    assert {name: other.table(name).count() for name in built} == built
