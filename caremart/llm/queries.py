@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from caremart.llm import (
     bpe,
+    fill_middle,
     isolation_rules,
     license_lookup,
     packing,
@@ -20,6 +21,7 @@ from caremart.llm import (
     token_files,
     toxicity,
     vector_search,
+    whitening,
 )
 from caremart.sources.tables import read_table, scratch_path
 
@@ -98,3 +100,21 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Known licence texts and notices in each document, to keep or drop it by its terms."""
     return license_lookup.find_licenses(read_table(spark, base_dir, "documents"), license_lookup.known_licenses(spark))
+
+
+def whitened_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding on the eight strongest components, each scaled to variance 1, with how well that worked."""
+    white, found = whitening.whiten(spark, read_table(spark, base_dir, "embeddings"))
+    components = F.posexplode("whitened").alias("k", "whitened")
+    shares = F.array(*(F.lit(float(v)) for v in found.values / found.trace))
+    return white.select("vec_id", "deviation", components).select(
+        "vec_id", (F.col("k") + 1).alias("component"), F.lit(found.count).cast("long").alias("n"), F.expr("try_cast(deviation AS LONG)").alias("deviation"),
+        "whitened", F.get(shares, "k").cast("double").alias("explained"), F.lit(whitening.identity_error(white, len(found.values))).alias("identity_error"),
+    )
+
+
+def rearranged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents rearranged for filling in the middle, with digests of the output and of the text restored from it."""
+    found = fill_middle.fill_in_middle(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    restored = fill_middle.restore_texts(found.withColumn("output_sha256", F.sha2("output", 256)))
+    return restored.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", F.sha2("restored", 256).alias("restored_sha256"))
