@@ -35,9 +35,12 @@ from caremart.operators.rows import best_per_key
 from caremart.operators.sweep import next_value, previous_row, range_partitioned
 from caremart.plans import admissions as adm
 from caremart.plans import census as cen
+from caremart.plans import check_history as checks
 from caremart.plans import contracts
 from caremart.plans import presence as pres
+from caremart.plans import release
 from caremart.plans import staff
+from caremart.plans import staff_archive as archive
 from caremart.sources import fs
 from caremart.sources.tables import (
     materialize,
@@ -98,6 +101,11 @@ def _census(spark, base_dir):
     return adm.stage_census(read_raw(spark, base_dir, "census"))
 
 
+def _current_census(spark, base_dir, published=None):
+    """The current census: the table published under that name, or else worked out from the extract."""
+    return spark.table(published) if published else cen.current_census(_census(spark, base_dir))
+
+
 def _locations(spark, base_dir):
     return adm.stage_locations(read_raw(spark, base_dir, "locations"))
 
@@ -204,6 +212,13 @@ def approx_top_discharge_reasons(spark: SparkSession, base_dir: str) -> DataFram
 # --- census ----------------------------------------------------------------
 
 
+def census_current(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Build the current version of every census row once, as the table that payer and billing reports read.
+
+    Those reports take its name as ``published``; without one they work it out themselves."""
+    return publish_table(spark, _current_census(spark, base_dir), "census_current", out_path)
+
+
 def episode_stays(spark: SparkSession, base_dir: str) -> DataFrame:
     """Length of stay per episode from the daily census."""
     return cen.episode_stays(_census(spark, base_dir))
@@ -234,14 +249,14 @@ def counsellor_caseload_by_month(spark: SparkSession, base_dir: str) -> DataFram
     return cen.counsellor_caseload_by_month(_census(spark, base_dir))
 
 
-def billed_by_payor_month(spark: SparkSession, base_dir: str) -> DataFrame:
+def billed_by_payor_month(spark: SparkSession, base_dir: str, published: str | None = None) -> DataFrame:
     """Billed, authorized and accrued amounts per payer and month."""
-    return cen.billed_by_payor_month(_census(spark, base_dir))
+    return cen.billed_by_payor_month(_current_census(spark, base_dir, published))
 
 
-def payor_changes_within_episode(spark: SparkSession, base_dir: str) -> DataFrame:
+def payor_changes_within_episode(spark: SparkSession, base_dir: str, published: str | None = None) -> DataFrame:
     """Episodes whose payer changes during the stay, with the first change day."""
-    return cen.payor_changes_within_episode(_census(spark, base_dir))
+    return cen.payor_changes_within_episode(_current_census(spark, base_dir, published))
 
 
 def approx_patients_by_location_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -255,14 +270,29 @@ def approx_stay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return cen.approx_stay_quantiles(stays)
 
 
+def length_of_stay_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of patients still in care after each number of days, per program, open stays counted fairly."""
+    return cen.length_of_stay_curve(_admissions(spark, base_dir), _census(spark, base_dir))
+
+
+def billing_restatement(spark: SparkSession, base_dir: str, reported_at=None) -> DataFrame:
+    """Why the billed amount of each payer and month differs from what was reported earlier."""
+    return cen.billing_restatement(_census(spark, base_dir), reported_at)
+
+
+def occupancy_forecast(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Patients expected per facility on each day of the next four weeks."""
+    return cen.occupancy_forecast(_census(spark, base_dir), as_of)
+
+
 def census_version_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Census rows whose loader versions disagree on the payer."""
     return cen.census_version_conflicts(_census(spark, base_dir))
 
 
-def episode_payor_days(spark: SparkSession, base_dir: str) -> DataFrame:
+def episode_payor_days(spark: SparkSession, base_dir: str, published: str | None = None) -> DataFrame:
     """Census days per episode and payer from the current census versions."""
-    return cen.episode_payor_days(_census(spark, base_dir))
+    return cen.episode_payor_days(_current_census(spark, base_dir, published))
 
 
 # --- presence --------------------------------------------------------------
@@ -566,6 +596,24 @@ def staff_history_from_versions(spark: SparkSession, base_dir: str) -> DataFrame
     return dated.select("user_id", *attrs, "valid_from", "valid_to")
 
 
+def staff_history_compaction(spark: SparkSession, base_dir: str, keep_days: int = 90, out_root: str | None = None) -> DataFrame:
+    """Fold the stored runs and the log of the staff history into one copy, then list the runs that can go.
+
+    The copy is written to ``<out_root>/snapshot`` in the form of a run.  Only when it
+    is complete, ``<out_root>/removable_runs`` names the runs more than ``keep_days``
+    older than the newest; whoever keeps the runs may then delete them."""
+    root = out_root or scratch_path(spark, "staff_history_compaction")
+    runs = read_table(spark, base_dir, "staff_history_runs")
+    archive.compacted_history(runs, read_table(spark, base_dir, "staff_history_log")).write.parquet(f"{root}/snapshot")
+    archive.removable_runs(runs, keep_days).write.parquet(f"{root}/removable_runs")
+    return spark.read.parquet(f"{root}/snapshot").drop("run_ts")
+
+
+def staff_history_as_known(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The staff history on two time axes: when a version was valid, and when it was known."""
+    return archive.history_as_known(spark, read_table(spark, base_dir, "staff_history_runs"), read_table(spark, base_dir, "staff_history_log"))
+
+
 def staff_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """User ids grouped into people through shared normalized e-mail addresses."""
     raw = _users_raw(spark, base_dir)
@@ -742,6 +790,21 @@ def source_test_suite(spark: SparkSession, base_dir: str, out_path: str | None =
     return spark.read.parquet(path)
 
 
+def staging_checks_over_time(spark: SparkSession, base_dir: str, summaries: str | None = None) -> DataFrame:
+    """Failures of each staging check on every load day.
+
+    With ``summaries``, the path of a table of summaries from earlier loads, the
+    folder holds new rows only, and both count."""
+    tables = {
+        "stg_admissions": _admissions(spark, base_dir),
+        "stg_staff_locations": staff.stage_staff_locations(_assign_raw(spark, base_dir)),
+        "stg_users": staff.stage_users(_users_raw(spark, base_dir), strict=False),
+    }
+    parts = [checks.summarise(model, table) for model, table in tables.items()]
+    summary = checks.merge(parts + ([spark.read.parquet(summaries)] if summaries else []))
+    return checks.failures_by_day(materialize(spark, summary, "check-summary"))
+
+
 # --- housekeeping ----------------------------------------------------------
 
 DEVELOPER_SCHEMA_SUFFIXES = ["staging", "int", "marts", "snapshots"]
@@ -791,9 +854,10 @@ def staff_presence_hourly(spark: SparkSession, base_dir: str, out_path: str | No
     return publish_table(spark, hourly, "staff_presence_hourly", out_path)
 
 
-def facility_coverage_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+def facility_coverage_by_day(spark: SparkSession, base_dir: str, published: str | None = None) -> DataFrame:
     """Patients against staff present, per facility and day, to find days with too few staff."""
-    return pres.facility_coverage(spark, _census(spark, base_dir), read_table(spark, base_dir, "staff_presence"), _locations(spark, base_dir))
+    presence, locations = read_table(spark, base_dir, "staff_presence"), _locations(spark, base_dir)
+    return pres.facility_coverage(spark, _current_census(spark, base_dir, published), presence, locations)
 
 
 def therapist_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -801,14 +865,14 @@ def therapist_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     return pres.scorecard(_history(spark, base_dir), _census(spark, base_dir), _presence_hours(spark, base_dir))
 
 
-def census_after_discharge(spark: SparkSession, base_dir: str) -> DataFrame:
+def census_after_discharge(spark: SparkSession, base_dir: str, published: str | None = None) -> DataFrame:
     """Episodes whose census goes on after discharge, with what was billed since, to correct accounts."""
-    return cen.census_after_discharge(_admissions(spark, base_dir), _census(spark, base_dir))
+    return cen.census_after_discharge(_admissions(spark, base_dir), _current_census(spark, base_dir, published))
 
 
-def episode_census_payor_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+def episode_census_payor_timeline(spark: SparkSession, base_dir: str, published: str | None = None) -> DataFrame:
     """The payer in force on each census day of an episode, for billing audits."""
-    return cen.payor_timeline(_census(spark, base_dir))
+    return cen.payor_timeline(_current_census(spark, base_dir, published))
 
 
 def masked_admissions(spark: SparkSession, base_dir: str, secret: str | None = None, min_patients: int = 10) -> DataFrame:
@@ -819,6 +883,11 @@ def masked_admissions(spark: SparkSession, base_dir: str, secret: str | None = N
     return adm.masked_admissions(_admissions(spark, base_dir), keys, min_patients)
 
 
+def group_safe_admissions(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Admissions for release: each row only tells what it shares with at least ``k`` patients."""
+    return release.group_safe(spark, _admissions(spark, base_dir), k)
+
+
 # --- learned jobs ----------------------------------------------------------
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-SQL_PACKAGES = ["caremart.plans"]
+SQL_PACKAGES = ["caremart.plans", "caremart.streaming"]
 
 
 def oracle_queries() -> dict[str, str]:

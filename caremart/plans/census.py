@@ -9,15 +9,22 @@ facility's raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caremart.functions.columns import month_start
+from caremart.functions.columns import month_start, wall_clock
 from caremart.operators.rows import best_per_key
 from caremart.operators.sketches import frequent_items
 from caremart.operators.sweep import range_partitioned, running_max
 from caremart.plans.admissions import real_discharge_filter
 
+#: Weight of a week against the one after it, from nearly the last week alone to an average over years.
+DECAYS = np.array([0.3, 0.6, 0.8, 0.9, 0.95, 0.98, 1.0])
+
 
 def current_census(census: DataFrame) -> DataFrame:
     """Per loader row key, the row with the highest version (copies collapse)."""
@@ -170,17 +177,11 @@ def counsellor_caseload_by_month(census: DataFrame) -> DataFrame:
     )
 
 
-def billed_by_payor_month(census: DataFrame) -> DataFrame:
+def billed_by_payor_month(current: DataFrame) -> DataFrame:
     """Billed, authorized and accrued amounts per payer and month, from the
-    current version of each census row."""
-    cur = current_census(
-        census.select(
-            "table_census_precog_key", "precog_delta_version", "payor", "datedoc",
-            "billedamount", "authorizedamount", "accruedamount",
-        )
-    )
+    current census."""
     return (
-        cur.filter(F.col("datedoc").isNotNull())
+        current.filter(F.col("datedoc").isNotNull())
         .groupBy("payor", month_start("datedoc").alias("month"))
         .agg(
             F.sum("billedamount").alias("billed"),
@@ -191,17 +192,16 @@ def billed_by_payor_month(census: DataFrame) -> DataFrame:
     )
 
 
-def payor_changes_within_episode(census: DataFrame) -> DataFrame:
+def payor_changes_within_episode(current: DataFrame) -> DataFrame:
     """Episodes whose payer changes during the stay, with the first day whose
-    payer differs from one on an earlier day.
+    payer differs from one on an earlier day, from the current census.
 
     Each episode's distinct (day, payer) pairs are gathered once (their number
     is bounded by the stay's days), then array functions find the first day:
     if the first census day already has two payers, it is the next census day;
     otherwise it is the first day carrying another payer than the first day's.
     """
-    cur = current_census(census.select("table_census_precog_key", "precog_delta_version", "episode_id", "datedoc", "payor"))
-    rows = cur.filter(F.col("episode_id").isNotNull() & F.col("datedoc").isNotNull() & F.col("payor").isNotNull())
+    rows = current.filter(F.col("episode_id").isNotNull() & F.col("datedoc").isNotNull() & F.col("payor").isNotNull())
     per_episode = rows.groupBy("episode_id").agg(
         F.collect_set(F.struct("datedoc", "payor")).alias("s"), F.min("datedoc").alias("d0")
     )
@@ -268,33 +268,120 @@ def census_version_conflicts(census: DataFrame) -> DataFrame:
     )
 
 
-def episode_payor_days(census: DataFrame) -> DataFrame:
-    """Distinct census days per episode and payer, from the current version of
-    each census row: how a stay's days split between payers."""
-    cur = current_census(census.select("table_census_precog_key", "precog_delta_version", "episode_id", "datedoc", "payor"))
-    rows = cur.filter(F.col("episode_id").isNotNull() & F.col("datedoc").isNotNull())
+def episode_payor_days(current: DataFrame) -> DataFrame:
+    """Distinct days of the current census per episode and payer: how a stay's
+    days split between payers."""
+    rows = current.filter(F.col("episode_id").isNotNull() & F.col("datedoc").isNotNull())
     return rows.groupBy("episode_id", "payor").agg(
         F.count_distinct("datedoc").alias("days"), F.min("datedoc").alias("first_day"), F.max("datedoc").alias("last_day")
     )
 
 
-def payor_timeline(census: DataFrame) -> DataFrame:
-    """One row per episode and census day with the payer that its current rows name.
+def payor_timeline(current: DataFrame) -> DataFrame:
+    """One row per episode and day of the current census with the payer that its rows name.
 
     Of several the one updated last counts, then the smallest; a NULL payer gives way to any other."""
-    rows = current_census(census.select("table_census_precog_key", "precog_delta_version", "episode_id", "datedoc", "payor", "updated_at"))
     order = [F.col("payor").isNull().asc(), F.col("updated_at").desc_nulls_last(), F.col("payor").asc()]
-    return best_per_key(rows.filter("episode_id IS NOT NULL AND datedoc IS NOT NULL"), ["episode_id", "datedoc"], order).select(
+    return best_per_key(current.filter("episode_id IS NOT NULL AND datedoc IS NOT NULL"), ["episode_id", "datedoc"], order).select(
         "episode_id", "datedoc", "payor"
     )
 
 
-def census_after_discharge(admissions: DataFrame, census: DataFrame) -> DataFrame:
+def census_after_discharge(admissions: DataFrame, current: DataFrame) -> DataFrame:
     """Discharged episodes with later days in the current census: the last of them, how many, and what they billed."""
     kept = admissions.filter(real_discharge_filter() & F.col("episode_id").isNotNull())
     ends = kept.groupBy("episode_id").agg(F.max("datedischarge").alias("datedischarge"), F.count_if(F.col("datedischarge").isNull()).alias("open"))
-    rows = current_census(census.select("table_census_precog_key", "precog_delta_version", "episode_id", "datedoc", "billedamount"))
-    later = rows.join(ends.filter("open = 0"), "episode_id").filter("datedoc > datedischarge")
+    later = current.join(ends.filter("open = 0"), "episode_id").filter("datedoc > datedischarge")
     return later.groupBy("episode_id", "datedischarge").agg(
         F.max("datedoc").alias("last_census_day"), F.count_distinct("datedoc").alias("days_after"), F.sum("billedamount").alias("billed_after")
     )
+
+
+def length_of_stay_curve(admissions: DataFrame, census: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate of the share of stays that last longer than each number of days, per program.
+
+    A stay runs from the first census day to the latest discharge, both counted.
+    One without a discharge date is open: it counts among the stays at risk up to
+    its latest census day, and never as ended.  The curve is a window over one row
+    per program and length, which the calendar bounds."""
+    seen = census.filter("episode_id IS NOT NULL").groupBy("episode_id").agg(
+        F.min("datedoc").alias("start"), F.max("datedoc").alias("last_seen"), F.min("pgmname").alias("pgmname")
+    )
+    ends = admissions.filter("episode_id IS NOT NULL").groupBy("episode_id").agg(
+        F.max("datedischarge").alias("end"), (F.count_if(F.col("datedischarge").isNull()) > 0).alias("open")
+    )
+    days = F.datediff(F.when(F.col("open"), F.col("last_seen")).otherwise(F.col("end")), "start") + 1
+    stays = seen.join(ends, "episode_id").select("pgmname", "open", days.cast("long").alias("days")).filter("days > 0")
+    counts = stays.groupBy("pgmname", "days").agg(F.count(F.lit(1)).alias("stays"), F.count_if(~F.col("open")).alias("ended"))
+    longer = Window.partitionBy("pgmname").orderBy(F.desc("days"))
+    shorter = Window.partitionBy("pgmname").orderBy("days")
+    at_risk = counts.withColumn("at_risk", F.sum("stays").over(longer)).filter("ended > 0")
+    staying = F.product(1 - F.col("ended") / F.col("at_risk")).over(shorter)
+    return at_risk.select("pgmname", "days", "at_risk", "ended", staying.alias("still_in_care"))
+
+
+def billing_restatement(census: DataFrame, reported_at=None) -> DataFrame:
+    """Per payer and month, why the billed amount differs from what the rows written up to ``reported_at`` said.
+
+    By default that is the first midnight of the latest census month.  Each row key
+    has its highest version now and then; a key's amount is added to the group it
+    is in now and taken from the one it was in then, under the reason for it."""
+    if reported_at is None:
+        reported_at = F.trunc(census.agg(F.max("datedoc").alias("d")).select("d").scalar(), "month")
+    state = F.struct("payor", month_start("datedoc").alias("month"), F.coalesce("billedamount", F.lit(0.0)).alias("billed"))
+    version = F.col("precog_delta_version")
+    keys = census.groupBy("table_census_precog_key").agg(
+        F.max_by(state, version).alias("now"),
+        F.max_by(state, F.when(F.col("updated_at") <= wall_clock(reported_at), version)).alias("then"),
+    )
+    now, then = F.col("now"), F.col("then")
+    stayed = then.isNotNull() & (F.struct(now.payor, now.month).eqNullSafe(F.struct(then.payor, then.month)))
+    columns = ["billed_then", "added", "moved_in", "moved_out", "corrected", "billed_now"]
+
+    def entry(group: Column, **amounts: Column) -> Column:
+        return F.struct(group.payor.alias("payor"), group.month.alias("month"), *[amounts.get(c, F.lit(0.0)).alias(c) for c in columns])
+
+    entries = F.array(
+        F.when(stayed, entry(now, billed_then=then.billed, corrected=now.billed - then.billed, billed_now=now.billed)),
+        F.when(then.isNull(), entry(now, added=now.billed, billed_now=now.billed)),
+        F.when(then.isNotNull() & ~stayed, entry(now, moved_in=now.billed, billed_now=now.billed)),
+        F.when(then.isNotNull() & ~stayed, entry(then, billed_then=then.billed, moved_out=then.billed)),
+    )
+    moves = keys.select(F.inline(F.filter(entries, lambda e: e["month"].isNotNull())))
+    return moves.groupBy("payor", "month").agg(*[F.round(F.sum(c), 2).alias(c) for c in columns])
+
+
+def _forecast(counts: np.ndarray, days: int) -> np.ndarray:
+    """Expected counts of the next days from a daily series: an average over past weeks of the same weekday.
+
+    Older weeks weigh less.  How much less is chosen for the series: what would have
+    predicted its own last year best, four weeks at a time."""
+    weeks = np.pad(counts, (-len(counts) % 7, 0)).reshape(-1, 7)
+    ahead = -(-days // 7)
+    level, weight = np.zeros((len(DECAYS), 7)), np.zeros((len(DECAYS), 1))
+    errors = np.zeros(len(DECAYS))
+    for k, week in enumerate(weeks):
+        if k and k >= len(weeks) - 52:
+            coming = weeks[k : k + ahead]
+            errors += ((coming[None] - (level / weight)[:, None]) ** 2).sum((1, 2))
+        level, weight = level * DECAYS[:, None] + week, weight * DECAYS[:, None] + 1
+    best = int(errors.argmin())
+    return np.tile(level[best] / weight[best], ahead)[:days]
+
+
+def occupancy_forecast(census: DataFrame, as_of=None, days: int = 28) -> DataFrame:
+    """Patients expected per facility on each of the ``days`` days after ``as_of``, by default the latest census day.
+
+    Patients are counted per facility and day first, so a task sees one number per day of a facility."""
+    as_of = dt.date.fromisoformat(str(as_of)) if as_of else census.agg(F.max("datedoc")).first()[0]
+    known = census.filter((F.col("datedoc") <= F.lit(as_of)) & F.col("location_id").isNotNull() & F.col("episode_id").isNotNull())
+    daily = known.groupBy("location_id", F.datediff(F.lit(as_of), "datedoc").alias("ago")).agg(F.count_distinct("episode_id").alias("patients"))
+
+    def forecast(group: pa.Table) -> pa.Table:
+        ago = group["ago"].to_numpy()
+        counts = np.zeros(int(ago.max()) + 1)
+        counts[len(counts) - 1 - ago] = group["patients"].to_numpy()
+        dates = [as_of + dt.timedelta(days=k + 1) for k in range(days)]
+        return pa.table({"location_id": pa.array([group["location_id"][0].as_py()] * days, pa.int64()), "day": dates, "expected_patients": _forecast(counts, days)})
+
+    return daily.groupBy("location_id").applyInArrow(forecast, "location_id long, day date, expected_patients double")

@@ -11,12 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caremart.functions.columns import week_start_monday
 from caremart.operators.rows import best_per_key
-from caremart.plans.census import current_census
 
 WORK_START_HOUR = 8
 WORK_END_HOUR = 20  # exclusive
@@ -174,6 +173,32 @@ def late_arrivals(audits: DataFrame, late_hours: int = 24) -> DataFrame:
     )
 
 
+def _joined_spans(spans: DataFrame, keys: list[str], max_gap: dt.timedelta) -> DataFrame:
+    """Spans (shift_start, shift_end, audits) that follow each other within less than ``max_gap``, put together per key.
+
+    Spans of one key must not overlap; several may be equal."""
+    in_order = Window.partitionBy(*keys).orderBy("shift_start", "shift_end")
+    gap = F.timestamp_diff("MICROSECOND", F.lag("shift_end").over(in_order), F.col("shift_start"))
+    starts = F.when(gap < max_gap // dt.timedelta(microseconds=1), 0).otherwise(1)
+    numbered = spans.withColumn("__starts", starts).withColumn("__shift", F.sum("__starts").over(in_order))
+    return numbered.groupBy(*keys, "__shift").agg(
+        F.min("shift_start").alias("shift_start"), F.max("shift_end").alias("shift_end"), F.sum("audits").alias("audits")
+    ).drop("__shift")
+
+
+def shifts_within_days(audits: DataFrame, max_gap: dt.timedelta) -> DataFrame:
+    """Spans of clean audits per staff member, facility and UTC day; ``audits`` has each audit once."""
+    moments = audits.select("staff_id", "facility_id", F.to_date("ts").alias("day"), F.col("ts").alias("shift_start"), F.col("ts").alias("shift_end"), F.lit(1).alias("audits"))
+    return _joined_spans(moments, ["staff_id", "facility_id", "day"], max_gap)
+
+
+def shifts(daily: DataFrame, max_gap: dt.timedelta) -> DataFrame:
+    """Shifts per staff member and facility from the spans within days.
+
+    No task holds more than a few spans for each day of a staff member, however many audits there are."""
+    return _joined_spans(daily.drop("day"), ["staff_id", "facility_id"], max_gap)
+
+
 def presence_hourly(spark: SparkSession, presence: DataFrame, locations: DataFrame) -> DataFrame:
     """Audits and clean audits per staff member, facility and site-local hour; repeated events count once."""
     events = presence.select("audit_id", "staff_id", "facility_id", "ts", "is_clean")
@@ -185,15 +210,14 @@ def presence_hourly(spark: SparkSession, presence: DataFrame, locations: DataFra
     )
 
 
-def facility_coverage(spark: SparkSession, census: DataFrame, presence: DataFrame, locations: DataFrame) -> DataFrame:
+def facility_coverage(spark: SparkSession, current: DataFrame, presence: DataFrame, locations: DataFrame) -> DataFrame:
     """Patients in the current census and staff with clean audits in working hours, per facility and day.
 
     Facilities without a known time zone have no local day and are left out."""
     hourly = presence_hourly(spark, presence.filter("is_clean"), locations)
     working = hourly.filter((F.col("hour") >= WORK_START_HOUR) & (F.col("hour") < WORK_END_HOUR))
     there = working.groupBy("facility_id", "day").agg(F.count_distinct("staff_id").alias("staff_present"))
-    rows = current_census(census.select("table_census_precog_key", "precog_delta_version", "location_id", "datedoc", "episode_id"))
-    patients = rows.filter("datedoc IS NOT NULL AND episode_id IS NOT NULL").groupBy(
+    patients = current.filter("datedoc IS NOT NULL AND episode_id IS NOT NULL").groupBy(
         F.col("location_id").alias("facility_id"), F.col("datedoc").alias("day")
     ).agg(F.count_distinct("episode_id").alias("patients"))
     named = best_per_key(

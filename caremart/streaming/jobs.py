@@ -11,6 +11,8 @@ counted twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +23,14 @@ from caremart.sources import fs
 from caremart.streaming.upsert_log import UpsertLog
 
 
+#: A first start reads a long history in batches of so many files.
+FILES_PER_BATCH = 1_000
+
+
 def _stream(spark: SparkSession, path: str, like: DataFrame, files_per_batch: int | None) -> DataFrame:
     """A file stream over ``path``: a folder whose files arrive over time, or
     a single Parquet file (read as a stream of one file)."""
-    reader = spark.readStream.schema(like.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(like.schema).option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
     if fs.is_file(spark, path):
         # A file source treats a plain path as its partition root, which must
         # be a folder; a one-file glob lets the parent folder be the root.
@@ -220,3 +224,43 @@ def presence_late_arrivals_stream(spark: SparkSession, base_dir: str, root: str
     A run with the ``root`` of an earlier one goes on where that stopped."""
     root = root or scratch_path(spark, "presence_late_arrivals_stream")
     return run_late_arrivals_stream(spark, table_path(base_dir, "staff_presence"), f"{root}/checkpoint", f"{root}/late")
+
+
+DAILY_SHIFTS_SCHEMA = (
+    "staff_id bigint, facility_id bigint, day date, "
+    "spans array<struct<shift_start: timestamp_ntz, shift_end: timestamp_ntz, audits: bigint>>"
+)
+MAX_GAP = dt.timedelta(hours=4)
+
+
+def run_presence_shifts_stream(spark: SparkSession, presence_path: str, checkpoint: str, out_root: str,
+                               max_gap: dt.timedelta = MAX_GAP, files_per_batch: int | None = None) -> DataFrame:
+    """Shifts from every audit that has arrived.
+
+    The stream's state holds each day's clean audits of a staff member at a
+    facility.  A batch writes anew only the days whose audits it changed, and
+    reading puts neighbouring days together.  So an audit may come any time later
+    and still join two shifts, and repeated ones change nothing."""
+    like = spark.read.parquet(presence_path)
+    clean = _stream(spark, presence_path, like, files_per_batch).filter("is_clean")
+    days = clean.groupBy("staff_id", "facility_id", F.to_date("ts").alias("day")).agg(F.collect_set(F.struct("audit_id", "ts")).alias("seen"))
+    log = UpsertLog(out_root, ["staff_id", "facility_id", "day"])
+
+    def write(changed: DataFrame, batch: int) -> None:
+        audits = changed.select("staff_id", "facility_id", F.inline("seen"))
+        spans = pres.shifts_within_days(audits, max_gap).groupBy("staff_id", "facility_id", "day")
+        log.write_batch(spans.agg(F.collect_list(F.struct("shift_start", "shift_end", "audits")).alias("spans")), batch)
+
+    prefer_rocksdb_state(spark)
+    writer = days.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    daily = log.current(spark, DAILY_SHIFTS_SCHEMA).select("staff_id", "facility_id", F.inline("spans"))
+    return pres.shifts(daily, max_gap)
+
+
+def staff_presence_shifts(spark: SparkSession, base_dir: str, root: str | None = None, max_gap: dt.timedelta = MAX_GAP) -> DataFrame:
+    """Shifts worked per staff member and facility, from the stream of presence audits.
+
+    A run with the ``root`` of an earlier one goes on where that stopped."""
+    root = root or scratch_path(spark, "staff_presence_shifts")
+    return run_presence_shifts_stream(spark, table_path(base_dir, "staff_presence"), f"{root}/checkpoint", f"{root}/days", max_gap)

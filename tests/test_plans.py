@@ -20,7 +20,12 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", JVM_ONLY)
 def test_no_python_or_cartesian(spark, sf0001, name):
-    df = jobs.admissions_fact_plan(spark, sf0001) if name == "fct_admissions" else getattr(jobs, name)(spark, sf0001)
+    if name == "fct_admissions":
+        df = jobs.admissions_fact_plan(spark, sf0001)
+    elif name == "admissions_enriched":  # the job returns the table it wrote
+        df = jobs.adm.admissions_enriched(*(read(spark, sf0001) for read in (jobs._admissions, jobs._locations, jobs._census)))
+    else:
+        df = getattr(jobs, name)(spark, sf0001)
     plan = _plan(df)
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
