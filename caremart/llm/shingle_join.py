@@ -1,9 +1,11 @@
 """Near-duplicate documents: an exact join on the Jaccard similarity of word shingles.
 
 1. Texts with equal shingle sets form a class, and one of each class goes on.
-2. Two sets can only be similar enough if they share one of their smallest
-   hashes, so only documents that do meet in a tile.  A tile that many
-   documents would enter is cut into blocks, and each pair of blocks is a tile.
+2. Whatever the order of shingles, two sets can only be similar enough if they
+   share one of their first ones, so only documents that do meet in a tile.  The
+   order puts common shingles last, so that few documents share a first one.  A
+   tile that many documents would enter still is cut into blocks, and each pair of
+   blocks is a tile.
 3. In a tile, a document is compared with those in its size band.  Hashed
    bitmaps go first: the bits in which they differ bound the overlap from
    above.  What passes makes candidate groups.
@@ -24,11 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremart.llm.text import SpanHashes, map_texts, ragged, utf8, window_hashes, word_bounds
+from caremart.llm.text import SpanHashes, map_texts, ragged, slices, utf8, window_hashes, word_bounds
 from caremart.operators.graph import linked_components
 from caremart.sources.tables import materialize
 
 TILE_DOCUMENTS, TILE_SHINGLES = 4_000, 2_000_000
+#: Shingles are counted by so many leading bits of their hashes.
+COUNT_BITS = 22
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -45,9 +49,45 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return out
 
 
+def common_shingles(source: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted leading bits of shingles that stand out in the corpus, and how often they occur, as a power of two.
+
+    Each task reports those that it meets far more often than chance would have it.
+    There are at most 2^22 of them, however large the corpus is."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNT_BITS, np.int64)
+        for part in slices(batches):
+            data, bounds = utf8(part.column("text"))
+            words = SpanHashes(data, fold_case=True)(*word_bounds(data, bounds))
+            np.add.at(counts, _leading(window_hashes(words, width)), 1)
+        often = np.flatnonzero(counts > 16 + 8 * counts.mean())
+        yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(counts[often])], names=["bits", "n"])
+
+    found = source.select("text").mapInArrow(count, "bits long, n long").groupBy("bits").agg(F.sum("n").alias("n")).orderBy("bits").toPandas()
+    return found["bits"].to_numpy(np.int64), np.log2(found["n"].to_numpy(np.float64)).astype(np.int64)
+
+
+def _leading(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def first_shingles(hashes: np.ndarray, percent: int, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """So many of a set's shingles, the rarest first, that any set similar to it shares one of them."""
+    needed = len(hashes) - -(-percent * len(hashes) // 100) + 1 if len(hashes) else 0
+    bits, often = common
+    if not len(bits) or not needed:
+        return hashes[:needed]
+    leading = _leading(hashes)
+    at = np.minimum(np.searchsorted(bits, leading), len(bits) - 1)
+    return hashes[np.argsort(np.where(bits[at] == leading, often[at], 0), kind="stable")[:needed]]
+
+
 def bitmap(hashes: np.ndarray) -> np.ndarray:
-    """Parities of the hashes that fall on each bit, in 64-bit words; the number of bits follows the size."""
-    bits = 1 << max(6, len(hashes).bit_length() - 1)
+    """Parities of the hashes that fall on each bit, in 64-bit words.
+
+    There are at least as many bits as hashes: with half as many, sets that have nothing in common pass too often."""
+    bits = 1 << max(6, len(hashes).bit_length())
     odd = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
 
@@ -184,10 +224,13 @@ def near_duplicates(
     id links nothing and is its own (null) component.
     """
 
+    source = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
+    common = common_shingles(source, width)
+
     def make() -> Callable[[pa.Array], list[pa.Array]]:
         def describe(texts: pa.Array) -> list[pa.Array]:
             sets = shingle_sets(texts, width)
-            keys = [u[: len(u) - -(-percent * len(u) // 100) + 1].view(np.int64) if len(u) else u.view(np.int64) for u in sets]
+            keys = [first_shingles(u, percent, common).view(np.int64) for u in sets]
             return [
                 pa.array([len(u) for u in sets], pa.int64()),
                 pa.array([int(u.sum().view(np.int64)) for u in sets], pa.int64()),
@@ -198,7 +241,6 @@ def near_duplicates(
 
         return describe
 
-    source = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
     described = map_texts(source, make, "n long, total long, parity long, keys array<long>, bits binary", ["id"])
     sets = materialize(spark, described, "shingle-sets")
     same = ["n", "total", "parity"]
