@@ -25,7 +25,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from caremart.llm.text import ragged, slices, utf8
+from caremart.llm.text import kept_by_worker, ragged, slices, tidy, utf8
 
 LETTER, NUMBER, SPACE, OTHER_SPACE, SYMBOL, EDGE = 1, 2, 3, 4, 5, 9
 NO_RANK = 2**31 - 1
@@ -246,28 +246,11 @@ class Vocabulary:
         return out, counts
 
 
-class LibraryPieces:
-    """The tokenizers library as the encoder of single pieces."""
-
-    def __init__(self, text: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(text)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-
-    def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.int32, int(counts.sum())), counts
-
-
 class TextEncoder:
-    """Ids of whole texts.  ``merger`` encodes pieces that are new to this encoder."""
+    """Ids of whole texts.  Pieces of text are merged once and then known."""
 
-    def __init__(self, vocabulary: Vocabulary, merger: Vocabulary | LibraryPieces | None = None):
-        self.vocabulary, self.merger = vocabulary, merger or vocabulary
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
         self._forget()
 
     def _forget(self) -> None:
@@ -296,7 +279,7 @@ class TextEncoder:
             self._forget()
         new = [p for p in pieces if p not in self.known]
         if new:
-            self._learn(new, *self.merger.merge(new))
+            self._learn(new, *self.vocabulary.merge(new))
         piece = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))[coded.indices.to_numpy()]
         counts = self.counts[piece]
         ids = self.ids[ragged(self.starts[piece], counts)]
@@ -305,13 +288,12 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(text: str, library: bool) -> TextEncoder:
-    return TextEncoder(Vocabulary(text), LibraryPieces(text) if library else None)
+def encoder(text: str) -> TextEncoder:
+    """The encoder for a tokenizer file's text, kept by the worker for later tasks that encode."""
+    return TextEncoder(Vocabulary(text))
 
 
-def encoder(text: str, library: bool = False) -> TextEncoder:
-    """The encoder for a tokenizer file's text, kept by the worker for later tasks."""
-    return _encoder(text, library)
+kept_by_worker(encoder.cache_clear)
 
 
 class TokenBytes:
@@ -359,7 +341,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, id_column: str = "doc_id
 
     kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.selectExpr(f"`{id_column}` AS id", f"`{text_column}` AS text")
-    return rows.mapInArrow(run, f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(tidy(run, forget=False), f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string").withColumnRenamed("id", id_column)
 
 
 def _text_digest(data: np.ndarray) -> str:
@@ -392,7 +374,7 @@ def encode_texts(
 
     kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.selectExpr(f"`{id_column}` AS id", f"`{text_column}` AS text")
-    return rows.mapInArrow(run, f"id {kind}, n_tokens long, ids binary, place long").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(tidy(run, forget=False), f"id {kind}, n_tokens long, ids binary, place long").withColumnRenamed("id", id_column)
 
 
 def binary_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caremart.llm.shingle_join import _blocks, _runs
-from caremart.llm.text import SpanHashes, map_texts, ragged, slices, utf8
+from caremart.llm.text import SpanHashes, map_texts, ragged, slices, tidy, utf8
 from caremart.sources.tables import materialize
 
 PICK_BYTES = 32
@@ -181,16 +181,17 @@ def segment_bodies(texts: DataFrame, wanted: DataFrame, length: int) -> DataFram
             bodies = pa.array([raw[x:y] for x, y in zip(low.tolist(), high.tolist(), strict=True)], pa.binary())
             yield pa.RecordBatch.from_arrays([pick, body, copies, blocks, bodies], names=["pick", "id", "copies", "blocks", "bytes"])
 
-    return texts.mapInArrow(cut, "pick long, id long, copies long, blocks long, bytes binary")
+    return texts.mapInArrow(tidy(cut), "pick long, id long, copies long, blocks long, bytes binary")
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 200, keep: list[str] | None = None, text_column: str = "text") -> DataFrame:
+def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 200, keep: list[str] | None = None, text_column: str = "text", whole_characters: bool = False) -> DataFrame:
     """The columns ``keep`` of every row (all by default) and what is left of its text.
 
     Every byte covered by a string of ``length`` bytes that starts anywhere else,
     in any text or the same one, is removed.  New columns: kept (binary, the other
     bytes joined), n_bytes, n_removed, n_spans (runs of removed bytes).  Null texts
-    count as empty; texts under ``length`` bytes are left as they are.  Copies of a
+    count as empty; texts under ``length`` bytes are left as they are.  With
+    ``whole_characters`` a character that loses a byte goes as a whole.  Copies of a
     row are repeats of each other.  Input columns with the names of new ones are
     replaced.
     """
@@ -229,7 +230,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 200, keep
                 out = [pa.array([x[k] for x in spans], pa.list_(pa.int64())) for k in (0, 1)]
                 yield pa.RecordBatch.from_arrays([b.column("pick"), b.column("id"), *out], names=["pick", "body", "low", "high"])
 
-    hits = tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(search, "pick long, body long, low array<long>, high array<long>")
+    hits = tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(tidy(search), "pick long, body long, low array<long>, high array<long>")
     spans = hits.select("pick", "body", F.inline(F.arrays_zip("low", "high")))
     runs = again.join(spans, ["pick", "body"]).select(
         "_k1", "_k2",
@@ -253,6 +254,9 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 200, keep
                 first + runs.field(1).to_numpy(), minlength=len(data) + 1
             )
             gone = np.cumsum(change)[: len(data)] > 0
+            if whole_characters and gone.any():
+                character = np.cumsum((data & 0xC0) != 0x80)
+                gone = np.bincount(character, gone)[character] > 0
             sums = np.concatenate([[0], np.cumsum(gone)])
             removed = sums[bounds[1:]] - sums[bounds[:-1]]
             opens = gone & np.concatenate([[True], ~gone[:-1]])[: len(gone)]
@@ -265,7 +269,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 200, keep
             counts = [np.diff(bounds), removed, spans[bounds[1:]] - spans[bounds[:-1]]]
             yield pa.RecordBatch.from_arrays([*b.columns[: len(names)], kept, *map(pa.array, counts)], names=schema.names)
 
-    return rows.mapInArrow(remove, schema)
+    return rows.mapInArrow(tidy(remove), schema)
 
 
 def _whole_tiles(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

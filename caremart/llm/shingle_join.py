@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremart.llm.text import SpanHashes, map_texts, ragged, slices, utf8, window_hashes, word_bounds
+from caremart.llm.text import SpanHashes, map_texts, ragged, slices, tidy, utf8, window_hashes, word_bounds
 from caremart.operators.graph import linked_components
 from caremart.sources.tables import materialize
 
@@ -64,7 +64,7 @@ def common_shingles(source: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
         often = np.flatnonzero(counts > 16 + 8 * counts.mean())
         yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(counts[often])], names=["bits", "n"])
 
-    found = source.select("text").mapInArrow(count, "bits long, n long").groupBy("bits").agg(F.sum("n").alias("n")).orderBy("bits").toPandas()
+    found = source.select("text").mapInArrow(tidy(count), "bits long, n long").groupBy("bits").agg(F.sum("n").alias("n")).orderBy("bits").toPandas()
     return found["bits"].to_numpy(np.int64), np.log2(found["n"].to_numpy(np.float64)).astype(np.int64)
 
 
@@ -197,7 +197,7 @@ def _join_tiles(rows: DataFrame, percent: int, payload: str) -> DataFrame:
             at = np.array(links, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(at[:, 0])), ids.take(pa.array(at[:, 1]))], names=["a", "b"])
 
-    return rows.repartition("tile").sortWithinPartitions("tile", "id").mapInArrow(run, f"a {kind}, b {kind}")
+    return rows.repartition("tile").sortWithinPartitions("tile", "id").mapInArrow(tidy(run), f"a {kind}, b {kind}")
 
 
 def _blocks(rows: DataFrame, group: str, blocks: str) -> DataFrame:

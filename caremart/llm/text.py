@@ -7,6 +7,7 @@ vector operations.  A null text counts as an empty one.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -114,6 +115,39 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
 
 
+_KEPT: list[Callable[[], None]] = []
+
+
+def kept_by_worker(forget: Callable[[], None]) -> None:
+    """Register what a worker keeps for later tasks of the same kind, by the function that lets go of it."""
+    _KEPT.append(forget)
+
+
+def free_memory(forget: bool = True) -> None:
+    """Give memory that is no longer used back to the system; with ``forget`` also what was kept for other tasks.
+
+    Workers outlive tasks, and allocators hold on to freed memory, so that every
+    worker would in time take as much as its largest task did."""
+    for let_go in _KEPT if forget else []:
+        let_go()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim:
+        trim(0)
+
+
+def tidy(run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], forget: bool = True) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The function of a task, followed by ``free_memory``."""
+
+    def tidied(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if forget:
+            free_memory()
+        yield from run(batches)
+        free_memory(forget)
+
+    return tidied
+
+
 def map_texts(
     docs: DataFrame,
     make: Callable[[], Callable[[pa.Array], list[pa.Array]]],
@@ -136,4 +170,4 @@ def map_texts(
         for part in slices(batches):
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], *compute(part.column("text"))], names=schema.names)
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(tidy(run), schema)

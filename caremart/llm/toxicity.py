@@ -192,7 +192,11 @@ def fit_examples(
     n = counted.orderBy("k").toPandas()["n"].to_numpy(np.float64)
     examples = Examples(found, np.log((2 + n[-1]) / (1 + n[:-1])), np.zeros(0), np.zeros(0))
 
-    rows = held.join(F.broadcast(terms.select("term")), "term").orderBy("id").toPandas()
+    def among_found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield b.take(pa.array(_known(found, b.column("term").to_numpy())[0]))
+
+    rows = held.mapInArrow(among_found, held.schema).orderBy("id").toPandas()
     number = known.reset_index(drop=True).reset_index().set_index("id")["index"]
     rows["doc"] = rows["id"].map(number)
     rows = rows.sort_values(["doc", "term"])

@@ -56,6 +56,27 @@ def test_search_in_blocks_is_exact():
         assert np.allclose(scores, own[expected])
 
 
+def test_forest_finds_rows_that_are_odd_only_in_their_combination():
+    random = np.random.default_rng(1)
+    good = np.arange(3000) % 10 != 0
+    one = random.random(3000)
+    other = np.where(good, one, (one + 0.5) % 1) + random.normal(0, 0.02, 3000)  # each column alone looks alike
+    rows, learn = np.stack([one, other], 1), np.arange(3000) < 2000
+    forest = isolation_rules.grow(rows[learn & good], np.ptp(rows, axis=0))
+    lengths = forest.path_lengths(rows)
+    forest.threshold = isolation_rules.calibrate(lengths[learn], good[learn].astype(float))
+    accepted = forest.accepts(lengths)[~learn]
+    assert accepted[good[~learn]].mean() > 0.99 and accepted[~good[~learn]].mean() < 0.05
+
+
+def test_path_lengths_count_splits():
+    nodes = 2 ** (isolation_rules.DEPTH + 1)
+    tree = isolation_rules.Tree(np.zeros(nodes, np.int64), np.full(nodes, np.nan), np.zeros(nodes))
+    tree.value[[0, 2]], tree.column[2] = [1.0, 5.0], 1
+    tree.length[[1, 5, 6]] = [1.0, 2.0, 3.5]
+    assert tree.path_lengths(np.array([[0.0, 9.0], [1.0, 4.0], [2.0, 5.0]])).tolist() == [1.0, 2.0, 3.5]
+
+
 def test_rules(spark, labelled, odd_docs, no_docs):
     forest = isolation_rules.fit_rules(labelled.select("doc_id", "text"), labelled.select("doc_id", "quality"))
     kept = isolation_rules.apply_rules(labelled, forest).groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect()
@@ -66,6 +87,8 @@ def test_rules(spark, labelled, odd_docs, no_docs):
         windows = Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
         again = {i + j for i in range(len(words) - 4) if windows[tuple(words[i : i + 5])] > 1 for j in range(5)}
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(again))
+        lines = [line for line in (r.text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        assert (r.n_symbols, r.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", r.text or "")), len(lines) - len(set(lines)))
         assert r.base_failed == (len(words) < 10 or 100 * len(again) > 20 * len(words))
     assert isolation_rules.apply_rules(no_docs, forest).count() == 0
 
