@@ -9,7 +9,9 @@ next one, so a lost executor repeats one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.llm import bpe, isolation_rules, packing, quality_model, repeats, shingle_join
@@ -22,16 +24,22 @@ def _labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "labels").select("doc_id", "quality")
 
 
+def _kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: Column) -> DataFrame:
+    """The documents for which the judge's verdict holds, unchanged: no column of theirs can clash with one of its own."""
+    apart = docs.toDF(*(c if c in ("doc_id", "text") else f"_{k}" for k, c in enumerate(docs.columns)))
+    return judge(apart).filter(verdict).select(apart.columns).toDF(*docs.columns)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that are probably of good quality, by a model learned from the labelled ones among them."""
     model = quality_model.fit_quality(docs, _labels(spark, base_dir))
-    return quality_model.score_quality(docs, model).filter(F.col("score") >= LEAST_QUALITY).select(docs.columns)
+    return _kept(docs, lambda d: quality_model.score_quality(d, model), F.col("score") >= LEAST_QUALITY)
 
 
 def keep_regular(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that pass the plain rules and are no anomalies among good ones."""
     forest = isolation_rules.fit_rules(docs, _labels(spark, base_dir))
-    return isolation_rules.apply_rules(docs, forest).filter("kept").select(docs.columns)
+    return _kept(docs, lambda d: isolation_rules.apply_rules(d, forest), F.col("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -44,14 +52,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str)
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """All documents without the passages that others hold too; those with nothing left go.
 
-    A character of which only some bytes are left goes as well."""
-    found = repeats.remove_repeats(spark, docs)
-    left = F.regexp_replace(F.expr("make_valid_utf8(CAST(kept AS STRING))"), "�", "")
-    text = F.when(F.col("n_removed") > 0, left).otherwise(F.col("text"))
-    found = found.filter("n_removed < n_bytes OR n_bytes = 0").withColumn("text", text)
+    A character of which a passage holds only some bytes goes with it."""
+    apart = docs.toDF(*(c if c == "text" else f"_{k}" for k, c in enumerate(docs.columns)))
+    found = repeats.remove_repeats(spark, apart, whole_characters=True).filter("n_removed < n_bytes OR n_bytes = 0")
+    cut = F.col("n_removed") > 0
+    found = found.withColumn("text", F.when(cut, F.col("kept").cast("string")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return found.select(docs.columns)
+        own = apart.columns[docs.columns.index("n_chars")]
+        found = found.withColumn(own, F.when(cut, F.length("text")).otherwise(F.col(own)).cast(docs.schema["n_chars"].dataType))
+    return found.select(apart.columns).toDF(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
