@@ -31,12 +31,17 @@ def normal_form(line: Column) -> Column:
 
 def _digests(text: Column) -> Column:
     """Digests of the whole text, its paragraphs and its lines, the whole first."""
-    joined = F.array_join(F.transform(F.split(text, "\n"), normal_form), "\n")
-    # Lines without words, and copyright lines, part paragraphs.
-    paragraphs = F.split(F.regexp_replace(joined, "^\n+|\n+$", ""), "\n\n+")
-    whole = F.array_join(F.transform(paragraphs, lambda x: F.replace(x, F.lit("\n"), F.lit(" "))), " ")
-    parts = F.concat(F.array(whole), F.transform(paragraphs, lambda x: F.replace(x, F.lit("\n"), F.lit(" "))), F.split(joined, "\n+"))
-    return F.transform(F.filter(F.array_distinct(parts), lambda x: x != ""), lambda x: F.xxhash64(x, F.length(x)))
+
+    def parts(joined: Column) -> Column:
+        # Lines without words, and copyright lines, part paragraphs.
+        paragraphs = F.split(F.regexp_replace(joined, "^\n+|\n+$", ""), "\n\n+")
+        flat = F.transform(paragraphs, lambda x: F.replace(x, F.lit("\n"), F.lit(" ")))
+        return F.concat(F.array(F.array_join(flat, " ")), flat, F.split(joined, "\n+"))
+
+    # As an array's element the joined text has a name, so it is worked out once however often it is used.
+    joined = F.array(F.array_join(F.transform(F.split(text, "\n"), normal_form), "\n"))
+    found = F.array_distinct(F.flatten(F.transform(joined, parts)))
+    return F.transform(F.filter(found, lambda x: x != ""), lambda x: F.xxhash64(x, F.length(x)))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:

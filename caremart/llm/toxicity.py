@@ -24,7 +24,9 @@ from caremart.llm.labels import labelled_documents
 from caremart.llm.text import SpanHashes, map_texts, slices, utf8, word_bounds
 from caremart.sources.tables import materialize
 
-MAX_EXAMPLES, MAX_TERMS, LEAST_CHI2, LEAST_DOCUMENTS = 10_000, 4_096, 40.0, 5
+MAX_EXAMPLES, MAX_TERMS, LEAST_DOCUMENTS = 10_000, 4_096, 5
+#: Terms that go with a label by more than chance allows once in twenty times.
+LEAST_CHI2 = 3.84
 STEMS = (4, 6)
 BLOCK, NEIGHBOURS, SEARCHES = 64, 10, 512
 
