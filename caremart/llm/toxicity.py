@@ -25,8 +25,8 @@ from caremart.llm.text import SpanHashes, map_texts, slices, utf8, word_bounds
 from caremart.sources.tables import materialize
 
 MAX_EXAMPLES, MAX_TERMS, LEAST_DOCUMENTS = 10_000, 4_096, 5
-#: Terms that go with a label by more than chance allows once in twenty times.
-LEAST_CHI2 = 3.84
+#: Terms count that go with a label far more than chance allows; weaker ones cost more than they tell.
+LEAST_CHI2 = 40.0
 STEMS = (4, 6)
 BLOCK, NEIGHBOURS, SEARCHES = 64, 10, 512
 
