@@ -40,6 +40,11 @@ def _stream(spark: SparkSession, path: str, like: DataFrame, files_per_batch: in
     return reader.parquet(path)
 
 
+def arriving_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A file stream over ``path`` with the columns of the files that are there now."""
+    return _stream(spark, path, spark.read.parquet(path), files_per_batch)
+
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
