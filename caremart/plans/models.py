@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from caremart.functions.columns import normalize_name
 from caremart.operators.rows import best_per_key
+from caremart.operators.similarity import jaccard, letter_groups, similar_texts
 from caremart.operators.sweep import range_partitioned, running_sum
 from caremart.plans import admissions as adm
 from caremart.sources.tables import materialize
@@ -171,18 +172,6 @@ def name_tokens(norm: Column) -> Column:
     return F.filter(toks, lambda t: (F.length(t) > 0) & ~t.isin(CREDENTIALS))
 
 
-def _trigrams(s: Column) -> Column:
-    padded = F.concat(F.lit("  "), s, F.lit("  "))
-    n = F.greatest(F.length(padded) - 2, F.lit(0))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.substring(padded, i, 3)))
-
-
-def _jaccard(a: Column, b: Column) -> Column:
-    inter = F.size(F.array_intersect(a, b))
-    union = F.size(F.array_union(a, b))
-    return F.when(union > 0, inter / union).otherwise(F.lit(0.0))
-
-
 def staff_name_variants(users: DataFrame, dim: DataFrame) -> DataFrame:
     """(staff_id, key) where key is the sorted-token form of a known name of
     that staff member, from the user extract and the staff dimension."""
@@ -196,14 +185,14 @@ def _name_key(norm: Column) -> Column:
     return F.array_join(F.array_sort(name_tokens(norm)), " ")
 
 
-def candidate_pairs(names: DataFrame, staff_keys: DataFrame) -> DataFrame:
-    """(key, staff_id, staff_key) pairs that share at least one name token.
+#: Names less similar than this in their letter groups are not compared further.
+LEAST_SIMILARITY = 0.5
+
 
-    Blocking is an equi-join on tokens (credentials excluded), then one row
-    per pair; no name is compared with every staff record."""
-    nt = names.select("key", F.explode(F.split("key", " ")).alias("tok"))
-    st = staff_keys.select("staff_id", F.col("key").alias("staff_key"), F.explode(F.split("key", " ")).alias("tok"))
-    return nt.join(st, "tok").groupBy("key", "staff_id", "staff_key").agg(F.count(F.lit(1)).alias("shared"))
+def candidate_pairs(names: DataFrame, staff_keys: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
+    """(key, staff_id, staff_key) pairs of similar names."""
+    staff = staff_keys.withColumnRenamed("key", "staff_key")
+    return similar_texts(names, staff, "key", "staff_key", least).join(staff, "staff_key").select("key", "staff_id", "staff_key")
 
 
 def pair_features(pairs: DataFrame) -> DataFrame:
@@ -211,10 +200,10 @@ def pair_features(pairs: DataFrame) -> DataFrame:
     ta, tb = F.split(a, " "), F.split(b, " ")
     return pairs.select(
         "*",
-        _jaccard(ta, tb).alias("f_tokens"),
-        _jaccard(_trigrams(a), _trigrams(b)).alias("f_trigrams"),
+        jaccard(ta, tb).alias("f_tokens"),
+        jaccard(letter_groups(a), letter_groups(b)).alias("f_trigrams"),
         (F.levenshtein(a, b) / F.greatest(F.length(a), F.length(b), F.lit(1))).alias("f_edit"),
-        (F.col("shared") / F.greatest(F.size(ta), F.size(tb))).cast("double").alias("f_shared"),
+        (F.size(F.array_intersect(ta, tb)) / F.greatest(F.size(ta), F.size(tb))).alias("f_shared"),
         (a == b).cast("double").alias("f_exact"),
     )
 
