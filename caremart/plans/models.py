@@ -254,8 +254,10 @@ def best_matches(model, names: DataFrame, staff_keys: DataFrame, threshold: floa
 def counsellor_matches(census: DataFrame, users: DataFrame, dim: DataFrame) -> DataFrame:
     """Census rows without a counsellor id whose name has no exact unique
     normalized match, with the staff member the learned matcher picks."""
-    staff_keys = staff_name_variants(users, dim)
-    model = matcher_pipeline().fit(labelled_name_pairs(census, staff_keys))
+    # Written once: training and matching read both several times.
+    spark = census.sparkSession
+    staff_keys = materialize(spark, staff_name_variants(users, dim), "staff-names")
+    model = matcher_pipeline().fit(materialize(spark, labelled_name_pairs(census, staff_keys), "labelled-names"))
     exact = (
         dim.filter(F.col("name_norm").isNotNull() & (F.col("name_norm") != ""))
         .groupBy("name_norm").agg(F.count_distinct("staff_id").alias("__n")).filter(F.col("__n") == 1)
