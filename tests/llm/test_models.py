@@ -9,6 +9,7 @@ from importlib import metadata
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from caremart.llm import isolation_rules, license_lookup, quality_model, toxicity
@@ -93,6 +94,28 @@ def test_rules(spark, labelled, odd_docs, no_docs):
     assert isolation_rules.apply_rules(no_docs, forest).count() == 0
 
 
+def test_rules_learn_from_every_labelled_document(spark):
+    """Made-up documents: those full of symbols are the last of many by their hashed ids."""
+    place = F.row_number().over(Window.orderBy(F.xxhash64("id"), "id"))
+    rows = spark.range(24_000).filter("id % 997 != 0").select(F.col("id").alias("doc_id"), ((place <= 20_000) | (place % 2 == 0)).cast("int").alias("quality"))
+    end = F.when(F.col("quality") == 1, "").otherwise("###")
+    words = F.transform(F.sequence(F.lit(1), F.lit(12)), lambda k: F.concat(F.lit("word"), F.col("doc_id") * k % 997, end))
+    docs = rows.withColumn("text", F.array_join(words, " ")).cache()
+    forest = isolation_rules.fit_rules(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    kept = isolation_rules.apply_rules(docs, forest).groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect()
+    shares = {r[0]: r[1] for r in kept}
+    assert shares[1] > 0.99 and shares[0] < 0.01
+
+
+def test_thresholds_of_a_table_are_those_of_its_rows(spark):
+    random = np.random.default_rng(5)
+    labels = (random.random(2000) < 0.8).astype(int)
+    lengths = np.round(random.normal(10 + 4 * labels[:, None], 1, (2000, 3)) * 4) / 4
+    table = spark.createDataFrame([(int(g), own) for g, own in zip(labels, lengths.tolist(), strict=True)], "label long, lengths array<double>")
+    expected = isolation_rules.calibrate(lengths, labels)
+    assert (expected > 0).any() and isolation_rules.calibrate_apart(table, 3).tolist() == expected.tolist()
+
+
 def test_odd_documents_are_scored(spark, labelled, odd_docs, no_docs):
     model = quality_model.fit_quality(no_docs, labelled.select("doc_id", "quality"))
     assert {r.score for r in quality_model.score_quality(odd_docs, model).collect()} == {0.5}
