@@ -184,15 +184,27 @@ def calibrate(lengths: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def calibrate_apart(lengths: DataFrame, groups: int) -> np.ndarray:
-    """What ``calibrate`` does, for a table (label, lengths): only counts by path length leave it."""
-    worth = F.sum(F.when(F.col("label") == 1, -COST_OF_LOSS).otherwise(1.0)).alias("worth")
+    """What ``calibrate`` does, for a table (label, lengths): only counts by path length leave it.
+
+    However many thresholds are set, a row is counted at most twice: at first,
+    and to take it back when a threshold rejects it."""
+    worth = F.sum(F.when(F.col("label") == 1, -COST_OF_LOSS).otherwise(1.0))
+
+    def count(rows: DataFrame, sign: int) -> pa.Table:
+        each = rows.select("label", F.posexplode("lengths").alias("group", "length")).groupBy("group", "length")
+        return each.agg((sign * F.count("*")).alias("rows"), (sign * worth).alias("worth")).toArrow()
+
+    left, before, counts = lengths, np.zeros(groups), [count(lengths, 1)]
 
     def worths(thresholds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        left = lengths
-        for k in np.flatnonzero(thresholds):
-            left = left.filter(F.col("lengths")[int(k)] >= float(thresholds[k]))
-        found = left.select("label", F.posexplode("lengths").alias("group", "length")).groupBy("group", "length").agg(worth).toArrow().sort_by("length")
-        group, length, total = (found[c].to_numpy() for c in ("group", "length", "worth"))
+        nonlocal left
+        for k in np.flatnonzero(thresholds > before):
+            accepted = F.col("lengths")[int(k)] >= float(thresholds[k])
+            counts.append(count(left.filter(~accepted), -1))
+            left, before[k] = left.filter(accepted), thresholds[k]
+        found = pa.concat_tables(counts).group_by(["group", "length"]).aggregate([("rows", "sum"), ("worth", "sum")])
+        found = found.filter(pc.field("rows_sum") > 0).sort_by("length")
+        group, length, total = (found[c].to_numpy() for c in ("group", "length", "worth_sum"))
         for k in range(groups):
             yield length[group == k], total[group == k]
 

@@ -116,6 +116,21 @@ def test_thresholds_of_a_table_are_those_of_its_rows(spark):
     assert (expected > 0).any() and isolation_rules.calibrate_apart(table, 3).tolist() == expected.tolist()
 
 
+def test_setting_more_thresholds_does_not_count_all_rows_again(spark, monkeypatch):
+    """Every tenth row is bad, and odd in one of six path lengths, so each of them needs a threshold."""
+    rows = [(int(k % 10 != 0), [5.0 if k % 10 == 0 and k // 10 % 6 == g else 10.0 for g in range(6)]) for k in range(1200)]
+    table = spark.createDataFrame(rows, "label long, lengths array<double>")
+    counted, explode = spark.sparkContext.accumulator(0), F.posexplode
+
+    def seen(lengths):
+        counted.add(1)
+        return lengths
+
+    monkeypatch.setattr(F, "posexplode", lambda column: explode(F.udf(seen, "array<double>")(column)))
+    assert isolation_rules.calibrate_apart(table, 6).tolist() == [7.5] * 6
+    assert len(rows) <= counted.value <= 2 * len(rows)
+
+
 def test_odd_documents_are_scored(spark, labelled, odd_docs, no_docs):
     model = quality_model.fit_quality(no_docs, labelled.select("doc_id", "quality"))
     assert {r.score for r in quality_model.score_quality(odd_docs, model).collect()} == {0.5}
